@@ -35,6 +35,10 @@ def mean(value: Column | str) -> Column:
     return F.try_divide(F.sum(value), F.count(value)).cast("double")
 
 
+def root_mean_square(error: Column) -> Column:
+    return F.sqrt(F.avg(error * error))
+
+
 def ratio(part: Column | str, whole: Column | str, scale: int = 1, otherwise: float | None = 0.0) -> Column:
     """``scale * part / whole`` where ``whole`` is positive."""
     part, whole = _column(part), _column(whole)

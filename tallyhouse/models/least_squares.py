@@ -6,19 +6,23 @@ group of a table at once, each step of a growing history, and a stream. Features
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from dataclasses import dataclass, replace
+from fractions import Fraction
+from itertools import combinations_with_replacement, starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tallyhouse.functions.measures import root_mean_square
 from tallyhouse.sources.datasets import small_frame
 
 # Eigenvalues of a correlation matrix below this are rounding noise: the features are collinear.
 _RANK_TOLERANCE = 1e-12
-# An error variance this small, relative to the terms that cancelled to give it, is rounding noise.
-_VARIANCE_TOLERANCE = 1e-14
+# An error derived from moments is a difference of large terms. Below this share of them, too few
+# of its digits are left, and it has to be measured on the rows instead.
+_RELIABLE_SHARE = 1e-6
 
 
 def model_schema(features: Iterable[str]) -> str:
@@ -77,47 +81,70 @@ class LeastSquares:
         return numbers.groupBy(*by).agg(self._moments(F.count("*"), F.avg, F.covar_pop, F.min, F.max))
 
     def accumulate(self, part: Column, window: WindowSpec) -> Column:
-        """Merge the moments in a window's rows into those of all their rows together."""
+        """Merge the moments in a window that starts at the first row into those of all their rows together."""
         n_rows = F.sum(part.n_rows).over(window)
 
         def average(value: Column) -> Column:
             return F.sum(part.n_rows * value).over(window) / n_rows
 
-        def mean(name: str) -> Column:
-            return average(part[f"mean_{name}"])
+        # Means are taken relative to the first part's, so that large ones do not swamp the spread.
+        origin = {name: F.first(part[f"mean_{name}"]).over(window) for name in self.columns}
+        shift = {name: F.coalesce(part[f"mean_{name}"] - origin[name], F.lit(0.0)) for name in self.columns}
+        mean_shift = {name: average(shift[name]) for name in self.columns}
 
         def covariance(a: str, b: str) -> Column:
-            return average(self._covariance(part, a, b) + part[f"mean_{a}"] * part[f"mean_{b}"]) - mean(a) * mean(b)
+            return average(self._covariance(part, a, b) + shift[a] * shift[b]) - mean_shift[a] * mean_shift[b]
 
         return self._moments(
             F.coalesce(n_rows, F.lit(0)),
-            mean,
+            lambda name: origin[name] + mean_shift[name],
             covariance,
             lambda name: F.min(part[f"min_{name}"]).over(window),
             lambda name: F.max(part[f"max_{name}"]).over(window),
         )
 
     def fit(self, rows: DataFrame) -> LinearModel:
-        """Fit all complete rows in one scan."""
-        return self.solve(self.moments(rows).first().moments)
+        """Fit the complete rows in one scan; only a nearly perfect fit takes a second to measure its error.
 
-    def solve(self, moments: Row) -> LinearModel:
-        """The best fit; of several, the one with the shortest slopes, so a constant feature gets 0."""
+        Of several best fits the one with the shortest slopes is taken, so a constant feature gets 0.
+        """
+        moments = self.moments(rows).first().moments
         if not moments.n_rows:
-            return LinearModel(0, None, dict.fromkeys(self.features), None)
-        names = [name for name in self.features if moments[f"min_{name}"] < moments[f"max_{name}"]] + [self.label]
-        covariances = np.array([[self._covariance(moments, a, b) for b in names] for a in names])
-        means = np.array([moments[f"mean_{name}"] for name in names])
-        slopes = _shortest_solution(covariances[:-1, :-1], covariances[:-1, -1])
-        residual = np.append(-slopes, 1)
-        variance = residual @ covariances @ residual
-        noise = _VARIANCE_TOLERANCE * (residual**2 @ np.diag(covariances))
-        return LinearModel(
-            moments.n_rows,
-            float(residual @ means),
-            dict.fromkeys(self.features, 0.0) | dict(zip(names, slopes.tolist())),
-            math.sqrt(variance) if variance > noise else 0.0,
-        )
+            return self._no_model()
+        varying = [moments[f"min_{name}"] < moments[f"max_{name}"] for name in self.features]
+        covariances = np.array([[self._covariance(moments, a, b) for b in self.columns] for a in self.columns])
+        model = self._solve(moments.n_rows, [moments[f"mean_{name}"] for name in self.columns], covariances, varying)
+        if model.train_rmse**2 >= _RELIABLE_SHARE * (np.square([*model.slopes.values(), 1]) @ np.diag(covariances)):
+            return model
+        return replace(model, train_rmse=rows.agg(root_mean_square(F.col(self.label) - model.prediction())).first()[0])
+
+    def exact_sums(self, rows: DataFrame) -> DataFrame:
+        """One row of the decimal sums of all products of 1 and the columns, as text.
+
+        They cost more than ``moments``, but settle fit and error for rows that cannot be read twice.
+        """
+        terms = [F.lit(1)] + [
+            F.col(name).cast("decimal(19,0)") if isinstance(rows.schema[name].dataType, IntegralType) else F.col(name)
+            for name in self.columns
+        ]
+
+        def sum_of_products(a: Column, b: Column) -> Column:
+            beyond_38_digits = F.sum(a.cast("double") * b.cast("double"))
+            return F.coalesce(F.try_sum(a * b).cast("string"), beyond_38_digits.cast("string"), F.lit("0"))
+
+        return self.complete_cases(rows).agg(*starmap(sum_of_products, combinations_with_replacement(terms, 2)))
+
+    def fit_sums(self, sums: Row) -> LinearModel:
+        """The model that ``fit`` would give, from the row of ``exact_sums``."""
+        products = np.zeros((len(self.columns) + 1,) * 2, dtype=object)
+        for (a, b), text in zip(combinations_with_replacement(range(len(products)), 2), sums):
+            products[a, b] = products[b, a] = Fraction(text)
+        n_rows = int(products[0, 0])
+        if not n_rows:
+            return self._no_model()
+        means = products[0, 1:] / n_rows
+        covariances = products[1:, 1:] / n_rows - np.outer(means, means)
+        return self._solve(n_rows, means, covariances, np.diag(covariances)[:-1] > 0)
 
     def with_unique_fit(
         self, groups: DataFrame, moments: Column, min_rows: int = 10, min_determinant: float = 1e-9
@@ -149,13 +176,24 @@ class LeastSquares:
         )
 
     def rmse(self, moments: Column, intercept: Column, slopes: Mapping[str, Column]) -> Column:
-        """The root mean squared error of a linear model on the rows that ``moments`` describes."""
-        residual = {name: -slope for name, slope in slopes.items()} | {self.label: F.lit(1.0)}
-        terms = {(a, b): residual[a] * residual[b] * self._covariance(moments, a, b) for a in residual for b in residual}
-        variance = sum(terms.values())
-        noise = _VARIANCE_TOLERANCE * sum(terms[name, name] for name in residual)
-        bias = sum(weight * moments[f"mean_{name}"] for name, weight in residual.items()) - intercept
-        return F.sqrt(F.when(variance > noise, variance).otherwise(0.0) + bias * bias)
+        """A model's root mean squared error on the rows behind ``moments``; null if too small to derive."""
+        weights = {name: -slope for name, slope in slopes.items()} | {self.label: F.lit(1.0)}
+        terms = {(a, b): weights[a] * weights[b] * self._covariance(moments, a, b) for a in weights for b in weights}
+        bias = sum(weight * moments[f"mean_{name}"] for name, weight in weights.items()) - intercept
+        squared = sum(terms.values()) + bias * bias
+        return F.when(squared >= _RELIABLE_SHARE * sum(terms[name, name] for name in weights), F.sqrt(squared))
+
+    def _no_model(self) -> LinearModel:
+        return LinearModel(0, None, dict.fromkeys(self.features), None)
+
+    def _solve(self, n_rows: int, means: Sequence, covariances: np.ndarray, varying: Sequence[bool]) -> LinearModel:
+        """Takes floats or fractions; intercept and error are as exact as they are."""
+        used, rounded = np.flatnonzero(varying), covariances.astype(float)
+        slopes = np.zeros(len(self.features))
+        slopes[used] = _shortest_solution(rounded[np.ix_(used, used)], rounded[used, -1])
+        weights = np.array([Fraction(weight) for weight in (*-slopes, 1.0)])
+        error = math.sqrt(max(weights @ covariances @ weights, 0))
+        return LinearModel(n_rows, float(weights @ means), dict(zip(self.features, slopes.tolist())), error)
 
     def _moments(
         self, n_rows: Column, mean: Callable, covariance: Callable, least: Callable, greatest: Callable

@@ -1,6 +1,5 @@
 """The linear model of profit on sales, quantity and discount, and ways to judge and harden it."""
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -8,14 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text
-from tallyhouse.functions.measures import mean
+from tallyhouse.functions.measures import mean, root_mean_square
 from tallyhouse.models.least_squares import LeastSquares, LinearModel
+from tallyhouse.operators.joins import join_lookup, join_on
 from tallyhouse.operators.quantiles import smallest_covering
 from tallyhouse.schema import FEATURES, LABEL
-from tallyhouse.workspace import cached
+from tallyhouse.workspace import cached, materialize
 
 PROFIT = LeastSquares(FEATURES, LABEL)
 
+_COEFFICIENTS = ("intercept", *(f"coef_{name}" for name in FEATURES))
+# Errors up to this many dollars are an artefact of floating point: such lines fit exactly, and tie.
+_ROUNDING_NOISE = 1e-8
+
 
 def with_prediction(lines: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``predicted_profit``. Works on streams."""
@@ -31,40 +35,43 @@ def prediction_errors(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame
         mean(LABEL).alias("mean_profit"),
         F.avg("predicted_profit").alias("mean_predicted_profit"),
         F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
+        root_mean_square(error).alias("rmse"),
     )
 
 
-def _fitted_rmse(moments: Column) -> Column:
-    return PROFIT.rmse(moments, F.col("intercept"), {name: F.col(f"coef_{name}") for name in FEATURES})
+def _with_rmse(fitted: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each group's ``rmse`` under its coefficients. Lines are read again only where ``moments`` cannot tell."""
+    slopes = {name: F.col(f"coef_{name}") for name in FEATURES}
+    derived = PROFIT.rmse(F.col("moments"), F.col("intercept"), slopes)
+    fitted = materialize(fitted.withColumn("rmse", derived), "group-models")
+    unsure = fitted.where(F.isnotnull("intercept") & F.isnull("rmse")).select(*by, *_COEFFICIENTS)
+    if unsure.isEmpty():
+        return fitted
+    error = F.col(LABEL) - sum((slope * F.col(name) for name, slope in slopes.items()), F.col("intercept"))
+    measured = join_lookup(lines, unsure, by).groupBy(*by).agg(root_mean_square(error).alias("measured"))
+    return join_on(fitted, measured, by, "left").withColumn("rmse", F.coalesce("rmse", "measured"))
 
 
 def models_per_group(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """A separate model for every group, all from one aggregation; null where a group has no unique fit."""
-    moments = F.col("moments")
-    return PROFIT.with_unique_fit(PROFIT.moments(lines, *by), moments).select(
-        *by,
-        "moments.n_rows",
-        "intercept",
-        *(f"coef_{name}" for name in FEATURES),
-        _fitted_rmse(moments).alias("train_rmse"),
-    )
+    fitted = _with_rmse(PROFIT.with_unique_fit(PROFIT.moments(lines, *by), F.col("moments")), lines, by)
+    return fitted.select(*by, "moments.n_rows", *_COEFFICIENTS, F.col("rmse").alias("train_rmse"))
 
 
 def backtest(lines: DataFrame) -> DataFrame:
     """Test each month against a model of all earlier months, and against their mean profit.
 
-    The lines are scanned once. Training and testing both work on one row of moments per month.
+    Training and testing both work on one row of moments per month, not on the lines.
     """
+    lines = lines.select(month_number(), *PROFIT.columns)
     train, test = F.col("train"), F.col("moments")
     earlier = Window.orderBy("month_no").rowsBetween(Window.unboundedPreceding, -1)
-    months = PROFIT.moments(lines, month_number()).withColumn("train", PROFIT.accumulate(test, earlier))
-    fitted = PROFIT.with_unique_fit(months, train)
-    return fitted.select(
+    months = PROFIT.moments(lines, "month_no").withColumn("train", PROFIT.accumulate(test, earlier))
+    return _with_rmse(PROFIT.with_unique_fit(months, train), lines, ["month_no"]).select(
         month_text(),
         train.n_rows.alias("n_train"),
         test.n_rows.alias("n_test"),
-        _fitted_rmse(test).alias("test_rmse"),
+        F.col("rmse").alias("test_rmse"),
         F.when(F.isnotnull("intercept"), PROFIT.rmse(test, train[f"mean_{LABEL}"], {})).alias("baseline_rmse"),
     )
 
@@ -76,14 +83,11 @@ def trimmed_fits(lines: DataFrame, n_fits: int = 5, keep: float = 0.95) -> list[
     """
     numbers = PROFIT.complete_cases(lines).select(*(F.col(name).cast("double") for name in PROFIT.columns))
     with cached(numbers):
-        moments = PROFIT.moments(numbers).first().moments
-        if not moments.n_rows:
+        models = [PROFIT.fit(numbers)]
+        if not models[0].n_rows:
             return []
-        # Errors this small are rounding noise, and lines that fit exactly must tie.
-        noise = 1e-10 * math.sqrt(moments[f"cov_{LABEL}_{LABEL}"] + moments[f"mean_{LABEL}"] ** 2)
-        models = [PROFIT.solve(moments)]
         while len(models) < n_fits:
             error = F.abs(F.col(LABEL) - models[-1].prediction())
-            limit = max(smallest_covering(numbers, error, Fraction(str(keep))), noise)
+            limit = max(smallest_covering(numbers, error, Fraction(str(keep))), _ROUNDING_NOISE)
             models.append(PROFIT.fit(numbers.where(error <= limit)))
         return models

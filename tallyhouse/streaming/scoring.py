@@ -13,7 +13,6 @@ from tallyhouse.operators.validation import IS_REJECTED, accepted_rows, validate
 from tallyhouse.schema import FEATURES, FIELDS, MEASURES
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.workspace import cached
 
 
 class AnomalyAlerts(StreamJob):
@@ -56,18 +55,18 @@ class ProfitPredictions(StreamJob):
 
 
 class RunningProfitModel(StreamJob):
-    """A profit model of every feed row so far. The whole state is one row of means and covariances."""
+    """A profit model of every feed row so far. The whole state is one row of exact sums."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.models = VersionedTable(spark, f"{folder}/models")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"moments": PROFIT.moments(stream).writeStream.outputMode("complete").foreachBatch(self.publish)}
+        return {"sums": PROFIT.exact_sums(stream).writeStream.outputMode("complete").foreachBatch(self.publish)}
 
     def publish(self, state: DataFrame, batch_id: int) -> None:
-        (row,) = state.collect()
-        self.models.write(PROFIT.solve(row.moments).to_frame(self.spark), batch_id)
+        (sums,) = state.collect()
+        self.models.write(PROFIT.fit_sums(sums).to_frame(self.spark), batch_id)
 
     def result(self) -> DataFrame:
         return self.models.read_latest()
