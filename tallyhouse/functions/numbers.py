@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import matches, without
+from tallyhouse.functions.text import matches, null_if_empty, without
 from tallyhouse.schema import AMOUNT, FRACTION
 
 Parens = Literal["strip", "negate"]
@@ -35,11 +35,16 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_integer(text: Column, sql_type: str = "int") -> Column:
     """A decimal truncated toward zero. The digits are cut as text, so nothing is rounded first."""
+    # As a lambda, the rare case stays out of the generated code. Inlined, it makes the method that
+    # cleans a whole record too large for the JVM to compile, and a load three times slower.
+    truncated = F.transform(F.array(text), _whole_digits)[0]
+    return F.when(matches(text, _PLAIN_INTEGER), text).otherwise(truncated).try_cast(sql_type)
+
+
+def _whole_digits(text: Column) -> Column:
     sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL, group) for group in (1, 2, 3, 4))
-    n_digits = F.try_add(F.length(whole), F.coalesce(exponent.try_cast("int"), F.lit(0)))
-    truncated = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), n_digits, "0"))
-    readable = F.when(matches(text, _PLAIN_INTEGER), text).otherwise(_if_in_range(text, truncated))
-    return readable.try_cast(sql_type)
+    n_digits = F.length(whole) + F.coalesce(null_if_empty(exponent).try_cast("int"), F.lit(0))
+    return _if_in_range(text, F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), n_digits, "0")))
 
 
 def parse_money(text: Column) -> Column:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.jobs.publish import publish
 from tallyhouse.models.anomalies import inliers
 from tallyhouse.models.scorer import SalesScorer, find_model_columns
 from tallyhouse.sources.warehouse import PREDICTIONS, Warehouse
@@ -38,7 +37,5 @@ def score_and_publish(lines: DataFrame, warehouse: Warehouse, keep_anomalies: bo
     run = ScoringRun(scorer, scorer.apply(complete, keep_anomalies).drop("cutoff"), complete.count())
     logger.info("Found %d anomalies in %d complete rows", run.n_anomalies, run.n_rows)
     logger.info("Root mean squared error on the training rows: %s", scorer.model.train_rmse)
-
-    rows, n_rows = (run.scored, run.n_rows) if keep_anomalies else (inliers(run.scored), scorer.model.n_rows)
-    publish(warehouse, PREDICTIONS, rows.drop("score"), n_rows)
+    warehouse.replace(PREDICTIONS, (run.scored if keep_anomalies else inliers(run.scored)).drop("score"))
     return run

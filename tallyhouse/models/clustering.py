@@ -6,6 +6,7 @@ their numbers a meaning, from low value to high.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +31,33 @@ def k_means(points: DataFrame, features: Sequence[str], start: Centres, max_iter
     An iteration is one aggregation to a row per cluster. It stops once no point changes cluster.
     Ties go to the lower number, and an empty cluster keeps its centre.
     """
-    centres, assignment = list(start), F.lit(0)
-    with cached(points.select(*features)) as coordinates:
-        for _ in range(max_iterations):
-            previous, assignment = assignment, _nearest(_squared_distances(features, centres))
-            assigned = coordinates.withColumn("cluster_no", assignment)
-            clusters = assigned.groupBy("cluster_no").agg(
-                F.array(*map(F.avg, features)).alias("centre"), F.bool_or(previous != F.col("cluster_no")).alias("grew")
-            )
-            updates = clusters.collect()
-            for update in updates:
-                centres[update.cluster_no - 1] = update.centre
-            if not any(update.grew for update in updates):
+    centres, used = np.array(start, dtype=float), np.array(start, dtype=float)
+    # The expressions are built once and read the centres from columns, so their code is compiled once.
+    nearest, nearest_before = (_nearest(_squared_distances(features, name, len(start))) for name in ("now", "before"))
+    moves = [F.array(*map(F.avg, features)).alias("centre"), F.bool_or(nearest_before != F.col("cluster_no")).alias("grew")]
+    n_tasks = points.sparkSession.sparkContext.defaultParallelism
+    with cached(points.select(*features).repartition(n_tasks)) as coordinates:
+        for iteration in range(max_iterations):
+            before, used = used, centres.copy()
+            assigned = coordinates.withColumns({"now": _literal(used), "before": _literal(before)})
+            clusters = assigned.withColumn("cluster_no", nearest).groupBy("cluster_no").agg(*moves).collect()
+            for cluster in clusters:
+                centres[cluster.cluster_no - 1] = cluster.centre
+            if iteration and not any(cluster.grew for cluster in clusters):
                 break
-    distance = F.sqrt(F.element_at(F.array(*_squared_distances(features, centres)), F.col("cluster_no")))
-    return points.withColumn("cluster_no", assignment).withColumn("distance", distance)
+    distance = F.sqrt(F.element_at(F.array(*_squared_distances(features, "final", len(start))), F.col("cluster_no")))
+    assigned = points.withColumns({"now": _literal(used), "final": _literal(centres)}).withColumn("cluster_no", nearest)
+    return assigned.select(*points.columns, "cluster_no", distance.alias("distance"))
 
 
-def _squared_distances(features: Sequence[str], centres: Centres) -> list[Column]:
-    gaps = [[F.col(name) - value for name, value in zip(features, centre)] for centre in centres]
+def _literal(centres: np.ndarray) -> Column:
+    return F.lit(centres.ravel().tolist())
+
+
+def _squared_distances(features: Sequence[str], centres: str, n_centres: int) -> list[Column]:
+    """The squared distance to each of the centres that lie end to end in the array column ``centres``."""
+    starts = range(0, n_centres * len(features), len(features))
+    gaps = [[F.col(name) - F.col(centres)[index] for index, name in enumerate(features, start)] for start in starts]
     return [sum(gap * gap for gap in to_centre) for to_centre in gaps]
 
 

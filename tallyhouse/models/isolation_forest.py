@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import exponential_draw
+from tallyhouse.functions.draws import exponential_draw, uniform_draw
 from tallyhouse.models import isolation_trees
 from tallyhouse.models.isolation_trees import LeafIndex, average_path_length, draw_sample, grow_tree
 
@@ -52,15 +52,16 @@ class IsolationForest:
         n_offered = (math.sqrt(size + 36) + 6) ** 2
         rate = -math.log1p(-n_offered / n_rows) if n_offered < n_rows else math.inf
 
-        def grow(offers: pd.DataFrame) -> pd.DataFrame:
-            tree_no = int(offers["tree_no"].iloc[0])
+        def grow(offered: pd.DataFrame) -> pd.DataFrame:
+            tree_no = int(offered["tree_no"].iloc[0])
             rng = np.random.default_rng([seed, tree_no])
-            offers = offers.sort_values(list(features))
-            sample = offers[list(features)].to_numpy()[draw_sample(offers["weight"].to_numpy(), rate, size, rng)]
+            offered = offered.sort_values(list(features))
+            sample = offered[list(features)].to_numpy()[draw_sample(offered["weight"].to_numpy(), rate, size, rng)]
             return pd.DataFrame([(tree_no, *node) for node in grow_tree(sample, features, rng)], columns=NODE_COLUMNS)
 
-        nodes = _offers(points, features, trees, rate, seed).groupBy("tree_no").applyInPandas(grow, _NODE_SCHEMA)
-        return cls(features, nodes.toArrow())
+        n_tasks = min(trees, points.sparkSession.sparkContext.defaultParallelism)
+        offers = _offers(points, features, trees, rate, seed).repartition(n_tasks, "tree_no")
+        return cls(features, offers.groupBy("tree_no").applyInPandas(grow, _NODE_SCHEMA).toArrow())
 
     def score(self) -> Column:
         """A row's score in (0, 1], higher for odder rows; null if it lacks a feature or there are no trees."""
@@ -120,9 +121,15 @@ def _offers(points: DataFrame, features: Sequence[str], trees: int, rate: float,
     draw skips to the first such tree, which drops nearly all of a large table before it fans out.
     """
     reach, first = rate * F.col("weight"), F.col("first_tree")
-    offering = points.withColumn("first_tree", F.floor(exponential_draw(seed, *features) / reach) + 1)
+    offering = points.withColumns(
+        {
+            "first_tree": F.floor(exponential_draw(seed, *features) / reach) + 1,
+            "chance": -F.expm1(-reach),
+            "point": F.xxhash64(*features),
+        }
+    )
     tree_nos = F.filter(
         F.sequence(first, F.lit(trees)),
-        lambda tree_no: (tree_no == first) | (exponential_draw(seed, *features, tree_no) < reach),
+        lambda tree_no: (tree_no == first) | (uniform_draw(seed, "point", tree_no) < F.col("chance")),
     )
     return offering.where(first <= trees).select(F.explode(tree_nos).alias("tree_no"), *features, "weight")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import column_name, header_names, split_fields, unquote
+from tallyhouse.functions.csv_text import column_name, header_names, split_fields
 from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.functions.numbers import DECIMAL
 from tallyhouse.functions.text import ascii_lower, matches, null_if_empty
@@ -46,14 +46,15 @@ def parse_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str] =
     """
     offered = F.transform("names", column_name)
     positions = F.transform(F.lit(list(columns)), lambda name: (F.array_position(offered, name) - 1).cast("int"))
-    records = _record_lines(lines, headers, positions.alias("positions"))
-    cells = records.select(
+    values = F.transform(F.transform("positions", lambda position: F.get("fields", position)), null_if_empty)
+    records = _record_lines(lines, headers, positions.alias("positions")).select(
         *lines.columns,
-        *(F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(columns)),
         (~F.array_size("fields").eqNullSafe(F.col("width"))).alias("is_malformed"),
+        # Filters cannot move below a generator, so the optimizer does not copy the split into each of them.
+        F.explode(F.array(values)).alias("values"),
     )
-    values = cells.withColumns({name: unquote(F.col(name)) for name in columns})
-    return values.withColumns({name: null_if_empty(F.col(name)) for name in columns})
+    cells = [F.get("values", index).alias(name) for index, name in enumerate(columns)]
+    return records.select(*lines.columns, *cells, "is_malformed")
 
 
 def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -61,8 +62,7 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     well_formed = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     values = (
         _record_lines(lines, headers)
-        .select("file_name", F.posexplode(well_formed).alias("position", "field"))
-        .withColumn("value", unquote(F.col("field")))
+        .select("file_name", F.posexplode(well_formed).alias("position", "value"))
         .where(F.col("value") != "")
     )
     seen = values.groupBy("file_name", "position").agg(
@@ -88,8 +88,10 @@ def _fitting_types(value: Column) -> Column:
         .when(value.try_cast("bigint").isNotNull(), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
+    # Signs, the point and digits sort from "+" to just before ":", which rules out most text at a glance.
     return (
-        F.when(matches(value, "[+-]?[0-9]++"), whole_number)
+        F.when(~value.between("+", ":"), 0)
+        .when(matches(value, "[+-]?[0-9]++"), whole_number)
         .when(matches(value, DECIMAL), bits("double"))
         .when(parse_iso_date(value).isNotNull(), bits("date"))
         .otherwise(0)

@@ -61,9 +61,14 @@ def customer_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def best_customers(customers: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` rows of a customer table with the highest revenue, with their ``place``."""
+    return top_rows(customers, [F.desc("revenue"), "customer_id"], k)
+
+
 def top_customers(lines: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest revenue, named and badged from their profiles."""
-    best = materialize(top_rows(customer_activity(lines), [F.desc("revenue"), "customer_id"], k), "top-customers")
+    best = materialize(best_customers(customer_activity(lines), k), "top-customers")
     # Both joins have a side of at most k rows, so the profiles are scanned but not shuffled.
     known = profiles.join(F.broadcast(best), "customer_id", "left_semi")
     return with_averages(best.join(F.broadcast(known), "customer_id", "left")).select(

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text
 from tallyhouse.functions.display import count_text, dollars_text
-from tallyhouse.functions.measures import line_totals, margin_pct, merged_line_totals, ratio, total, totals
-from tallyhouse.operators.filters import CELL, COMBINATION, combination_columns, filter_cube, match_views, with_cell
-from tallyhouse.operators.joins import join_lookup, join_on
-from tallyhouse.workspace import materialize
+from tallyhouse.functions.measures import margin_pct, merged_line_totals, ratio, total, totals
+from tallyhouse.operators.cells import SETTING, Selections, view_settings
+from tallyhouse.operators.joins import join_on
 
 KPI_NAMES = ("total_sales", "total_profit", "total_orders", "avg_order_value", "total_customers")
 
@@ -67,25 +66,21 @@ def view_figures(lines: DataFrame, views: DataFrame) -> DataFrame:
 
     The lines are scanned twice for any number of views: once for the sums, once for the customers.
     """
-    lines = with_cell(lines)
-    cells = materialize(match_views(lines.groupBy(*CELL).agg(*line_totals()), views), "view-cells")
-    return _view_kpis(lines, cells, views).unionByName(_view_charts(cells))
+    selections = Selections(lines, views)
+    settings = join_on(view_settings(views), selections.totals, SETTING, "left")
+    tiles = _tiles(settings.join(selections.count_distinct("customer_id", "n_customers"), "setting_no", "left"))
+    charts = settings.join(_charts(selections.spread(selections.cells)), "setting_no")
+    return tiles.union(charts.select(*tiles.columns))
 
 
-def _view_kpis(lines: DataFrame, cells: DataFrame, views: DataFrame) -> DataFrame:
-    buyers = join_lookup(lines.select(*CELL, "customer_id"), cells.select(*CELL, "view_id"), CELL)
-    customers = buyers.groupBy("view_id").agg(F.count_distinct("customer_id").alias("n_customers"))
-    sums = cells.groupBy("view_id").agg(*merged_line_totals()).join(customers, "view_id")
+def _tiles(views: DataFrame) -> DataFrame:
     figures = ("sales", "profit", "n_rows", ratio("sales", "n_rows"), "n_customers")
     tiles = [F.coalesce(figure, F.lit(0)).cast("double").alias(name) for name, figure in zip(KPI_NAMES, figures)]
-    return (
-        views.join(sums, "view_id", "left")
-        .select("view_id", F.lit("kpi").alias("widget"), *tiles)
-        .unpivot(["view_id", "widget"], list(KPI_NAMES), "label", "figure")
-    )
+    wide = views.select("view_id", F.lit("kpi").alias("widget"), *tiles)
+    return wide.unpivot(["view_id", "widget"], list(KPI_NAMES), "label", "figure")
 
 
-def _view_charts(cells: DataFrame) -> DataFrame:
+def _charts(cells: DataFrame) -> DataFrame:
     # Each chart's axis, and the figure drawn along it.
     charts = {
         "category_sales": ("category", F.col("sales")),
@@ -96,23 +91,18 @@ def _view_charts(cells: DataFrame) -> DataFrame:
     axes = [F.col(axis).alias(widget) for widget, (axis, _) in charts.items()]
     drawn = [F.when(F.col("widget") == widget, figure.cast("double")) for widget, (_, figure) in charts.items()]
     return (
-        cells.unpivot(["view_id", "n_rows", "sales", "profit"], axes, "widget", "label")
-        .groupBy("view_id", "widget", "label")
+        cells.unpivot(["setting_no", "n_rows", "sales", "profit"], axes, "widget", "label")
+        .groupBy("setting_no", "widget", "label")
         .agg(*merged_line_totals())
-        .select("view_id", "widget", "label", F.coalesce(*drawn).alias("figure"))
+        .select("setting_no", "widget", "label", F.coalesce(*drawn).alias("figure"))
     )
 
 
 def kpi_cube(lines: DataFrame) -> DataFrame:
-    """The key figures, with exact order and customer counts, for every combination of filters."""
-    lines = with_cell(lines)
-    cube = filter_cube(lines.groupBy(*CELL).agg(*line_totals()), *merged_line_totals())
+    """The key figures, with exact order and customer counts, for every setting that selects a line."""
+    selections = Selections(lines)
+    cube = selections.totals
     for key, name in (("order_id", "n_orders"), ("customer_id", "n_customers")):
-        counts = filter_cube(lines.select(*CELL, key).distinct(), F.count_distinct(key).alias(name))
-        cube = join_on(cube, counts, COMBINATION)
-    return cube.select(
-        *combination_columns(),
-        *("n_rows", "n_orders", "n_customers", "sales", "profit"),
-        ratio("sales", "n_rows").alias("avg_order_value"),
-        margin_pct(),
-    )
+        cube = cube.join(selections.count_distinct(key, name), "setting_no")
+    average = ratio("sales", "n_rows").alias("avg_order_value")
+    return cube.select(*SETTING, "n_rows", "n_orders", "n_customers", "sales", "profit", average, margin_pct())

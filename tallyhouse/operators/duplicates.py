@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.schema import FIELDS, LINE_KEY
+from tallyhouse.workspace import materialize
 
 
 def first_copies(records: DataFrame) -> DataFrame:
@@ -30,7 +32,12 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 
 def repeated_row_ids(lines: DataFrame) -> DataFrame:
     """Line numbers in use more than once, as true ``copies``, a ``clash`` of different lines, or ``both``."""
-    versions = lines.where(F.isnotnull("row_id")).groupBy(*FIELDS).count()
+    lines = lines.where(F.isnotnull("row_id"))
+    repeated = materialize(lines.groupBy("row_id").count().where(F.col("count") > 1).drop("count"), "repeated-ids")
+    # In a healthy table few numbers repeat, and only their lines need to be shuffled and compared.
+    if fits_broadcast(repeated):
+        lines = lines.join(F.broadcast(repeated), "row_id", "left_semi")
+    versions = lines.groupBy(*FIELDS).count()
     numbers = versions.groupBy("row_id").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_versions"),

@@ -1,23 +1,10 @@
-"""The dashboard's four filters: one setting, all saved settings, or every possible setting.
+"""One setting of the dashboard's four filters."""
 
-A *cell* is one combination of category, region, segment and month. Reports over many settings
-first reduce the order lines to cells and fan out only from there.
-"""
-
-from collections.abc import Sequence
 from datetime import datetime
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_number, month_text
-from tallyhouse.functions.text import null_if_empty
-
-FILTERS = ("category", "region", "segment", "order_month")
-CELL = ("category", "region", "segment", "month_no")
-COMBINATION = ("all_mask", *CELL)
-
 
 def slice_sales(
     lines: DataFrame,
@@ -37,38 +24,3 @@ def filter_month(lines: DataFrame, month: str) -> DataFrame:
     """The lines ordered in a ``yyyy-MM`` month, as a date range that reaches the file scan."""
     first_day = F.lit(datetime.strptime(month, "%Y-%m").date())
     return lines.where(F.col("order_date").between(first_day, F.last_day(first_day)))
-
-
-def with_cell(lines: DataFrame) -> DataFrame:
-    """Add ``month_no``, the one column of a cell that order lines lack."""
-    return lines.select("*", month_number())
-
-
-def match_views(cells: DataFrame, views: DataFrame) -> DataFrame:
-    """Repeat each cell with the ``view_id`` of every saved view that selects it.
-
-    A cell is selected by at most 16 settings, each filter being its own value or empty. Listing
-    them makes the match an equi-join, however many views there are.
-    """
-    setting = {name: f"_set_{name}" for name in FILTERS}
-    saved = views.select("view_id", *(F.coalesce(name, F.lit("")).alias(alias) for name, alias in setting.items()))
-    selecting = cells.select("*", month_text())
-    for name, alias in setting.items():
-        choices = F.array_compact(F.array(F.lit(""), null_if_empty(F.col(name))))
-        selecting = selecting.withColumn(alias, F.explode(choices))
-    return selecting.join(saved, list(setting.values())).drop(*setting.values())
-
-
-def filter_cube(cells: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Aggregate for every combination of filters, keeping the ``by`` columns apart throughout.
-
-    ``all_mask`` adds 8, 4, 2 and 1 for category, region, segment and month left at "all", which
-    tells their nulls from nulls in the data.
-    """
-    sets = [[*by, *chosen] for size in range(len(CELL) + 1) for chosen in combinations(CELL, size)]
-    return cells.groupingSets(sets, *by, *CELL).agg(F.grouping_id().cast("int").alias("all_mask"), *aggregates)
-
-
-def combination_columns() -> list[Column | str]:
-    """The columns that name a row of ``filter_cube`` in a report."""
-    return ["all_mask", "category", "region", "segment", month_text()]

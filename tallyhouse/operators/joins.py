@@ -20,6 +20,11 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on(rows, others.select(*keys), keys, "left_anti")
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` are small enough to send to every executor. They are computed to find out."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES, salts: int = 64
 ) -> DataFrame:
@@ -28,8 +33,7 @@ def join_lookup(
     The lookup is measured first, so pass a stored one. Up to ``max_bytes`` it is broadcast and
     ``rows`` is not shuffled at all. Beyond that, each key is spread over ``salts`` tasks.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
+    if fits_broadcast(lookup, max_bytes):
         return join_on(rows, F.broadcast(lookup), keys)
     spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.display import dollars_text, percent_text, profit_label
 from tallyhouse.functions.measures import first_in_order, line_totals, margin_pct, merged_line_totals, total, totals
 from tallyhouse.functions.text import null_if_empty
+from tallyhouse.operators.cells import SETTING, Selections, view_settings
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.filters import CELL, COMBINATION, combination_columns, filter_cube, match_views, with_cell
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.workspace import materialize
 
 
 def _best_selling_first() -> list[Column]:
     """Ties go to the product that was seen first."""
-    return [F.desc("sales"), F.asc_nulls_last("row_id"), F.asc_nulls_last("product_name")]
+    # Wide decimals compare slowly. Their doubles sort the same way and settle nearly every comparison.
+    by_sales = [F.col("sales").cast("double").desc(), F.desc("sales")]
+    return [*by_sales, F.asc_nulls_last("row_id"), F.asc_nulls_last("product_name")]
 
 
 def _product_parts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -31,15 +33,17 @@ def _product_parts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _merged_parts() -> list[Column]:
+    predictions = [F.sum(name).alias(name) for name in ("predicted", "n_predicted")]
+    return [*merged_line_totals(), F.min("row_id").alias("row_id"), *predictions]
+
+
 def _summarize_parts(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Choosing a text value needs a sort, which is why it is left until the lines are summed up.
-    products = parts.groupBy(*by, "product_name").agg(
-        first_in_order("row_id", "category").category.alias("category"),
-        *merged_line_totals(),
-        F.min("row_id").alias("row_id"),
-        F.try_divide(F.sum("predicted"), F.sum("n_predicted")).alias("mean_predicted_profit"),
-    )
-    return products.select("*", margin_pct())
+    first_category = first_in_order("row_id", "category").category.alias("category")
+    products = parts.groupBy(*by, "product_name").agg(first_category, *_merged_parts())
+    mean_prediction = F.try_divide("predicted", "n_predicted").alias("mean_predicted_profit")
+    return products.select("*", margin_pct(), mean_prediction).drop("predicted", "n_predicted")
 
 
 def product_summary(lines: DataFrame) -> DataFrame:
@@ -57,18 +61,22 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def top_products_per_view(lines: DataFrame, views: DataFrame, k: int = 10) -> DataFrame:
     """The ``top_products`` of each saved view."""
-    lines = with_cell(lines)
-    cells = materialize(match_views(lines.select(*CELL).distinct(), views).select(*CELL, "view_id"), "view-cells")
-    products = _summarize_parts(join_lookup(_product_parts(lines, CELL), cells, CELL), ["view_id"])
-    return top_rows(products, _best_selling_first(), k, by=["view_id"])
+    selections = Selections(lines, views)
+    parts = selections.spread_by("product_name", _product_parts(selections.lines, ["cell_no", "category"]))
+    per_setting = parts.groupBy("product_name", "setting_no", "category").agg(*_merged_parts())
+    best = top_rows(_summarize_parts(per_setting, ["setting_no"]), _best_selling_first(), k, by=["setting_no"])
+    settings = join_on(view_settings(views), selections.totals, SETTING).select("view_id", "setting_no")
+    return settings.join(best, "setting_no").drop("setting_no")
 
 
 def top_products_cube(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best sellers for every combination of filters."""
-    sums = [*totals("sales", "profit"), F.min("row_id").alias("row_id")]
-    products = filter_cube(_product_parts(with_cell(lines), CELL), *sums, by=["product_name"])
-    best = top_rows(products, _best_selling_first(), k, by=COMBINATION)
-    return best.select(*combination_columns(), "place", "product_name", "sales", "profit")
+    """The ``k`` best sellers for every setting of the filters that selects a line."""
+    selections = Selections(lines)
+    parts = selections.spread_by("product_name", _product_parts(selections.lines, ["cell_no"]))
+    per_setting = parts.groupBy("product_name", "setting_no").agg(*_merged_parts())
+    best = top_rows(per_setting, _best_selling_first(), k, by=["setting_no"])
+    settings = selections.totals.select(*SETTING, "setting_no")
+    return settings.join(best, "setting_no").select(*SETTING, "place", "product_name", "sales", "profit")
 
 
 def format_products(products: DataFrame) -> DataFrame:

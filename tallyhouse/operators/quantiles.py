@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.workspace import materialize
 
 _BINS = 16_384
 _LOG_BINS_PER_UNIT = 512
@@ -61,15 +62,14 @@ def _histogram(values: DataFrame, scale: Column) -> list[np.ndarray]:
 
 
 def group_percentiles(
-    rows: DataFrame, key: str, value: str, fractions: Mapping[str, float], bucket_bits: int = 20
+    rows: DataFrame, key: str, value: str, fractions: Mapping[str, float], bucket_bits: int = 18
 ) -> DataFrame:
     """Interpolated percentiles of a whole-number column per ``key``, one column for each of ``fractions``.
 
     Values are counted in buckets of ``2 ** bucket_bits`` consecutive numbers, and only buckets that
     hold a wanted position are sorted. A task's work depends on the values' range, not on their count.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(key, value).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("bucket", F.shiftright(value, bucket_bits))
+    bucketed = rows.select(key, value, F.shiftright(value, bucket_bits).alias("bucket"))
     positions = {name: fraction * (F.col("n_group") - 1) for name, fraction in fractions.items()}
 
     def holds(rank: Column) -> Column:
@@ -81,15 +81,17 @@ def group_percentiles(
 
     group = Window.partitionBy(key)
     wanted = (
-        counts.groupBy(key, "bucket")
-        .agg(F.sum("n").alias("n"))
+        bucketed.groupBy(key, "bucket")
+        .agg(F.count("bucket").alias("n"))
         .withColumn("n_group", F.sum("n").over(group))
         .withColumn("n_before", F.sum("n").over(group.orderBy("bucket")) - F.col("n"))
         .where(reduce(or_, (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values())))
     )
     within_bucket = F.sum("n").over(Window.partitionBy(key, "bucket").orderBy(value)) - F.col("n")
     return (
-        join_on(counts, wanted.drop("n"), [key, "bucket"])
+        join_lookup(bucketed, materialize(wanted.drop("n"), "buckets"), [key, "bucket"])
+        .groupBy(key, "bucket", "n_group", "n_before", value)
+        .agg(F.count("*").alias("n"))
         .withColumn("n_before", F.col("n_before") + within_bucket)
         .groupBy(key, "n_group")
         .agg(*(interpolated(position).alias(name) for name, position in positions.items()))

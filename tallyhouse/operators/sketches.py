@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text
-from tallyhouse.operators.filters import CELL, combination_columns, filter_cube, with_cell
+from tallyhouse.operators.cells import SETTING, Selections
 
 # 2**15 registers give a standard error below 0.6%, so even one of millions of estimates will not be 5% off.
 _REGISTER_BITS = 15
@@ -22,10 +22,10 @@ def distinct_cube(lines: DataFrame) -> DataFrame:
     """Estimated customers, products and orders for every combination of filters, from one sketch per cell."""
     keys = {"approx_customers": "customer_id", "approx_products": "product_id", "approx_orders": "order_id"}
     sketches = [_distinct_sketch(key).alias(name) for name, key in keys.items()]
-    cells = with_cell(lines).groupBy(*CELL).agg(F.count("*").alias("n_rows"), *sketches)
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys]
-    cube = filter_cube(cells, F.sum("n_rows").alias("n_rows"), *estimates)
-    return cube.select(*combination_columns(), "n_rows", *keys)
+    selections = Selections(lines)
+    cube = selections.spread(selections.lines.groupBy("cell_no").agg(*sketches)).groupBy("setting_no").agg(*estimates)
+    return selections.totals.join(cube, "setting_no").select(*SETTING, "n_rows", *keys)
 
 
 def monthly_customer_sketches(lines: DataFrame) -> DataFrame:

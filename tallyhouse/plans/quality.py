@@ -69,7 +69,8 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five accepted and the first five rejected records."""
-    shown = clean_sales(quality.preview(validate_as_sent(read_export(spark, data_dir), clean_sales), "record_no"))
+    flagged = validate_as_sent(read_export(spark, data_dir), clean_sales).drop(REASONS)
+    shown = validate(clean_sales(quality.preview(flagged, "record_no")))
     ids = ("row_id", "order_id", "customer_id", "product_id")
     return shown.select("record_no", IS_REJECTED, *ids, "segment", "sales", "profit", REASONS)
 

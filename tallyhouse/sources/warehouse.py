@@ -35,7 +35,16 @@ class Warehouse(Protocol):
         """Make ``rows`` the table's only content, even if there are none."""
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to an existing table."""
+
+
+class IncompleteWriteError(RuntimeError):
+    """A table does not hold as many rows as were written to it."""
+
+
+def verify_row_count(table: str, stored: DataFrame, expected: int) -> None:
+    if (found := stored.count()) != expected:
+        raise IncompleteWriteError(f"{table} holds {found:,} rows instead of {expected:,}")
 
 
 def _checked(table: str) -> str:
@@ -96,10 +105,10 @@ class JdbcWarehouse:
         )
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._save(table, rows, "overwrite")
+        self._save(table, rows, "overwrite", rows.count())
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._save(table, rows, "append")
+        self._save(table, rows, "append", self.read(table).count() + rows.count())
 
     def _settings(self, **extra: object) -> dict[str, object]:
         return {"fetchsize": 10_000, "batchsize": 10_000, **self.options, "url": self.url, **extra}
@@ -107,9 +116,11 @@ class JdbcWarehouse:
     def _load(self, **extra: object) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self._settings(**extra))
 
-    def _save(self, table: str, rows: DataFrame, mode: str) -> None:
+    def _save(self, table: str, rows: DataFrame, mode: str, expected: int) -> None:
         settings = self._settings(dbtable=_checked(table), numPartitions=self.connections)
         rows.write.save(format="jdbc", mode=mode, **settings)
+        # A database commits task by task, so a task that is run again can store its rows twice.
+        verify_row_count(table, self.read(table), expected)
 
 
 def open_warehouse(spark: SparkSession, target: str, options: Mapping[str, str] | None = None) -> Warehouse:

@@ -9,10 +9,8 @@ from tallyhouse.operators.duplicates import latest_versions
 from tallyhouse.operators.quality import reason_counts, with_pct
 from tallyhouse.operators.validation import accepted_rows, rejected_rows, rejoin, validate, validate_as_sent
 from tallyhouse.schema import FIELDS, LINE_KEY
-from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import REJECTED, SALES
 from tallyhouse.streaming.job import StreamJob, TotalsJob
-from tallyhouse.workspace import cached
 
 
 class IncrementalLoad(StreamJob):
@@ -21,19 +19,14 @@ class IncrementalLoad(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, reading: Reading = STANDARD) -> None:
         super().__init__(spark, folder)
         self.reading = reading
-        self.accepted = VersionedTable(spark, f"{folder}/{SALES}")
-        self.rejected = VersionedTable(spark, f"{folder}/{REJECTED}")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"load": validate(clean_sales(stream, self.reading)).writeStream.foreachBatch(self.store)}
-
-    def store(self, validated: DataFrame, batch_id: int) -> None:
-        with cached(validated):
-            self.accepted.write(accepted_rows(validated), batch_id)
-            self.rejected.write(rejected_rows(validated), batch_id)
+        validated = validate(clean_sales(stream, self.reading))
+        tables = {SALES: accepted_rows(validated), REJECTED: rejected_rows(validated)}
+        return {name: self.appending_to(name, rows) for name, rows in tables.items()}
 
     def result(self) -> DataFrame:
-        return rejoin(self.accepted.read_all(), self.rejected.read_all())
+        return rejoin(self.appended(SALES), self.appended(REJECTED))
 
 
 class QualityMonitor(TotalsJob):

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_text
 from tallyhouse.functions.measures import line_totals, margin_pct, totals
+from tallyhouse.operators.cells import FILTERS, cell_totals
 from tallyhouse.operators.cleaning import clean_feed
 from tallyhouse.operators.customers import customer_activity, line_activity, merged_activity, with_averages
-from tallyhouse.operators.filters import CELL, FILTERS, with_cell
 from tallyhouse.operators.profiling import dimension_values
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.validation import accepted_rows, validate
@@ -18,11 +17,11 @@ from tallyhouse.streaming.job import REFRESH_INTERVAL, ReportJob, TotalsJob
 class DashboardTotals(TotalsJob):
     """Totals of the usable rows for each combination of the dashboard's filter values."""
 
-    keys = FILTERS
+    keys = tuple(FILTERS)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        cells = with_cell(accepted_rows(validate(clean_feed(stream)))).groupBy(*CELL).agg(*line_totals())
-        return cells.select("category", "region", "segment", month_text(), "n_rows", "sales", "profit", margin_pct())
+        cells = cell_totals(accepted_rows(validate(clean_feed(stream))))
+        return cells.select(*self.keys, "n_rows", "sales", "profit", margin_pct())
 
 
 class SlidingSales(TotalsJob):

@@ -2,8 +2,10 @@
 
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,17 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def data_files(folder: Path | str) -> dict[Path, bytes]:
+    """The content of every file that Spark has written below a folder."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [value for value in row if isinstance(value, float)]

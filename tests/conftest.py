@@ -55,6 +55,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def database_url(spark: SparkSession, tmp_path: Path) -> str:
+    """A Derby database in the test's own process. It ships with PySpark and needs no server or port."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> FolderWarehouse:
     return FolderWarehouse(spark, str(tmp_path / "warehouse"))
