@@ -17,14 +17,30 @@ from tallyhouse.operators.filters import slice_sales
 from tallyhouse.operators.validation import REASONS, accepted_rows
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.session import build_session
-from tallyhouse.sources.sales_csv import sales_file_schema, stream_csv
+from tallyhouse.sources.feed import stream_feed
+from tallyhouse.sources.sales_csv import SALES_FILE, stream_csv
 from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.sources.warehouse import PREDICTIONS, SALES, Warehouse, open_warehouse
-from tallyhouse.streaming.job import REFRESH_INTERVAL
-from tallyhouse.streaming.loading import IncrementalLoad
+from tallyhouse.streaming import loading, scoring, totals
+from tallyhouse.streaming.job import REFRESH_INTERVAL, HistoryJob
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+FEED_JOBS = {
+    "dedupe": loading.FeedDeduplication,
+    "latest-lines": loading.LatestLines,
+    "dashboard-totals": totals.DashboardTotals,
+    "sliding-sales": totals.SlidingSales,
+    "top-products": totals.DailyTopProducts,
+    "stretches": totals.SenderStretches,
+    "customers": totals.CustomerTotals,
+    "new-keys": totals.NewKeys,
+    "alerts": scoring.AnomalyAlerts,
+    "predictions": scoring.ProfitPredictions,
+    "profit-model": scoring.RunningProfitModel,
+    "retraining": scoring.Retraining,
+}
+
 
 def _show(title: str, rows: DataFrame, args: argparse.Namespace) -> None:
     print(title)
@@ -48,7 +64,7 @@ def _show_quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a sales CSV into the accepted and rejected tables, and report on its quality."""
     warehouse = open_warehouse(spark, args.warehouse)
-    load_sales_file(spark, args.input, warehouse, _reading(args), numbered=args.numbered, splittable=args.splittable)
+    load_sales_file(spark, args.input, warehouse, _reading(args), splittable=args.splittable)
     _show_quality(warehouse, args)
 
 
@@ -67,8 +83,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive a sales CSV, load it, and model what was stored."""
     warehouse = open_warehouse(spark, args.warehouse)
-    layout = {"numbered": args.numbered, "splittable": args.splittable}
-    refresh(spark, args.input, args.archive, warehouse, _reading(args), **layout)
+    refresh(spark, args.input, args.archive, warehouse, _reading(args), splittable=args.splittable)
     _show_quality(warehouse, args)
 
 
@@ -76,8 +91,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the sales files that land in a folder to the accepted and rejected tables of another folder."""
     if args.warehouse.startswith("jdbc:"):
         raise SystemExit("A stream needs a folder as its warehouse.")
-    records = stream_csv(spark, args.input, sales_file_schema(args.numbered), splittable=args.splittable)
-    IncrementalLoad(spark, args.warehouse, _reading(args)).run(records, None if args.once else args.every)
+    records = stream_csv(spark, args.input, SALES_FILE, splittable=args.splittable)
+    loading.IncrementalLoad(spark, args.warehouse, _reading(args)).run(records, None if args.once else args.every)
+
+
+def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the live jobs on the feed files that land in a folder."""
+    job_type = FEED_JOBS[args.job]
+    if not issubclass(job_type, HistoryJob):
+        job = job_type(spark, args.folder)
+    elif args.warehouse:
+        job = job_type(spark, args.folder, open_warehouse(spark, args.warehouse).read(SALES))
+    else:
+        raise SystemExit(f"{args.job} builds on {SALES} and needs --warehouse.")
+    job.run(stream_feed(spark, args.input), None if args.once else args.every)
+    _show(args.job, job.result(), args)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,23 +153,26 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    source, target, reading, layout = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, target, reading, layout, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("input", help="a file, folder or glob")
     target.add_argument("warehouse", help="a folder or a jdbc: URL")
     reading.add_argument("--parens", choices=("strip", "negate"), default="strip", help="for a bracketed profit")
     reading.add_argument("--bare-discount", choices=("percent", "fraction"), default="percent", help="without %%")
     reading.add_argument("--iso-dates", action="store_true", help="also accept yyyy-MM-dd")
     reading.add_argument("--loose-segments", action="store_true", help="ignore case and padding in segments")
-    layout.add_argument("--numbered", action="store_true", help="records start with a record_no column")
     layout.add_argument("--splittable", action="store_true", help="no value holds a line break")
+    trigger.add_argument("--every", default=REFRESH_INTERVAL, help="time between refreshes")
+    trigger.add_argument("--once", action="store_true", help="stop when the waiting files are done")
 
     command("load", _load, source, target, reading, layout)
     command("load-branches", _load_branches, source, target, reading)
     command("score", _score, target).add_argument("--keep-anomalies", action="store_true", help="publish them too")
     command("refresh", _refresh, source, target, reading, layout).add_argument("archive", help="folder for raw copies")
-    stream = command("stream", _stream, source, target, reading, layout)
-    stream.add_argument("--every", default=REFRESH_INTERVAL, help="time between refreshes")
-    stream.add_argument("--once", action="store_true", help="stop when the waiting files are done")
+    command("stream", _stream, source, target, reading, layout, trigger)
+    watch = command("watch-feed", _watch_feed, source, trigger)
+    watch.add_argument("job", choices=FEED_JOBS)
+    watch.add_argument("folder", help="where the job keeps its tables and checkpoints")
+    watch.add_argument("--warehouse", help="a folder or a jdbc: URL, for jobs that build on past sales")
     command("publish", _publish, source, target).add_argument("--table", default=SALES)
     board = command("dashboard", _dashboard, target)
     board.add_argument("--table", default=SALES, help=f"{PREDICTIONS} adds the mean predicted profit")

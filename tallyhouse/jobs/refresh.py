@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.jobs.load import load_sales_file
 from tallyhouse.jobs.publish import LoadCounts
@@ -28,7 +29,7 @@ def refresh(
     warehouse: Warehouse,
     reading: Reading = STANDARD,
     *,
-    numbered: bool = False,
+    schema: StructType | None = None,
     splittable: bool = False,
 ) -> RefreshRun:
     """Replace the accepted, rejected and predictions tables from a sales file.
@@ -39,5 +40,5 @@ def refresh(
     """
     raw_copy = f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     archive_files(spark, location, raw_copy)
-    counts = load_sales_file(spark, raw_copy, warehouse, reading, numbered=numbered, splittable=splittable)
+    counts = load_sales_file(spark, raw_copy, warehouse, reading, schema=schema, splittable=splittable)
     return RefreshRun(raw_copy, counts, score_and_publish(warehouse.read(SALES), warehouse))

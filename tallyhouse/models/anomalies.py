@@ -13,6 +13,7 @@ from tallyhouse.functions.display import label
 from tallyhouse.functions.measures import mean, percent, totals
 from tallyhouse.models.isolation_forest import IsolationForest, weighted_points
 from tallyhouse.operators.quantiles import percentile
+from tallyhouse.operators.sketches import with_few_tasks
 from tallyhouse.schema import BRANCH, FEATURES
 from tallyhouse.workspace import cached
 
@@ -47,7 +48,7 @@ class AnomalyDetector:
             if exact:
                 with cached(points.select(forest.score().alias("score"), "weight")) as scores:
                     return cls(forest, percentile(scores, F.col("score"), share_normal, F.col("weight")))
-        scores = rows.select(forest.score().alias("score"))
+        scores = with_few_tasks(rows).select(forest.score().alias("score"))
         return cls(forest, scores.agg(F.percentile_approx("score", float(share_normal), 10_000)).first()[0])
 
     def flag(self, rows: DataFrame) -> DataFrame:

@@ -15,16 +15,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``."""
-    return join_on(rows, others.select(*keys), keys, "left_anti")
-
-
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether ``rows`` are small enough to send to every executor. They are computed to find out."""
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``, a stored table.
+
+    Keys that fit are broadcast. Otherwise both sides are shuffled and adaptive execution splits a hot key's rows.
+    """
+    unwanted = others.select(*keys)
+    return join_on(rows, F.broadcast(unwanted) if fits_broadcast(unwanted) else unwanted, keys, "left_anti")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES, salts: int = 64
 ) -> DataFrame:

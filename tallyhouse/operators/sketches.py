@@ -13,6 +13,11 @@ from tallyhouse.operators.cells import SETTING, Selections
 _REGISTER_BITS = 15
 
 
+def with_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so tie their number to the cluster and not to the table."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _distinct_sketch(column: str) -> Column:
     # The sketch would skip empty text, which is a value like any other; its hash is not skipped.
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
@@ -62,7 +67,8 @@ def quantile_estimates(
         for name in measures
     ]
     return (
-        rows.groupBy(by)
+        with_few_tasks(rows)
+        .groupBy(by)
         .agg(*summaries)
         .unpivot(by, list(measures), "measure", "summary")
         .select(by, "measure", "summary.n_values", F.posexplode("summary.estimates").alias("index", "estimate"))
@@ -81,7 +87,8 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], share: float = 0.005, sl
         F.call_function("approx_top_k", F.col(key), F.lit(most_reported), F.lit(counters)).alias(key) for key in keys
     ]
     return (
-        rows.agg(F.count("*").alias("n_total"), *sketches)
+        with_few_tasks(rows)
+        .agg(F.count("*").alias("n_total"), *sketches)
         .unpivot("n_total", list(keys), "key_name", "frequent")
         .select("key_name", F.inline("frequent").alias("key_value", "approx_rows"), "n_total")
         .where(F.col("approx_rows") >= (share - slack / 2) * F.col("n_total"))

@@ -21,6 +21,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    # How files are cut into blocks depends on the cluster's size, which can change between two scans.
+    lines = materialize(lines, "lines")
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )

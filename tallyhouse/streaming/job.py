@@ -63,12 +63,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def stored_once(self, name: str, build: Callable[[], DataFrame]) -> VersionedTable:
-        """A table that is built on the job's first start and only read on later ones."""
-        table = VersionedTable(self.spark, f"{self.folder}/{name}")
-        if not table.versions():
-            table.write(build())
-        return table
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}")
 
     def appending_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row exactly once to a Parquet table."""
@@ -78,6 +74,26 @@ class StreamJob(ABC):
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
+class HistoryJob(StreamJob):
+    """A job that builds on the order lines already in the warehouse."""
+
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.history = history
+
+    def stored_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that are built on the job's first start and only read on later ones."""
+        table = self.table(name)
+        if not table.versions():
+            table.write(build())
+        return table.read_latest()
+
+    def opening_stream(self, summary: DataFrame) -> DataFrame:
+        """A summary of the history as a stream that fills the state in the first batch and is not read again."""
+        stored = self.stored_once("opening", lambda: summary)
+        return self.spark.readStream.schema(stored.schema).parquet(self.table("opening").folder(0))
+
+
 class TotalsJob(StreamJob):
     """Keeps a table equal to a streaming aggregation. A batch writes only the groups that it changed."""
 

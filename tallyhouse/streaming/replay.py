@@ -7,7 +7,8 @@ from math import inf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.sales_csv import append_csv, sales_file_schema, stream_csv
+from tallyhouse.sources.feed import stream_feed
+from tallyhouse.sources.sales_csv import NUMBERED_SALES_FILE, append_csv, stream_csv
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.workspace import temporary_folder
 
@@ -24,15 +25,14 @@ def replay_feed(job: StreamJob, feed: DataFrame, n_deliveries: int = 2) -> DataF
     with temporary_folder(job.spark, "landing") as landing:
         for delivery in deliveries(feed, "feed_seq", n_deliveries):
             delivery.write.parquet(landing, mode="append")
-            job.run(job.spark.readStream.schema(feed.schema).parquet(landing))
+            job.run(stream_feed(job.spark, landing, feed.schema))
     return job.result()
 
 
 def replay_sales_files(job: StreamJob, records: DataFrame, n_deliveries: int = 2) -> DataFrame:
     """Land numbered sales records as CSV files, running the job after each delivery."""
-    schema = sales_file_schema(numbered=True)
     with temporary_folder(job.spark, "landing") as landing:
-        for delivery in deliveries(records.select(*schema.names), "record_no", n_deliveries):
+        for delivery in deliveries(records.select(*NUMBERED_SALES_FILE.names), "record_no", n_deliveries):
             append_csv(delivery, landing)
-            job.run(stream_csv(job.spark, landing, schema))
+            job.run(stream_csv(job.spark, landing, NUMBERED_SALES_FILE))
     return job.result()

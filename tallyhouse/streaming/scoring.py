@@ -1,6 +1,6 @@
 """Models on the live feed: applied as saved, kept current, or refitted at every refresh."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,43 +11,33 @@ from tallyhouse.models.scorer import SalesScorer
 from tallyhouse.operators.cleaning import clean_feed
 from tallyhouse.operators.validation import IS_REJECTED, accepted_rows, validate
 from tallyhouse.schema import FEATURES, FIELDS, MEASURES
-from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import HistoryJob, StreamJob
 
 
-class AnomalyAlerts(StreamJob):
+class AnomalyAlerts(HistoryJob):
     """Scores arriving lines with a detector fitted once on ``history``, and lists the odd ones as alerts."""
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.history = history
-        self.scores = VersionedTable(spark, f"{folder}/scores")
-        self.alerts = VersionedTable(spark, f"{folder}/alerts")
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         complete = PROFIT.complete_cases(self.history)
         saved = self.stored_once("detector", lambda: AnomalyDetector.fit(complete).to_frame(self.spark))
-        flagged = AnomalyDetector.from_frame(saved.read_latest()).flag(stream.select("feed_seq", *FEATURES))
+        flagged = AnomalyDetector.from_frame(saved).flag(stream.select("feed_seq", *FEATURES))
         return {"scores": flagged.writeStream.foreachBatch(self.store)}
 
     def store(self, flagged: DataFrame, batch_id: int) -> None:
-        self.scores.write(flagged, batch_id)
-        self.alerts.write(self.scores.read_version(batch_id).where(F.col("anomaly") == ANOMALY), batch_id)
+        scores = self.table("scores")
+        scores.write(flagged, batch_id)
+        self.table("alerts").write(scores.read_version(batch_id).where(F.col("anomaly") == ANOMALY), batch_id)
 
     def result(self) -> DataFrame:
-        return self.scores.read_all()
+        return self.table("scores").read_all()
 
 
-class ProfitPredictions(StreamJob):
+class ProfitPredictions(HistoryJob):
     """Predicts the profit of arriving lines with a model fitted once on ``history``."""
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.history = history
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         saved = self.stored_once("model", lambda: PROFIT.fit(self.history).to_frame(self.spark))
-        predicted = with_prediction(stream.select("feed_seq", *MEASURES), LinearModel.from_frame(saved.read_latest()))
+        predicted = with_prediction(stream.select("feed_seq", *MEASURES), LinearModel.from_frame(saved))
         return {"predictions": self.appending_to("predictions", predicted)}
 
     def result(self) -> DataFrame:
@@ -57,36 +47,24 @@ class ProfitPredictions(StreamJob):
 class RunningProfitModel(StreamJob):
     """A profit model of every feed row so far. The whole state is one row of exact sums."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.models = VersionedTable(spark, f"{folder}/models")
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"sums": PROFIT.exact_sums(stream).writeStream.outputMode("complete").foreachBatch(self.publish)}
 
     def publish(self, state: DataFrame, batch_id: int) -> None:
         (sums,) = state.collect()
-        self.models.write(PROFIT.fit_sums(sums).to_frame(self.spark), batch_id)
+        self.table("models").write(PROFIT.fit_sums(sums).to_frame(self.spark), batch_id)
 
     def result(self) -> DataFrame:
-        return self.models.read_latest()
+        return self.table("models").read_latest()
 
 
-class Retraining(StreamJob):
+class Retraining(HistoryJob):
     """Scores each batch with the latest saved models, adds its usable lines to the warehouse, and refits.
 
     Version N of the models is fitted on ``history`` and the batches before N, so no line is judged by
     a model that has seen it, and a replayed batch finds the same version again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.history = history
-        self.arrivals = VersionedTable(spark, f"{folder}/arrivals")
-        self.scores = VersionedTable(spark, f"{folder}/scores")
-        self.detectors = VersionedTable(spark, f"{folder}/detectors")
-        self.models = VersionedTable(spark, f"{folder}/models")
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._refit(0)
         return {"scores": validate(clean_feed(stream)).writeStream.foreachBatch(self.process)}
@@ -95,23 +73,23 @@ class Retraining(StreamJob):
         scorer = self.saved_scorer(batch_id)
         scored = scorer.apply(validated.select("feed_seq", *MEASURES, IS_REJECTED))
         provenance = {"model_version": F.lit(batch_id), "n_train": F.lit(scorer.model.n_rows).cast("bigint")}
-        self.scores.write(scored.withColumns(provenance), batch_id)
-        self.arrivals.write(accepted_rows(validated).select(*FIELDS), batch_id)
+        self.table("scores").write(scored.withColumns(provenance), batch_id)
+        self.table("arrivals").write(accepted_rows(validated).select(*FIELDS), batch_id)
         self._refit(batch_id + 1)
 
     def saved_scorer(self, version: int) -> SalesScorer:
-        detector = AnomalyDetector.from_frame(self.detectors.read_version(version))
-        return SalesScorer(detector, LinearModel.from_frame(self.models.read_version(version)))
+        detector = AnomalyDetector.from_frame(self.table("detectors").read_version(version))
+        return SalesScorer(detector, LinearModel.from_frame(self.table("models").read_version(version)))
 
     def result(self) -> DataFrame:
-        return self.scores.read_all()
+        return self.table("scores").read_all()
 
     def _refit(self, version: int) -> None:
-        if version in self.models.versions():
+        if version in self.table("models").versions():
             return
         lines = self.history.select(*MEASURES)
         if version:
-            lines = lines.union(self.arrivals.read(range(version)).select(*MEASURES))
+            lines = lines.union(self.table("arrivals").read(range(version)).select(*MEASURES))
         scorer = SalesScorer.fit(lines)
-        self.detectors.write(scorer.detector.to_frame(self.spark), version)
-        self.models.write(scorer.model.to_frame(self.spark), version)
+        self.table("detectors").write(scorer.detector.to_frame(self.spark), version)
+        self.table("models").write(scorer.model.to_frame(self.spark), version)

@@ -1,6 +1,6 @@
 """Live totals over the feed. Late rows and repeated deliveries all count."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import line_totals, margin_pct, totals
@@ -11,7 +11,7 @@ from tallyhouse.operators.profiling import dimension_values
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.validation import accepted_rows, validate
 from tallyhouse.schema import ENTITY_KEYS
-from tallyhouse.streaming.job import REFRESH_INTERVAL, ReportJob, TotalsJob
+from tallyhouse.streaming.job import REFRESH_INTERVAL, HistoryJob, ReportJob, TotalsJob
 
 
 class DashboardTotals(TotalsJob):
@@ -87,22 +87,7 @@ class SenderStretches(ReportJob):
         return stretches.drop("stretch")
 
 
-class _OnTopOfHistory(TotalsJob):
-    """A job whose state starts from a summary of the warehouse.
-
-    The summary is stored once and streamed in with the first batch, so no later batch reads it again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.history = history
-
-    def opening_stream(self, summary: DataFrame) -> DataFrame:
-        stored = self.stored_once("opening", lambda: summary)
-        return self.spark.readStream.schema(summary.schema).parquet(stored.folder(0))
-
-
-class CustomerTotals(_OnTopOfHistory):
+class CustomerTotals(HistoryJob, TotalsJob):
     """Each customer's warehouse totals plus the usable feed rows."""
 
     keys = ("customer_id",)
@@ -115,7 +100,7 @@ class CustomerTotals(_OnTopOfHistory):
         )
 
 
-class NewKeys(_OnTopOfHistory):
+class NewKeys(HistoryJob, TotalsJob):
     """The customers and products in the feed that the warehouse has never seen."""
 
     keys = ("key_name", "key_value")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.schema import FIELDS, HEADERS
 from tests.awkward_data import SCHEMAS
@@ -27,7 +28,8 @@ def _frame(spark: SparkSession, dataset: str, rows: list[dict]) -> DataFrame:
         return value
 
     converted = [{name: typed(name, value) for name, value in row.items()} for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(converted, pa.schema(types)))
+    table = pa.Table.from_pylist(converted, pa.schema(types))
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def lines(spark: SparkSession, *rows: dict) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -33,6 +34,11 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def matrix(rows: DataFrame, *columns: str) -> np.ndarray:
+    """The columns as doubles, with NaN for null."""
+    return np.array(tuples(rows.select(*columns)), dtype=float).reshape(-1, len(columns))
+
+
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)

@@ -16,6 +16,7 @@ from tallyhouse.jobs.scoring import score_and_publish
 from tallyhouse.operators.validation import REASONS
 from tallyhouse.schema import FIELDS
 from tallyhouse.sources.datasets import read_history
+from tallyhouse.sources.sales_csv import SALES_FILE
 from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.sources.warehouse import (
     COMBINED,
@@ -60,10 +61,20 @@ def test_a_missing_or_misshapen_input_touches_no_table(spark, warehouse, tmp_pat
         load_sales_file(spark, str(tmp_path / "absent.csv"), warehouse)
     path.write_bytes(path.read_bytes().replace(b"Sales,Quantity", b"Quantity,Sales"))
     with pytest.raises(Py4JJavaError, match="header"):
+        load_sales_file(spark, str(path), warehouse, schema=SALES_FILE)
+    path.write_bytes(path.read_bytes().replace(b"Profit", b"Margin"))
+    with pytest.raises(ValueError, match="lacks the columns Profit"):
         load_sales_file(spark, str(path), warehouse)
     assert data_files(warehouse.root) == before
 
 
+def test_columns_are_found_by_header_and_further_ones_pass_through(spark, warehouse, tmp_path):
+    path = Path(sales_file(tmp_path / "sales.csv", {"sales": "3", "quantity": "$20"}))
+    path.write_bytes(path.read_bytes().replace(b"Sales,Quantity", b"QUANTITY,Sales").replace(b"\r\n", b",Note\r\n"))
+    load_sales_file(spark, str(path), warehouse)
+    assert tuples(warehouse.read(SALES).select("sales", "quantity", "Note")) == [(20, 3, "Note")]
+
+
 def test_branch_rows_name_their_file_and_line(spark, warehouse, tmp_path):
     (tmp_path / "a.csv").write_text('PRODUCT ID,Order-Date,order_id,Customer ID,Sales\nP,1/2/2025,O,C,$5\n\nP,"broken\n')
     audit = load_branch_lines(read_lines(spark, str(tmp_path / "a.csv")), warehouse)

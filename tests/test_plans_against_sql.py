@@ -1,13 +1,17 @@
 """Every plan that SQL can state is compared with DuckDB on typical, awkward and empty data."""
 
+import re
+
 import pytest
 
 from tallyhouse.plans.catalog import PLANS
-from tests.compare import assert_same_rows, run_sql, sql_of
+from tests.compare import assert_same_rows, physical_plan, run_sql, sql_of
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
 def test_plan_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(PLANS[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+    result = PLANS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_rows(result, run_sql(sql_of(name), data_dir))

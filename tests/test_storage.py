@@ -10,7 +10,7 @@ from tallyhouse.jobs.publish import publish
 from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import read_history
 from tallyhouse.sources.filesystem import matching_paths
-from tallyhouse.sources.sales_csv import append_csv, archive_files, read_csv, sales_file_schema
+from tallyhouse.sources.sales_csv import SALES_FILE, append_csv, archive_files, read_csv
 from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.sources.versioned import KeyedTable, VersionedTable
 from tallyhouse.sources.warehouse import FolderWarehouse, IncompleteWriteError, open_warehouse
@@ -24,13 +24,13 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.op
 def test_quotes_commas_and_line_breaks_stay_inside_their_field(spark, tmp_path):
     names = ['Shelf 24", Oak', "two\nlines", " padded\\"]
     path = sales_file(tmp_path / "sales.csv", *({"product_name": name} for name in names))
-    assert tuples(read_csv(spark, path, sales_file_schema()).select("product_name", "profit")) == [(n, "1") for n in names]
+    assert tuples(read_csv(spark, path, SALES_FILE).select("product_name", "profit")) == [(n, "1") for n in names]
 
 
 def test_a_splittable_file_is_read_by_many_tasks(spark, tmp_path):
     path = sales_file(tmp_path / "sales.csv", *({"row_id": n} for n in range(500)))
     with session_settings(spark, SMALL_BLOCKS):
-        rows = read_csv(spark, path, sales_file_schema(), splittable=True)
+        rows = read_csv(spark, path, SALES_FILE, splittable=True)
         assert len(set(column(rows, F.spark_partition_id()))) > 5
         assert sorted(map(int, column(rows, "row_id"))) == list(range(500))
 
