@@ -64,7 +64,7 @@ def _show_quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a sales CSV into the accepted and rejected tables, and report on its quality."""
     warehouse = open_warehouse(spark, args.warehouse)
-    load_sales_file(spark, args.input, warehouse, _reading(args), splittable=args.splittable)
+    load_sales_file(spark, args.input, warehouse, _reading(args), multi_line=args.multi_line)
     _show_quality(warehouse, args)
 
 
@@ -83,7 +83,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive a sales CSV, load it, and model what was stored."""
     warehouse = open_warehouse(spark, args.warehouse)
-    refresh(spark, args.input, args.archive, warehouse, _reading(args), splittable=args.splittable)
+    refresh(spark, args.input, args.archive, warehouse, _reading(args), multi_line=args.multi_line)
     _show_quality(warehouse, args)
 
 
@@ -91,7 +91,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the sales files that land in a folder to the accepted and rejected tables of another folder."""
     if args.warehouse.startswith("jdbc:"):
         raise SystemExit("A stream needs a folder as its warehouse.")
-    records = stream_csv(spark, args.input, SALES_FILE, splittable=args.splittable)
+    records = stream_csv(spark, args.input, SALES_FILE, multi_line=args.multi_line)
     loading.IncrementalLoad(spark, args.warehouse, _reading(args)).run(records, None if args.once else args.every)
 
 
@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--bare-discount", choices=("percent", "fraction"), default="percent", help="without %%")
     reading.add_argument("--iso-dates", action="store_true", help="also accept yyyy-MM-dd")
     reading.add_argument("--loose-segments", action="store_true", help="ignore case and padding in segments")
-    layout.add_argument("--splittable", action="store_true", help="no value holds a line break")
+    layout.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     trigger.add_argument("--every", default=REFRESH_INTERVAL, help="time between refreshes")
     trigger.add_argument("--once", action="store_true", help="stop when the waiting files are done")
 

@@ -7,6 +7,7 @@ from tallyhouse.functions.measures import line_totals
 from tallyhouse.operators.cleaning import with_month
 from tallyhouse.schema import FIELDS, TYPES
 from tallyhouse.sources.versioned import KeyedTable
+from tallyhouse.workspace import materialize
 
 OPENING_DELIVERY = "opening"
 
@@ -31,19 +32,26 @@ class MonthlyTable:
         In the totals, ``n_before`` counts the lines of ``OPENING_DELIVERY`` and ``n_added`` all others.
         """
         placed = with_month(lines.select(*FIELDS)).withColumn("delivery", F.lit(delivery))
-        # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-        writer = placed.hint("rebalance", "order_month").write.option("partitionOverwriteMode", "dynamic")
+        sizes = materialize(placed.groupBy("order_month").count(), "month-sizes")
+        writer = _balanced(placed, sizes).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["order_month", "delivery"])
 
-        stored = self.read()
         # The list is bounded by the calendar, and as literals it prunes the scan to these folders.
-        months = stored.where(F.col("delivery") == delivery).agg(F.collect_set("order_month")).first()[0]
+        months = [size.order_month for size in sizes.collect()]
         is_opening = F.col("delivery") == OPENING_DELIVERY
-        changed = stored.where(F.col("order_month").isin(months)).groupBy("order_month")
-        self.totals.merge(
-            changed.agg(F.count_if(is_opening).alias("n_before"), F.count_if(~is_opening).alias("n_added"), *line_totals())
-        )
+        counts = [F.count_if(is_opening).alias("n_before"), F.count_if(~is_opening).alias("n_added")]
+        changed = self.read().where(F.col("order_month").isin(months))
+        self.totals.merge(changed.groupBy("order_month").agg(*counts, *line_totals()))
 
     def read(self) -> DataFrame:
         """All lines, with ``order_month`` and ``delivery``."""
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
+
+
+def _balanced(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Salt each month by its share of the lines, so that a quiet month gets one file and a busy one many tasks."""
+    n_tasks = 2 * lines.sparkSession.sparkContext.defaultParallelism
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    salts = sizes.select("order_month", F.ceil(share * n_tasks).alias("n_salts"))
+    salted = lines.join(F.broadcast(salts), "order_month").withColumn("salt", F.spark_partition_id() % F.col("n_salts"))
+    return salted.hint("rebalance", "order_month", "salt").select(*lines.columns)

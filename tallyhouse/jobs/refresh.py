@@ -30,7 +30,7 @@ def refresh(
     reading: Reading = STANDARD,
     *,
     schema: StructType | None = None,
-    splittable: bool = False,
+    multi_line: bool = False,
 ) -> RefreshRun:
     """Replace the accepted, rejected and predictions tables from a sales file.
 
@@ -39,6 +39,6 @@ def refresh(
     so the way to recover from a stop anywhere is to run again.
     """
     raw_copy = f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    archive_files(spark, location, raw_copy)
-    counts = load_sales_file(spark, raw_copy, warehouse, reading, schema=schema, splittable=splittable)
+    archive_files(spark, location, raw_copy, multi_line=multi_line)
+    counts = load_sales_file(spark, raw_copy, warehouse, reading, schema=schema, multi_line=multi_line)
     return RefreshRun(raw_copy, counts, score_and_publish(warehouse.read(SALES), warehouse))

@@ -13,40 +13,45 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.customers import customer_activity, with_averages
 from tallyhouse.workspace import cached, materialize
 
-Centres = Sequence[Sequence[float]]
-
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give each feature mean 0 and population standard deviation 1; a constant one becomes 0."""
     spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in features}
     scales = rows.agg(*(F.array(F.avg(name), spread).alias(name) for name, spread in spreads.items())).first()
-    return rows.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(features, scales)}
-    )
+    for name, (mean, spread) in scales.asDict().items():
+        rows = rows.withColumn(name, (F.col(name) - mean) / spread if spread else F.lit(0.0))
+    return rows
 
 
-def k_means(points: DataFrame, features: Sequence[str], start: Centres, max_iterations: int = 20) -> DataFrame:
+def k_means(
+    points: DataFrame, features: Sequence[str], start: Sequence[Sequence[float]], max_iterations: int = 20
+) -> DataFrame:
     """Add ``cluster_no``, counted from 1, and the ``distance`` to that cluster's final centre.
 
     An iteration is one aggregation to a row per cluster. It stops once no point changes cluster.
     Ties go to the lower number, and an empty cluster keeps its centre.
     """
-    centres, used = np.array(start, dtype=float), np.array(start, dtype=float)
-    # The expressions are built once and read the centres from columns, so their code is compiled once.
-    nearest, nearest_before = (_nearest(_squared_distances(features, name, len(start))) for name in ("now", "before"))
-    moves = [F.array(*map(F.avg, features)).alias("centre"), F.bool_or(nearest_before != F.col("cluster_no")).alias("grew")]
+    # The expressions read the centres from array columns, so they are built only once.
+    now, before, final = (_squared_distances(features, name, len(start)) for name in ("now", "before", "final"))
+    nearest, mean = _nearest(now), F.array(*map(F.avg, features))
+    has_newcomers = F.bool_or(_nearest(before) != F.col("cluster_no"))
+
+    centres = np.array(start, dtype=float)
+    assigned_by = _literal(centres)
     n_tasks = points.sparkSession.sparkContext.defaultParallelism
     with cached(points.select(*features).repartition(n_tasks)) as coordinates:
         for iteration in range(max_iterations):
-            before, used = used, centres.copy()
-            assigned = coordinates.withColumns({"now": _literal(used), "before": _literal(before)})
-            clusters = assigned.withColumn("cluster_no", nearest).groupBy("cluster_no").agg(*moves).collect()
-            for cluster in clusters:
-                centres[cluster.cluster_no - 1] = cluster.centre
-            if iteration and not any(cluster.grew for cluster in clusters):
+            previous, assigned_by = assigned_by, _literal(centres)
+            assigned = coordinates.withColumns({"now": assigned_by, "before": previous})
+            clusters = assigned.withColumn("cluster_no", nearest).groupBy("cluster_no").agg(mean, has_newcomers)
+            changed = iteration == 0
+            for cluster_no, centre, grew in clusters.collect():
+                centres[cluster_no - 1] = centre
+                changed |= grew
+            if not changed:
                 break
-    distance = F.sqrt(F.element_at(F.array(*_squared_distances(features, "final", len(start))), F.col("cluster_no")))
-    assigned = points.withColumns({"now": _literal(used), "final": _literal(centres)}).withColumn("cluster_no", nearest)
+    assigned = points.withColumns({"now": assigned_by, "final": _literal(centres)}).withColumn("cluster_no", nearest)
+    distance = F.sqrt(F.element_at(final, F.col("cluster_no")))
     return assigned.select(*points.columns, "cluster_no", distance.alias("distance"))
 
 
@@ -54,16 +59,15 @@ def _literal(centres: np.ndarray) -> Column:
     return F.lit(centres.ravel().tolist())
 
 
-def _squared_distances(features: Sequence[str], centres: str, n_centres: int) -> list[Column]:
-    """The squared distance to each of the centres that lie end to end in the array column ``centres``."""
+def _squared_distances(features: Sequence[str], centres: str, n_centres: int) -> Column:
+    """An array of the squared distances to the centres that lie end to end in the column ``centres``."""
     starts = range(0, n_centres * len(features), len(features))
     gaps = [[F.col(name) - F.col(centres)[index] for index, name in enumerate(features, start)] for start in starts]
-    return [sum(gap * gap for gap in to_centre) for to_centre in gaps]
+    return F.array(*(sum(gap * gap for gap in to_centre) for to_centre in gaps))
 
 
-def _nearest(distances: Sequence[Column]) -> Column:
-    options = F.array(*distances)
-    return F.array_position(options, F.array_min(options)).cast("int")
+def _nearest(distances: Column) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def customer_value_groups(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The linear model of profit on sales, quantity and discount, and ways to judge and harden it."""
+"""The linear model of profit on sales, quantity and discount, and ways to test and harden it."""
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text

@@ -71,4 +71,5 @@ class Selections:
 def view_settings(views: DataFrame) -> DataFrame:
     """The ``view_id`` and ``SETTING`` columns of saved views, in which null and empty filters mean all."""
     mask = sum(F.when(F.col(name) != "", 0).otherwise(bit) for name, bit in FILTERS.items())
-    return views.select("view_id", mask.alias("all_mask"), *(null_if_empty(F.col(name)).alias(name) for name in FILTERS))
+    chosen = [null_if_empty(F.col(name)).alias(name) for name in FILTERS]
+    return views.select("view_id", mask.alias("all_mask"), *chosen)

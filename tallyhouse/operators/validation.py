@@ -73,7 +73,7 @@ def validate(lines: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame
 def validate_as_sent(
     records: DataFrame, clean: Callable[[DataFrame], DataFrame], rules: Sequence[Rule] | None = None
 ) -> DataFrame:
-    """Judge records by their cleaned values, but keep every column exactly as it was sent."""
+    """Validate records by their cleaned values, but keep every column exactly as it was sent."""
     with_original = records.withColumn("_as_sent", F.struct(*records.columns))
     return validate(clean(with_original), rules).select("_as_sent.*", REASONS, IS_REJECTED)
 

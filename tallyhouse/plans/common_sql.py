@@ -82,7 +82,8 @@ USABLE_FEED = f"""usable AS (
     WHERE {REASONS} = ''),
 latest AS (
     SELECT * FROM usable
-    QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY sent_at DESC NULLS LAST, feed_seq DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, product_id ORDER BY sent_at DESC NULLS LAST, feed_seq DESC) = 1)"""
 
 _CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 

@@ -1,4 +1,4 @@
-"""Fitting, applying and judging the profit model, and forecasting branches."""
+"""Fitting, applying and testing the profit model, and forecasting branches."""
 
 from datetime import date
 

@@ -7,7 +7,8 @@ WITH levels AS (
     SELECT (2 - grouping(category) - grouping(sub_category))::INTEGER AS depth, category, sub_category, {LINE_TOTALS},
            {margin()} AS margin_pct
     FROM sales_history GROUP BY ROLLUP (category, sub_category) HAVING count(*) > 0)
-SELECT * EXCLUDE (parent), CASE WHEN depth = 0 THEN NULL WHEN parent > 0 THEN 100 * sales / parent ELSE 0 END AS share_pct
+SELECT * EXCLUDE (parent),
+       CASE WHEN depth = 0 THEN NULL WHEN parent > 0 THEN 100 * sales / parent ELSE 0 END AS share_pct
 FROM (SELECT *, sum(sales) OVER (PARTITION BY depth, CASE WHEN depth = 2 THEN category END) AS parent FROM levels)
 """
 

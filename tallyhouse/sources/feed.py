@@ -12,7 +12,9 @@ _AS_SENT = TYPES | {"order_date": "string", "ship_date": "string"}
 FEED_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in (_DELIVERY | _AS_SENT).items())
 
 
-def stream_feed(spark: SparkSession, folder: str, schema: StructType | str = FEED_SCHEMA, **options: object) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, folder: str, schema: StructType | str = FEED_SCHEMA, **options: object
+) -> DataFrame:
     """Stream the feed's files. ``options`` such as ``maxBytesPerTrigger`` go to Spark's file source."""
     require_input(spark, folder)
     return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE, **options).parquet(folder)

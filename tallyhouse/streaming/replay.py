@@ -34,5 +34,5 @@ def replay_sales_files(job: StreamJob, records: DataFrame, n_deliveries: int = 2
     with temporary_folder(job.spark, "landing") as landing:
         for delivery in deliveries(records.select(*NUMBERED_SALES_FILE.names), "record_no", n_deliveries):
             append_csv(delivery, landing)
-            job.run(stream_csv(job.spark, landing, NUMBERED_SALES_FILE))
+            job.run(stream_csv(job.spark, landing, NUMBERED_SALES_FILE, multi_line=True))
     return job.result()

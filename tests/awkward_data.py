@@ -32,18 +32,18 @@ SCHEMAS = {
 }
 
 ODD_TEXT = [
-    *("", " ", "  a ", "A", "a", "é", "é", "～", "\U0001f600", "null", "#x", "﻿x", "x" * 5000),
+    *("", " ", "  a ", "A", "a", "\u00e9", "e\u0301", "\uff5e", "\U0001f600", "null", "#x", "\ufeffx", "x" * 5000),
     *('24", oak', '"', '""', "a,b", "back\\", '\\"', "two\nlines", "cr\r\nlf\r", "tab\t", "nul\0"),
 ]
 ODD_NUMBERS = [
     *("", " ", "+5", "-.5", "5.", ".", "-", " 7 ", "7\n", "\t7", "1 2", "1e2", "1.5E-1", "1e", "e1", "NaN", "Infinity"),
     *("0.00005", "-0.00005", "2.99999", "99999999999999.99995", "2147483648", "9223372036854775808", "0x1F", "1d"),
-    *("1_000", "٣", "($1,200.50)", "(-3)", "()", "$-", "12.5 %", "%", "0.2", "120%", "-5%", "100000%"),
+    *("1_000", "\u0663", "($1,200.50)", "(-3)", "()", "$-", "12.5 %", "%", "0.2", "120%", "-5%", "100000%"),
 ]
 ODD_DATES = [
     *("", "2/30/2024", "2/29/2024", "13/1/2024", "0/1/2024", "1/1/24", " 1/1/2024", "1/1/2024\n", "001/1/2024"),
     *("10/10/1582", "1/1/0000", "2024-02-30", "2024-2-3", "2024-02-03T00:00", "1-jan-69", "31-DEC-68", "29-Feb-23"),
-    *("1-June-24", "1-Xyz-24", "2023-12-31", "١/1/2024"),
+    *("1-June-24", "1-Xyz-24", "2023-12-31", "\u0661/1/2024"),
 ]
 
 
@@ -121,8 +121,8 @@ class _Maker:
     def branch_lines(self) -> list[dict]:
         usual = list(HEADERS.values())
         layouts = [usual, usual[::-1], [name.upper() for name in usual[:-2]], [*usual, "SALES", "", "Net Profit"]]
-        headers = [self.csv_line(names) for names in layouts] + ["﻿" + self.csv_line(usual), None, "", "﻿"]
-        headers += ['Sales,"Profit', 'Sale,Net Sales,"Profit, net",Qty,t,DİSCOUNT, Quantity', "Profit"]
+        headers = [self.csv_line(names) for names in layouts] + ["\ufeff" + self.csv_line(usual), None, "", "\ufeff"]
+        headers += ['Sales,"Profit', 'Sale,Net Sales,"Profit, net",Qty,t,D\u0130SCOUNT, Quantity', "Profit"]
         lines = [("header-only.csv", headers[0])]
         for number, header in enumerate(headers):
             names = FIELDS[::-1] if number == 1 else FIELDS[:-2] if number == 2 else FIELDS
@@ -132,7 +132,7 @@ class _Maker:
                 text = self.csv_line([record[name] for name in names] + ["1e3", "2024-01-31", "-07"] * (number == 3))
                 spoiled = [None, "", header, text[:70], text + ",x", text + '"', 'a"b,' + text, '""', "3000000000"]
                 lines.append((f"{number}.csv", self.sometimes(text, spoiled, 0.3)))
-        return [{"line_id": 3 * index - 50, "file_name": name, "line_text": text} for index, (name, text) in enumerate(lines)]
+        return [{"line_id": 3 * n - 50, "file_name": name, "line_text": text} for n, (name, text) in enumerate(lines)]
 
     def profile(self, customer_id: str) -> dict:
         return {

@@ -52,7 +52,9 @@ def sales_file(path: Path, *rows: dict) -> str:
     """A CSV file in the standard layout, as a spreadsheet would save it."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([HEADERS.values(), *([(_RECORD | row).get(name) for name in FIELDS] for row in rows)])
+        writer = csv.writer(file)
+        writer.writerow(HEADERS.values())
+        writer.writerows([(_RECORD | row).get(name) for name in FIELDS] for row in rows)
     return str(path)
 
 

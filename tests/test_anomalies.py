@@ -34,7 +34,8 @@ def plain_scores(points, trees=600):
         axis = rng.choice(varying)
         threshold = rng.uniform(sample[:, axis].min(), sample[:, axis].max())
         for side in (np.less_equal, np.greater):
-            split(sample[side(sample[:, axis], threshold)], reaching[side(points[reaching, axis], threshold)], depth + 1)
+            drawn, arriving = side(sample[:, axis], threshold), side(points[reaching, axis], threshold)
+            split(sample[drawn], reaching[arriving], depth + 1)
 
     for _ in range(trees):
         split(rng.choice(points, size, replace=False), np.arange(len(points)), 0)
@@ -103,7 +104,8 @@ def test_walking_the_stored_trees_gives_the_scores(spark, folder, scored):
 
 
 def test_the_summary_counts_the_flags(spark, folder, scored):
-    rows = [(region, f"{day:%Y-%m}", flag) for region, day, flag in tuples(scored.select("region", "order_date", "anomaly"))]
+    flagged = tuples(scored.select("region", "order_date", "anomaly"))
+    rows = [(region, f"{day:%Y-%m}", flag) for region, day, flag in flagged]
     cells, flags = Counter(row[:2] for row in rows), Counter(rows)
     expected = [(*cell, n, flags[*cell, -1], 100 * flags[*cell, -1] / n) for cell, n in cells.items()]
     assert_same_rows(anomalies.anomaly_summary(spark, folder), expected)
@@ -127,7 +129,8 @@ def test_the_estimated_cutoff_is_a_score_of_nearly_the_right_rank(spark, folder)
     assert cutoff in set(flagged.score)
     assert (flagged.score < cutoff).sum() <= 0.951 * len(flagged) + 1
     assert (flagged.score <= cutoff).sum() >= 0.949 * len(flagged) - 1
-    assert set(zip(flagged.score > cutoff, flagged.anomaly, flagged.label)) == {(True, -1, "Anomaly"), (False, 1, "Normal")}
+    outcomes = set(zip(flagged.score > cutoff, flagged.anomaly, flagged.label))
+    assert outcomes == {(True, -1, "Anomaly"), (False, 1, "Normal")}
 
 
 def test_branch_days_are_scored_on_their_totals(spark, folder):
@@ -170,7 +173,8 @@ def test_copies_are_drawn_in_proportion_however_many_there_are(spark):
 
 def test_planted_outliers_are_found(spark):
     rng = np.random.default_rng(5)
-    usual = [{"sales": rng.uniform(10, 500), "quantity": int(rng.integers(1, 11)), "discount": rng.uniform(0, 0.3)} for _ in range(990)]
+    draws = [(rng.uniform(10, 500), int(rng.integers(1, 11)), rng.uniform(0, 0.3)) for _ in range(990)]
+    usual = [dict(zip(FEATURES, draw)) for draw in draws]
     planted = [{"row_id": -1, "sales": 9000 + 500 * n, "quantity": 90 + n, "discount": 0.9} for n in range(10)]
     rows = lines(spark, *usual, *planted)
     flagged = column(AnomalyDetector.fit(rows).flag(rows).where("anomaly = -1"), "row_id")

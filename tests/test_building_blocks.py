@@ -3,6 +3,7 @@
 import math
 import random
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ def frame(spark, **columns):
 def test_lookup_is_broadcast_when_small_and_salted_when_not(spark):
     rows = spark.range(0, 900, numPartitions=9).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 7))
     lookup = frame(spark, key=[None, 1, 1, 2], name=["none", "one", "uno", "two"])
-    expected = [(n, key, name) for n, key in tuples(rows) for other, name in tuples(lookup) if key == other]
+    expected = [(n, key, name) for (n, key), (other, name) in product(tuples(rows), tuples(lookup)) if key == other]
     broadcast, salted = join_lookup(rows, lookup, ["key"]), join_lookup(rows, lookup, ["key"], max_bytes=10)
     assert "BroadcastHashJoin" in physical_plan(broadcast)
     assert "Broadcast" not in physical_plan(salted)
@@ -71,7 +72,8 @@ def test_there_is_no_percentile_of_nothing(spark):
 def test_group_percentiles_reach_across_buckets(spark):
     rng = np.random.default_rng(3)
     groups = {None: rng.integers(-50, 50, 1000), "pair": [-100, 100], "one": [3], "wide": rng.integers(0, 2**40, 2000)}
-    rows = frame(spark, key=[key for key, values in groups.items() for _ in values], value=np.concatenate([*groups.values()]))
+    keys = [key for key, values in groups.items() for _ in values]
+    rows = frame(spark, key=keys, value=np.concatenate([*groups.values()]))
     found = group_percentiles(rows, "key", "value", {"median": 0.5, "high": 0.95}, bucket_bits=3)
     assert_same_rows(found, [(key, *np.quantile(values, [0.5, 0.95]).tolist()) for key, values in groups.items()])
 

@@ -114,7 +114,8 @@ def test_scatter_sample(spark, folder):
         assert {row[-2:] for row in some} == {(len(everything), len(everything) / len(some))}
         for index in map(sample.columns.index, ("sales", "discount", "profit", "order_date")):
             few, many = (sorted(row[index] for row in rows) for rows in (some, everything))
-            assert all(abs(bisect_right(few, v) / len(few) - bisect_right(many, v) / len(many)) < 0.1 for v in set(many))
+            gaps = [bisect_right(few, value) / len(few) - bisect_right(many, value) / len(many) for value in set(many)]
+            assert max(map(abs, gaps)) < 0.1
 
 
 def test_a_third_of_the_rows_being_copies_makes_a_third_of_the_sample(spark):

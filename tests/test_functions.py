@@ -32,7 +32,8 @@ def test_money_loses_dollar_signs_and_commas_but_not_brackets(spark):
 
 def test_bracketed_profit_is_stripped_or_negated(spark):
     check(spark, numbers.parse_accounting, {"($12.50)": Decimal("12.5"), "-5": -5, "()": None})
-    check(spark, lambda text: numbers.parse_accounting(text, "negate"), {"($12.50)": Decimal("-12.5"), "(-3)": -3, "4": 4})
+    negated = {"($12.50)": Decimal("-12.5"), "(-3)": -3, "4": 4}
+    check(spark, lambda text: numbers.parse_accounting(text, "negate"), negated)
 
 
 def test_bare_discount_is_a_percentage_or_a_fraction(spark):
@@ -50,7 +51,8 @@ def test_unknown_readings_are_refused(spark):
 
 def test_integers_are_truncated_and_never_rounded(spark):
     almost_three = "2." + "9" * 60
-    expected = {"3.7": 3, "-3.7": -3, "-.5": 0, almost_three: 2, almost_three + "e1": 29, "12e2": 1200, "0" * 50 + "7": 7}
+    expected = {"3.7": 3, "-3.7": -3, "-.5": 0, "12e2": 1200, "0" * 50 + "7": 7}
+    expected |= {almost_three: 2, almost_three + "e1": 29}
     check(spark, numbers.parse_integer, expected | {"2147483647.9": 2**31 - 1, "2147483648": None, "1,200": None})
 
 
@@ -83,7 +85,8 @@ def test_dates_do_not_depend_on_parser_policy_or_zone(spark, policy):
     }
     unreal = ["02/30/2021", "13/01/2021", "1/5/21", "1/5/2021 ", "2021-1-5", "1-January-21", "1/1/0000", "", None]
     # Samoa skipped 30 December 2011.
-    with session_settings(spark, {"spark.sql.legacy.timeParserPolicy": policy, "spark.sql.session.timeZone": "Pacific/Apia"}):
+    overrides = {"spark.sql.legacy.timeParserPolicy": policy, "spark.sql.session.timeZone": "Pacific/Apia"}
+    with session_settings(spark, overrides):
         check(spark, dates.parse_any_date, real | dict.fromkeys(unreal))
 
 
@@ -120,4 +123,4 @@ def test_very_long_quoted_lines_do_not_overflow_the_stack(spark):
 
 
 def test_headers_lose_their_byte_order_mark(spark):
-    check(spark, header_names, {'﻿"A, a",B': ["A, a", "B"], 'A,"B': [], "": [], None: []})
+    check(spark, header_names, {'\ufeff"A, a",B': ["A, a", "B"], 'A,"B': [], "": [], None: []})

@@ -76,7 +76,9 @@ def test_columns_are_found_by_header_and_further_ones_pass_through(spark, wareho
 
 
 def test_branch_rows_name_their_file_and_line(spark, warehouse, tmp_path):
-    (tmp_path / "a.csv").write_text('PRODUCT ID,Order-Date,order_id,Customer ID,Sales\nP,1/2/2025,O,C,$5\n\nP,"broken\n')
+    # The last line is deliberately broken, made up for the test.
+    text = 'PRODUCT ID,Order-Date,order_id,Customer ID,Sales\nP,1/2/2025,O,C,$5\n\nP,"broken\n'
+    (tmp_path / "a.csv").write_text(text)
     audit = load_branch_lines(read_lines(spark, str(tmp_path / "a.csv")), warehouse)
     assert tuples(audit.drop("file_name")) == [(2, 1, 1, 1, 5)]
     assert column(warehouse.read(SALES), "file_name")[0].endswith("a.csv")
@@ -126,16 +128,19 @@ def test_recovered_records_move_once_even_after_a_stop(spark, warehouse):
     assert sorted(column(retry_quarantined(warehouse), "recovered")) == [False, True, True]
     assert column(retry_quarantined(warehouse), "recovered") == [False]
     assert_same_rows(warehouse.read(SALES).select("record_no", "sales"), [(1, 10), (2, 7), (3, 10)])
-    assert tuples(warehouse.read(QUARANTINE).select("record_no", "sales", REASONS)) == [(4, "10", "Invalid Segment: VIP")]
+    still_waiting = warehouse.read(QUARANTINE).select("record_no", "sales", REASONS)
+    assert tuples(still_waiting) == [(4, "10", "Invalid Segment: VIP")]
 
 
 def test_merging_the_same_feed_again_changes_no_line(spark, tmp_path):
     table = OrderLineTable(spark, str(tmp_path))
     table.initialize(lines(spark, {}, {}, {"order_id": "O2"}))
-    sent = feed(spark, {"sales": 2}, {"sales": 3, "sent_at": None}, {"order_id": "O3"}, {"order_id": "O2", "segment": "x"})
+    unusable = {"order_id": "O2", "segment": "x"}
+    sent = feed(spark, {"sales": 2}, {"sales": 3, "sent_at": None}, {"order_id": "O3"}, unusable)
     table.merge(sent)
     merged = table.read()
-    assert_same_rows(merged.select("order_id", "sales", "outcome"), [("O1", 2, "updated"), ("O2", 10, "kept"), ("O3", 10, "inserted")])
+    expected = [("O1", 2, "updated"), ("O2", 10, "kept"), ("O3", 10, "inserted")]
+    assert_same_rows(merged.select("order_id", "sales", "outcome"), expected)
     assert column(table.unusable.read_latest(), REASONS) == ["Invalid Segment: x"]
     table.merge(sent)
     assert_same_rows(table.read().select(*FIELDS), merged.select(*FIELDS))
@@ -145,8 +150,9 @@ def test_a_delivery_touches_only_its_months_and_can_be_repeated(spark, tmp_path)
     table = MonthlyTable(spark, str(tmp_path))
     table.add(OPENING_DELIVERY, lines(spark, {"order_date": "2024-12-31"}, {"order_date": "2025-01-01"}))
     before = data_files(table.path)
+    delivery = lines(spark, {"order_date": "2025-01-31"}, {"order_date": "2025-03-01", "sales": None})
     for _ in range(2):
-        table.add("2025-03-01 evening", lines(spark, {"order_date": "2025-01-31"}, {"order_date": "2025-03-01", "sales": None}))
+        table.add("2025-03-01 evening", delivery)
     assert before.items() < data_files(table.path).items()
     assert table.read().count() == 4
     assert_same_rows(

@@ -68,11 +68,9 @@ def test_a_model_survives_being_stored(spark, warehouse):
 def test_groups_without_a_unique_fit_get_no_model(spark):
     collinear = [row | {"sales": 3 * row["quantity"]} for row in planted(30, city="collinear")]
     rows = planted(10, city=None) + planted(9, city="few") + planted(30, city="constant", discount=0.1) + collinear
-    nothing = (None,) * 5
-    assert_same_rows(
-        models_per_group(lines(spark, *rows), ["city"]),
-        [(None, 10, 2.0, 3.0, -1.0, 500.0, 0.0), ("few", 9, *nothing), ("constant", 30, *nothing), ("collinear", 30, *nothing)],
-    )
+    unfitted = [(city, n_rows, *[None] * 5) for city, n_rows in (("few", 9), ("constant", 30), ("collinear", 30))]
+    fitted = (None, 10, 2.0, 3.0, -1.0, 500.0, 0.0)
+    assert_same_rows(models_per_group(lines(spark, *rows), ["city"]), [fitted, *unfitted])
 
 
 def test_a_backtest_never_looks_ahead(spark):
@@ -103,7 +101,8 @@ def test_trimming_removes_wrong_amounts_and_keeps_all_exact_lines(spark):
 
 def test_a_single_month_is_forecast_flat(spark):
     rows = lines(spark, {"order_date": "2024-12-01"}, {"order_date": "2024-12-16", "sales": 999})
-    assert tuples(trend_forecast(rows, [], ["sales"], date(2024, 12, 15), horizon=2)) == [("2025-01", 10), ("2025-02", 10)]
+    forecast = trend_forecast(rows, [], ["sales"], date(2024, 12, 15), horizon=2)
+    assert tuples(forecast) == [("2025-01", 10), ("2025-02", 10)]
 
 
 def numpy_k_means(points, centres, max_iterations=20):
@@ -120,7 +119,8 @@ def numpy_k_means(points, centres, max_iterations=20):
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_customer_clusters_match_numpy(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    customers = tuples(run_sql(f"SELECT customer_id, revenue, purchases, days_active FROM ({CUSTOMER_SUMMARY})", data_dir))
+    activity = f"SELECT customer_id, revenue, purchases, days_active FROM ({CUSTOMER_SUMMARY})"
+    customers = tuples(run_sql(activity, data_dir))
     features = np.array([(math.asinh(revenue), math.log(purchases), days) for _, revenue, purchases, days in customers])
     clusters = numpy_k_means((features - features.mean(axis=0)) / features.std(axis=0), [[-1] * 3, [0] * 3, [1] * 3])
     assert_same_rows(customer_clusters(spark, data_dir), [row + found for row, found in zip(customers, clusters)])

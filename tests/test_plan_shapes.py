@@ -15,7 +15,8 @@ from tests.compare import physical_plan
 
 
 def scanned_columns(rows):
-    return {name for fields in re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows)) for name in re.findall(r"(\w+):", fields)}
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows))
+    return set(re.findall(r"(\w+):", ",".join(schemas)))
 
 
 def shuffles(rows):

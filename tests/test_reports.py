@@ -54,7 +54,8 @@ def test_the_product_seen_first_wins_a_tie_and_keeps_its_first_category(sales):
 
 def test_customers_tie_by_id(sales):
     best = customers.best_customers(customers.customer_summary(sales))
-    assert tuples(best.select("customer_id", "purchases", "profit", "days_active")) == [("C1", 3, -15, 58), ("C2", 1, 80, 0)]
+    shown = best.select("customer_id", "purchases", "profit", "days_active")
+    assert tuples(shown) == [("C1", 3, -15, 58), ("C2", 1, 80, 0)]
 
 
 def test_the_most_frequent_rejection_comes_first(spark):

@@ -24,13 +24,14 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.op
 def test_quotes_commas_and_line_breaks_stay_inside_their_field(spark, tmp_path):
     names = ['Shelf 24", Oak', "two\nlines", " padded\\"]
     path = sales_file(tmp_path / "sales.csv", *({"product_name": name} for name in names))
-    assert tuples(read_csv(spark, path, SALES_FILE).select("product_name", "profit")) == [(n, "1") for n in names]
+    rows = read_csv(spark, path, SALES_FILE, multi_line=True)
+    assert tuples(rows.select("product_name", "profit")) == [(name, "1") for name in names]
 
 
-def test_a_splittable_file_is_read_by_many_tasks(spark, tmp_path):
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     path = sales_file(tmp_path / "sales.csv", *({"row_id": n} for n in range(500)))
     with session_settings(spark, SMALL_BLOCKS):
-        rows = read_csv(spark, path, SALES_FILE, splittable=True)
+        rows = read_csv(spark, path, SALES_FILE)
         assert len(set(column(rows, F.spark_partition_id()))) > 5
         assert sorted(map(int, column(rows, "row_id"))) == list(range(500))
 
@@ -53,11 +54,18 @@ def test_archived_files_keep_their_bytes(spark, tmp_path):
     for number, content in enumerate(contents):
         (tmp_path / "in" / f"{number}.csv").write_bytes(content)
     with session_settings(spark, SMALL_BLOCKS):
-        archive_files(spark, str(tmp_path / "in"), str(tmp_path / "archive"))
+        archive_files(spark, str(tmp_path / "in"), str(tmp_path / "archive"), multi_line=True, piece_bytes=2000)
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2000"
     assert set(data_files(tmp_path / "archive").values()) == contents
 
 
+def test_a_large_file_is_archived_in_pieces_that_load_like_the_whole(spark, tmp_path):
+    path, archive = sales_file(tmp_path / "sales.csv", *({"row_id": n} for n in range(500))), str(tmp_path / "archive")
+    archive_files(spark, path, archive, piece_bytes=2000)
+    assert len(data_files(archive)) > 5
+    assert_same_rows(read_csv(spark, archive, SALES_FILE), read_csv(spark, path, SALES_FILE))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name, size in (("large.csv", 3000), ("small.csv", 2)):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, size + 1)))
