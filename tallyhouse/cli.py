@@ -54,7 +54,7 @@ def _reading(args: argparse.Namespace) -> Reading:
 def _show_quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
     stored = read_validated(warehouse)
     sample = ("row_id", "order_id", "customer_id", "product_id", "segment", "sales", "profit", REASONS)
-    _show("Summary", quality.quality_summary(stored), args)
+    _show("Summary", quality.format_quality_summary(quality.quality_summary(stored)), args)
     _show("Checks", quality.load_checks(stored), args)
     _show("Rejection reasons", quality.rejection_breakdown(stored), args)
     _show("Segments", quality.segment_distribution(accepted_rows(stored)), args)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import null_if_empty
 
 
-def count_text(number: Column) -> Column:
-    """A whole number with separators, such as ``1,235``."""
+def number_text(number: Column, places: int = 0) -> Column:
+    """A number with separators, such as ``1,235``."""
     # The cast rounds half up and has no negative zero; format_number alone rounds half to even.
-    return F.format_number(number.cast("decimal(38,0)"), 0)
+    return F.format_number(number.cast(f"decimal(38,{places})"), places)
 
 
-def dollars_text(amount: Column) -> Column:
-    """Whole dollars with separators, such as ``$1,235`` or ``$-1,235``."""
-    return F.concat(F.lit("$"), count_text(amount))
+def dollars_text(amount: Column, places: int = 0) -> Column:
+    """Dollars with separators, such as ``$1,235`` or ``$-1,234.50``."""
+    return F.concat(F.lit("$"), number_text(amount, places))
 
 
 def percent_text(part: Column, whole: Column, places: int = 1) -> Column:

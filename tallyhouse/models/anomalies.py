@@ -18,6 +18,7 @@ from tallyhouse.schema import BRANCH, FEATURES
 from tallyhouse.workspace import cached
 
 ANOMALY, NORMAL = -1, 1
+CONTAMINATION = 0.05
 
 
 @dataclass(frozen=True)
@@ -29,27 +30,28 @@ class AnomalyDetector:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str] = FEATURES,
-        contamination: float = 0.05,
-        *,
-        exact: bool = True,
-        seed: int = 42,
+        cls, rows: DataFrame, features: Sequence[str] = FEATURES, contamination: float = CONTAMINATION
     ) -> "AnomalyDetector":
-        """Fit a forest and put the cutoff where ``contamination`` of the same rows score higher.
+        """Fit a forest, with the exact percentile above which ``contamination`` of the same rows score."""
+        with cached(weighted_points(rows, features)) as points:
+            return cls.with_exact_cutoff(IsolationForest.fit_points(points, features), points, contamination)
 
-        The exact cutoff is an interpolated percentile. The other is one of the scores, found in a
-        single pass and off by at most 0.01% in rank.
-        """
+    @classmethod
+    def with_exact_cutoff(
+        cls, forest: IsolationForest, points: DataFrame, contamination: float = CONTAMINATION
+    ) -> "AnomalyDetector":
+        """Interpolate the cutoff among the scores of ``weighted_points``; each distinct point is scored once."""
         share_normal = 1 - Fraction(str(contamination))
-        with cached(weighted_points(rows, features)) as points:
-            forest = IsolationForest.fit(points, features, seed=seed)
-            if exact:
-                with cached(points.select(forest.score().alias("score"), "weight")) as scores:
-                    return cls(forest, percentile(scores, F.col("score"), share_normal, F.col("weight")))
+        with cached(points.select(forest.score().alias("score"), "weight")) as scores:
+            return cls(forest, percentile(scores, F.col("score"), share_normal, F.col("weight")))
+
+    @classmethod
+    def with_estimated_cutoff(
+        cls, forest: IsolationForest, rows: DataFrame, contamination: float = CONTAMINATION
+    ) -> "AnomalyDetector":
+        """Take one of the rows' scores, off by at most 0.01% in rank, in a single pass that keeps no scores."""
         scores = with_few_tasks(rows).select(forest.score().alias("score"))
-        return cls(forest, scores.agg(F.percentile_approx("score", float(share_normal), 10_000)).first()[0])
+        return cls(forest, scores.agg(F.percentile_approx("score", 1 - contamination, 10_000)).first()[0])
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, ``cutoff`` and ``anomaly`` (-1 or 1, null without a score). Works on streams."""

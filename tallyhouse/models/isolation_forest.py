@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import exponential_draw, uniform_draw
 from tallyhouse.models import isolation_trees
 from tallyhouse.models.isolation_trees import LeafIndex, average_path_length, draw_sample, grow_tree
+from tallyhouse.workspace import cached
 
 cloudpickle.register_pickle_by_value(isolation_trees)
 
@@ -27,9 +28,9 @@ NODE_COLUMNS = ("tree_no", "node_no", "depth", "feature", "threshold", "n_rows")
 _NODE_SCHEMA = "tree_no int, node_no int, depth int, feature string, threshold double, n_rows int"
 
 
-def weighted_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def weighted_points(rows: DataFrame, features: Sequence[str], *aggregates: Column) -> DataFrame:
     """The distinct combinations of the features as doubles, with their row count in ``weight``."""
-    counted = rows.dropna(subset=list(features)).groupBy(*features).agg(F.count("*").alias("weight"))
+    counted = rows.dropna(subset=list(features)).groupBy(*features).agg(F.count("*").alias("weight"), *aggregates)
     return counted.withColumns({name: F.col(name).cast("double") for name in features})
 
 
@@ -41,7 +42,13 @@ class IsolationForest:
     nodes: pa.Table
 
     @classmethod
-    def fit(
+    def fit(cls, rows: DataFrame, features: Sequence[str], **options: int) -> "IsolationForest":
+        """Fit on the rows that have all features. ``options`` are those of ``fit_points``."""
+        with cached(weighted_points(rows, features)) as points:
+            return cls.fit_points(points, features, **options)
+
+    @classmethod
+    def fit_points(
         cls, points: DataFrame, features: Sequence[str], trees: int = 100, sample_size: int = 256, seed: int = 42
     ) -> "IsolationForest":
         """Grow each tree on its own uniform sample of the rows behind ``weighted_points``."""

@@ -111,13 +111,33 @@ class LeastSquares:
         moments = self.moments(rows).first().moments
         if not moments.n_rows:
             return self._no_model()
-        varying = [moments[f"min_{name}"] < moments[f"max_{name}"] for name in self.features]
-        covariances = np.array([[self._covariance(moments, a, b) for b in self.columns] for a in self.columns])
-        model = self._solve(moments.n_rows, [moments[f"mean_{name}"] for name in self.columns], covariances, varying)
-        if model.train_rmse**2 >= _RELIABLE_SHARE * (np.square([*model.slopes.values(), 1]) @ np.diag(covariances)):
+        model = self._solve_moments(moments)
+        variances = [self._covariance(moments, name, name) for name in self.columns]
+        if model.train_rmse**2 >= _RELIABLE_SHARE * (np.square([*model.slopes.values(), 1]) @ variances):
             return model
         return replace(model, train_rmse=rows.agg(root_mean_square(F.col(self.label) - model.prediction())).first()[0])
 
+    def fit_points(self, points: DataFrame) -> LinearModel:
+        """The model that ``fit`` would give, from points that each stand for ``weight`` rows with equal features.
+
+        A point's label is its rows' mean, and ``spread`` their variance. The points are read three times.
+        """
+
+        def average(value: Column) -> Column:
+            return F.sum(F.col("weight") * value) / F.sum("weight")
+
+        means = points.agg(*(average(F.col(name)).alias(name) for name in self.columns)).first()
+        if means[self.label] is None:
+            return self._no_model()
+
+        def covariance(a: str, b: str) -> Column:
+            return average((F.col(a) - means[a]) * (F.col(b) - means[b]))
+
+        moments = self._moments(F.sum("weight"), lambda name: F.lit(means[name]), covariance, F.min, F.max)
+        model = self._solve_moments(points.agg(moments).first().moments)
+        error = F.col(self.label) - model.prediction()
+        return replace(model, train_rmse=points.agg(F.sqrt(average(error * error + F.col("spread")))).first()[0])
+
     def exact_sums(self, rows: DataFrame) -> DataFrame:
         """One row of the decimal sums of all products of 1 and the columns, as text.
 
@@ -186,6 +206,11 @@ class LeastSquares:
     def _no_model(self) -> LinearModel:
         return LinearModel(0, None, dict.fromkeys(self.features), None)
 
+    def _solve_moments(self, moments: Row) -> LinearModel:
+        varying = [moments[f"min_{name}"] < moments[f"max_{name}"] for name in self.features]
+        covariances = np.array([[self._covariance(moments, a, b) for b in self.columns] for a in self.columns])
+        return self._solve(moments.n_rows, [moments[f"mean_{name}"] for name in self.columns], covariances, varying)
+
     def _solve(self, n_rows: int, means: Sequence, covariances: np.ndarray, varying: Sequence[bool]) -> LinearModel:
         """Takes floats or fractions; intercept and error are as exact as they are."""
         used, rounded = np.flatnonzero(varying), covariances.astype(float)

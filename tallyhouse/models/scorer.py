@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.anomalies import NORMAL, AnomalyDetector, inliers
+from tallyhouse.models.isolation_forest import IsolationForest, weighted_points
 from tallyhouse.models.least_squares import LeastSquares, LinearModel
 from tallyhouse.models.profit import PROFIT
+from tallyhouse.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +30,19 @@ def find_model_columns(columns: Sequence[str], wanted: LeastSquares = PROFIT) ->
     return LeastSquares(features, found[wanted.label])
 
 
+def training_points(lines: DataFrame, regression: LeastSquares = PROFIT) -> DataFrame:
+    """All that both models need to know of the complete lines: per distinct point, their count and two sums."""
+    label = F.col(regression.label).cast("double")
+    sums = [F.sum(label).alias("label_sum"), F.sum(label * label).alias("label_squares")]
+    return weighted_points(regression.complete_cases(lines), regression.features, *sums)
+
+
+def merge_points(points: DataFrame, regression: LeastSquares = PROFIT) -> DataFrame:
+    """Turn the ``training_points`` of several tables into those of their union."""
+    sums = [F.sum(name).alias(name) for name in ("weight", "label_sum", "label_squares")]
+    return points.groupBy(*regression.features).agg(*sums)
+
+
 @dataclass(frozen=True)
 class SalesScorer:
     """An anomaly detector, and a profit model of the lines that it finds normal."""
@@ -37,10 +52,20 @@ class SalesScorer:
 
     @classmethod
     def fit(cls, lines: DataFrame, regression: LeastSquares = PROFIT) -> "SalesScorer":
-        """Fit both on the complete lines. The detector never sees the profit."""
-        complete = regression.complete_cases(lines).select(*regression.columns)
-        detector = AnomalyDetector.fit(complete, regression.features)
-        return cls(detector, regression.fit(inliers(detector.flag(complete))))
+        """Fit both on the complete lines, in one scan of them."""
+        return cls.fit_points(training_points(lines, regression), regression)
+
+    @classmethod
+    def fit_points(cls, points: DataFrame, regression: LeastSquares = PROFIT) -> "SalesScorer":
+        """Fit both on ``training_points``. The detector never sees the profit."""
+        mean = F.col("label_sum") / F.col("weight")
+        spread = F.greatest(F.col("label_squares") / F.col("weight") - mean * mean, F.lit(0.0))
+        with cached(points):
+            forest = IsolationForest.fit_points(points, regression.features)
+            detector = AnomalyDetector.with_exact_cutoff(forest, points)
+            normal = inliers(detector.flag(points)).withColumns({regression.label: mean, "spread": spread})
+            with cached(normal.select(*regression.columns, "weight", "spread")) as kept:
+                return cls(detector, regression.fit_points(kept))
 
     def apply(self, lines: DataFrame, predict_anomalies: bool = False) -> DataFrame:
         """Add the detector's columns and ``predicted_profit``, which is null for anomalies unless asked for."""

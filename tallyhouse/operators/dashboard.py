@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text
-from tallyhouse.functions.display import count_text, dollars_text
+from tallyhouse.functions.display import dollars_text, number_text
 from tallyhouse.functions.measures import margin_pct, merged_line_totals, ratio, total, totals
 from tallyhouse.operators.cells import SETTING, Selections, view_settings
 from tallyhouse.operators.joins import join_on
@@ -26,7 +26,7 @@ def format_kpis(figures: DataFrame) -> DataFrame:
     """The key figures as the text on the dashboard's tiles."""
     counts = ("total_orders", "total_customers")
     return figures.withColumns(
-        {name: count_text(F.col(name)) if name in counts else dollars_text(F.col(name)) for name in KPI_NAMES}
+        {name: number_text(F.col(name)) if name in counts else dollars_text(F.col(name)) for name in KPI_NAMES}
     )
 
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.display import dollars_text, number_text, percent_text
 from tallyhouse.functions.measures import mean, percent
 from tallyhouse.operators.cleaning import cleaned_values
 from tallyhouse.operators.quantiles import group_percentiles
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.validation import IS_REJECTED, REASONS, Rule, load_rules, require_not_null
-from tallyhouse.schema import TYPED_FIELDS
+from tallyhouse.schema import TOTAL, TYPED_FIELDS
 
 
 def record_counts() -> list[Column]:
@@ -41,6 +42,27 @@ def quality_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def format_quality_summary(summary: DataFrame) -> DataFrame:
+    """The row of ``quality_summary`` as lines of ``item`` and ``figure`` for people to read."""
+
+    def with_rate(name: str) -> Column:
+        rate = percent_text(F.col(name).cast(TOTAL), F.col("n_input"), places=2)
+        return F.format_string("%s (%s)", number_text(F.col(name)), rate)
+
+    figures = {
+        "Records read": number_text(F.col("n_input")),
+        "Accepted": with_rate("n_accepted"),
+        "Rejected": with_rate("n_rejected"),
+        "Customers": number_text(F.col("n_customers")),
+        "Products": number_text(F.col("n_products")),
+        "Order dates": F.concat("min_order_date", F.lit(" to "), "max_order_date"),
+        "Lowest sales": dollars_text(F.col("min_sales"), places=2),
+        "Highest sales": dollars_text(F.col("max_sales"), places=2),
+        "Mean sales": dollars_text(F.col("mean_sales"), places=2),
+    }
+    return summary.unpivot([], [figure.alias(item) for item, figure in figures.items()], "item", "figure")
+
+
 def reason_counts(validated: DataFrame) -> DataFrame:
     """``n_rows`` per combination of reasons, the empty one meaning accepted."""
     return validated.groupBy(REASONS).agg(F.count("*").alias("n_rows"))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.scoring import score_and_publish
 from tallyhouse.models import anomalies
 from tallyhouse.models.anomalies import AnomalyDetector
-from tallyhouse.models.isolation_forest import NODE_COLUMNS, IsolationForest, weighted_points
+from tallyhouse.models.isolation_forest import NODE_COLUMNS, IsolationForest
 from tallyhouse.models.profit import PROFIT
 from tallyhouse.models.scorer import SalesScorer
 from tallyhouse.schema import FEATURES, LABEL, MEASURES
 from tallyhouse.sources.datasets import read_history
 from tallyhouse.sources.warehouse import FOREST, FolderWarehouse
-from tallyhouse.workspace import cached, materialize, scratch_folder
+from tallyhouse.workspace import materialize, scratch_folder
 
 _LINE_COLUMNS = ("row_id", "order_id", "product_id", *MEASURES)
 
@@ -21,11 +21,6 @@ def _complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return PROFIT.complete_cases(read_history(spark, data_dir))
 
 
-def _fit_forest(lines: DataFrame) -> IsolationForest:
-    with cached(weighted_points(lines, FEATURES)) as points:
-        return IsolationForest.fit(points, FEATURES)
-
-
 def score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job: flag the oddest 5% of lines, fit profit on the rest and publish the predictions."""
     warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
@@ -34,9 +29,9 @@ def score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the model job in one row: anomalies found, their cutoff, and the profit model of the rest."""
-    lines = _complete_lines(spark, data_dir)
-    scorer, n_complete = SalesScorer.fit(lines), F.lit(lines.count()).cast("bigint")
+    scorer = SalesScorer.fit(read_history(spark, data_dir))
     model = scorer.model.to_frame(spark).withColumnRenamed("n_rows", "n_train")
+    n_complete = F.lit(_complete_lines(spark, data_dir).count()).cast("bigint")
     return model.select(
         n_complete.alias("n_rows"),
         (n_complete - F.col("n_train")).alias("n_anomalies"),
@@ -48,20 +43,21 @@ def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each line is in sales, quantity and discount."""
     lines = _complete_lines(spark, data_dir)
-    return lines.select(*_LINE_COLUMNS, _fit_forest(lines).score().alias("score"))
+    return lines.select(*_LINE_COLUMNS, IsolationForest.fit(lines, FEATURES).score().alias("score"))
 
 
 def fit_anomaly_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the isolation forest and store it as a table of nodes, for scoring later lines."""
     warehouse = FolderWarehouse(spark, scratch_folder(spark, "models"))
-    warehouse.replace(FOREST, _fit_forest(_complete_lines(spark, data_dir)).to_frame(spark))
+    warehouse.replace(FOREST, IsolationForest.fit(_complete_lines(spark, data_dir), FEATURES).to_frame(spark))
     return warehouse.read(FOREST).select(*NODE_COLUMNS)
 
 
 def approx_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag about the oddest 5% of lines, with a cutoff estimated in a single pass."""
     lines = _complete_lines(spark, data_dir).select(*_LINE_COLUMNS)
-    return AnomalyDetector.fit(lines, exact=False).flag(lines).select("*", anomalies.anomaly_label())
+    detector = AnomalyDetector.with_estimated_cutoff(IsolationForest.fit(lines, FEATURES), lines)
+    return detector.flag(lines).select("*", anomalies.anomaly_label())
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

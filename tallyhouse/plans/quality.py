@@ -52,6 +52,11 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_summary(_validated_export(spark, data_dir))
 
 
+def formatted_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the summary of a load as lines of text, with rates and amounts to two places."""
+    return quality.format_quality_summary(load_quality_report(spark, data_dir))
+
+
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the combinations of rejection reasons by how many records have them."""
     return quality.rejection_breakdown(_validated_export(spark, data_dir))

@@ -71,6 +71,18 @@ SELECT n_input, n_accepted, n_input - n_accepted AS n_rejected, 100 * n_accepted
 FROM summary
 """
 
+_WITH_RATE = "format('{{:,}} ({{}}%)', n_{0}, coalesce({0}_pct, 0)::DECIMAL(18, 9)::DECIMAL(5, 2)::VARCHAR)"
+_CENTS = "format('${{:,.2f}}', {0}::DECIMAL(28, 9)::DECIMAL(18, 2)::DOUBLE)"
+
+FORMATTED_LOAD_REPORT = f"""
+SELECT unnest(['Records read', 'Accepted', 'Rejected', 'Customers', 'Products', 'Order dates',
+               'Lowest sales', 'Highest sales', 'Mean sales']) AS item,
+       unnest([format('{{:,}}', n_input), {_WITH_RATE.format("accepted")}, {_WITH_RATE.format("rejected")},
+               format('{{:,}}', n_customers), format('{{:,}}', n_products), min_order_date || ' to ' || max_order_date,
+               {_CENTS.format("min_sales")}, {_CENTS.format("max_sales")}, {_CENTS.format("mean_sales")}]) AS figure
+FROM ({LOAD_QUALITY_REPORT})
+"""
+
 REJECTION_BREAKDOWN = f"""
 WITH {LOADED_EXPORT}
 SELECT rejection_reasons, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, rejection_reasons) AS place

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 # By default a file stream silently skips files dated over a week before the newest that it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# Makes a writer leave a _SUCCESS file even where the cluster has turned that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import without_keys
-from tallyhouse.sources.filesystem import matching_paths
+from tallyhouse.sources.filesystem import MARK_SUCCESS, matching_paths
 
 
 class VersionedTable:
@@ -38,8 +38,7 @@ class VersionedTable:
             # A replayed streaming batch must still be computed, or its state is not committed.
             rows.write.save(format="noop", mode="overwrite")
             return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder(version), mode="overwrite")
+        rows.write.options(**MARK_SUCCESS).parquet(self.folder(version), mode="overwrite")
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with their number in a ``version`` column."""

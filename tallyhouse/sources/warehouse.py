@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.filesystem import require_input
+from tallyhouse.sources.filesystem import MARK_SUCCESS, matching_paths, require_input
 
 SALES = "sales_data"
 REJECTED = "sales_data_rejected"
@@ -69,7 +69,10 @@ class FolderWarehouse:
         return self.spark.read.parquet(self.path(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.path(table), mode="overwrite")
+        path = self.path(table)
+        if not matching_paths(self.spark, f"{path}/_*") and matching_paths(self.spark, f"{path}/*"):
+            raise FileExistsError(f"{path} holds files but none of Spark's markers, so it is not a table to replace")
+        rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(self.path(table), mode="append")

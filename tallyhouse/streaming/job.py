@@ -6,6 +6,7 @@ good, on disk in RocksDB rather than on the heap.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,11 +48,13 @@ class StreamJob(ABC):
         # State is not coalesced like a batch shuffle, so it defaults to one partition per core.
         defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-                for name, writer in writers.items()
-            ]
+        queries = []
+        with session_settings(self.spark, unset), ExitStack() as on_failure:
+            for name, writer in writers.items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start and wait. If one query fails, the others are stopped and its error is raised."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.models.anomalies import ANOMALY, AnomalyDetector
 from tallyhouse.models.least_squares import LinearModel
 from tallyhouse.models.profit import PROFIT, with_prediction
-from tallyhouse.models.scorer import SalesScorer
+from tallyhouse.models.scorer import SalesScorer, merge_points, training_points
 from tallyhouse.operators.cleaning import clean_feed
 from tallyhouse.operators.validation import IS_REJECTED, accepted_rows, validate
 from tallyhouse.schema import FEATURES, FIELDS, MEASURES
@@ -62,11 +62,12 @@ class Retraining(HistoryJob):
     """Scores each batch with the latest saved models, adds its usable lines to the warehouse, and refits.
 
     Version N of the models is fitted on ``history`` and the batches before N, so no line is judged by
-    a model that has seen it, and a replayed batch finds the same version again.
+    a model that has seen it, and a replayed batch finds the same version again. Lines are summed up
+    into training points once, as they arrive; a refit reads those and never the warehouse.
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        self._refit(0)
+        self._refit(0, self.history)
         return {"scores": validate(clean_feed(stream)).writeStream.foreachBatch(self.process)}
 
     def process(self, validated: DataFrame, batch_id: int) -> None:
@@ -75,7 +76,7 @@ class Retraining(HistoryJob):
         provenance = {"model_version": F.lit(batch_id), "n_train": F.lit(scorer.model.n_rows).cast("bigint")}
         self.table("scores").write(scored.withColumns(provenance), batch_id)
         self.table("arrivals").write(accepted_rows(validated).select(*FIELDS), batch_id)
-        self._refit(batch_id + 1)
+        self._refit(batch_id + 1, self.table("arrivals").read_version(batch_id))
 
     def saved_scorer(self, version: int) -> SalesScorer:
         detector = AnomalyDetector.from_frame(self.table("detectors").read_version(version))
@@ -84,12 +85,11 @@ class Retraining(HistoryJob):
     def result(self) -> DataFrame:
         return self.table("scores").read_all()
 
-    def _refit(self, version: int) -> None:
+    def _refit(self, version: int, new_lines: DataFrame) -> None:
         if version in self.table("models").versions():
             return
-        lines = self.history.select(*MEASURES)
-        if version:
-            lines = lines.union(self.table("arrivals").read(range(version)).select(*MEASURES))
-        scorer = SalesScorer.fit(lines)
+        points = self.table("points")
+        points.write(training_points(new_lines), version)
+        scorer = SalesScorer.fit_points(merge_points(points.read_all()))
         self.table("detectors").write(scorer.detector.to_frame(self.spark), version)
         self.table("models").write(scorer.model.to_frame(self.spark), version)

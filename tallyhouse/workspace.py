@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import session_settings
 from tallyhouse.sources.filesystem import locate
 
 
@@ -55,10 +56,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Lost partitions are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
+    # Without this setting, a cached aggregate keeps all its shuffle partitions, however small they are.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

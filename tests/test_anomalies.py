@@ -1,14 +1,18 @@
 """The isolation forest against a plain recursive one, and the reports against the scores."""
 
 import math
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyhouse.models.anomalies import AnomalyDetector
 from tallyhouse.models.isolation_forest import IsolationForest, weighted_points
+from tallyhouse.models.isolation_trees import LeafIndex, grow_tree
 from tallyhouse.models.profit import PROFIT
 from tallyhouse.plans import anomalies, loading
 from tallyhouse.plans.loading_sql import LOAD_SALES
@@ -79,6 +83,8 @@ def test_all_plans_share_the_same_scores(spark, folder, scored):
     assert Counter(tuples(scores)) == Counter(tuples(scored.select(*scores.columns)))
     report = anomalies.scoring_report(spark, folder).first()
     assert (report.n_rows, report.n_anomalies) == (scored.count(), scored.where(F.col("score") > report.cutoff).count())
+    profit, predicted = matrix(scored.where("anomaly = 1"), "profit", "predicted_profit").T
+    assert report.train_rmse == pytest.approx(np.sqrt(np.mean((profit - predicted) ** 2)), rel=1e-8)
 
 
 def test_walking_the_stored_trees_gives_the_scores(spark, folder, scored):
@@ -165,7 +171,7 @@ def test_row_order_and_partitioning_do_not_change_a_bit(spark, awkward_dir):
 def test_copies_are_drawn_in_proportion_however_many_there_are(spark):
     points = spark.range(30_000).selectExpr("double(id) AS x", "if(id = 0, 15000000000, 1000000) AS weight")
     far_from_the_rest = points.withColumn("x", F.when(F.col("x") == 0, -1e12).otherwise(F.col("x")))
-    nodes = IsolationForest.fit(far_from_the_rest, ["x"]).to_frame(spark)
+    nodes = IsolationForest.fit_points(far_from_the_rest, ["x"]).to_frame(spark)
     drawn = np.array(column(nodes.where("node_no = 2"), "n_rows"))
     assert drawn.mean() == pytest.approx(256 / 3, abs=3)
     assert drawn.std() == pytest.approx(math.sqrt(256 * 2 / 9), rel=0.25)
@@ -188,6 +194,11 @@ def test_nothing_is_odd_among_equal_rows(spark, n_rows):
     assert tuples(flagged) == [(0.5, 1), (None, None)]
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['tallyhouse'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((LeafIndex, grow_tree)), check=True)
+
+
 def test_rows_without_a_feature_are_not_points(spark):
     assert tuples(weighted_points(lines(spark, {}, {}, {"quantity": None}), FEATURES)) == [(10.0, 1.0, 0.0, 2)]
 

@@ -5,15 +5,17 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.clustering import customer_value_groups, k_means
 from tallyhouse.models.forecast import trend_forecast
+from tallyhouse.models.isolation_forest import weighted_points
 from tallyhouse.models.least_squares import LinearModel
 from tallyhouse.models.profit import PROFIT, backtest, models_per_group, trimmed_fits
 from tallyhouse.plans.dashboard_sql import CUSTOMER_SUMMARY
 from tallyhouse.plans.profit import trimmed_profit_model
 from tallyhouse.plans.reports import customer_clusters
-from tallyhouse.schema import MEASURES
+from tallyhouse.schema import FEATURES, MEASURES
 from tallyhouse.sources.datasets import read_history
 from tests.builders import column, lines
 from tests.compare import assert_same_rows, matrix, run_sql, tuples
@@ -47,10 +49,12 @@ def planted(n_rows, **fixed):
     ],
     ids=["exact", "one-row", "two-rows", "three-points", "constant", "constant-profit", "collinear", "large-offset"],
 )
-def test_both_ways_to_fit_take_the_shortest_best_slopes(spark, rows):
+def test_all_ways_to_fit_take_the_shortest_best_slopes(spark, rows):
     frame = lines(spark, *rows, {"sales": None, "profit": 99}, {"profit": None}).repartition(3)
     expected = pytest.approx([len(rows), *numpy_fit(matrix(lines(spark, *rows), *MEASURES))], rel=1e-7, abs=1e-9)
-    for model in (PROFIT.fit(frame), PROFIT.fit_sums(PROFIT.exact_sums(frame).first())):
+    label = [F.avg(F.col("profit").cast("double")).alias("profit"), F.var_pop("profit").alias("spread")]
+    points = weighted_points(PROFIT.complete_cases(frame), FEATURES, *label)
+    for model in (PROFIT.fit(frame), PROFIT.fit_sums(PROFIT.exact_sums(frame).first()), PROFIT.fit_points(points)):
         assert list(model.as_row().values()) == expected
 
 

@@ -81,6 +81,14 @@ def test_table_names_cannot_leave_the_warehouse(spark, warehouse):
             warehouse.replace(name, spark.range(1))
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "keep.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        FolderWarehouse(spark, str(tmp_path)).replace("notes", spark.range(1))
+    assert (tmp_path / "notes" / "keep.txt").exists()
+
+
 def test_publishing_fails_if_rows_go_missing(spark, tmp_path):
     class LossyWarehouse(FolderWarehouse):
         def replace(self, table, rows):
