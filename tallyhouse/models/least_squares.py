@@ -1,33 +1,38 @@
 """Least squares with intercept, from means and covariances.
 
-These moments come from one ordinary aggregation. The same code therefore fits a whole table, every
-group of a table at once, each step of a growing history, and a stream. Features are assumed few.
+Spark aggregates the rows, and only a system as small as the number of features is left to solve.
+MLlib's solver is not used because it loses accuracy on constant and collinear features.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import combinations_with_replacement, starmap
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.measures import root_mean_square
+from tallyhouse.models.moments import covariance_of, mean_of, moments_of, varies
 from tallyhouse.sources.datasets import small_frame
 
 # Eigenvalues of a correlation matrix below this are rounding noise: the features are collinear.
 _RANK_TOLERANCE = 1e-12
 # An error derived from moments is a difference of large terms. Below this share of them, too few
 # of its digits are left, and it has to be measured on the rows instead.
-_RELIABLE_SHARE = 1e-6
+RELIABLE_SHARE = 1e-6
+
+
+def coefficient_names(features: Iterable[str]) -> list[str]:
+    return ["intercept", *(f"coef_{name}" for name in features)]
 
 
 def model_schema(features: Iterable[str]) -> str:
     """The columns in which a model is stored."""
-    figures = ["intercept", *(f"coef_{name}" for name in features), "train_rmse"]
+    figures = [*coefficient_names(features), "train_rmse"]
     return ", ".join(["n_rows bigint", *(f"`{name}` double" for name in figures)])
 
 
@@ -73,35 +78,12 @@ class LeastSquares:
 
     def complete_cases(self, rows: DataFrame) -> DataFrame:
         """The rows that have every feature and the label."""
-        return rows.where(F.least(*map(F.isnotnull, self.columns)))
+        return rows.dropna(subset=self.columns)
 
     def moments(self, rows: DataFrame, *by: Column | str) -> DataFrame:
         """Per ``by`` group of the complete rows, a struct ``moments`` that determines its fit."""
         numbers = self.complete_cases(rows).withColumns({name: F.col(name).cast("double") for name in self.columns})
-        return numbers.groupBy(*by).agg(self._moments(F.count("*"), F.avg, F.covar_pop, F.min, F.max))
-
-    def accumulate(self, part: Column, window: WindowSpec) -> Column:
-        """Merge the moments in a window that starts at the first row into those of all their rows together."""
-        n_rows = F.sum(part.n_rows).over(window)
-
-        def average(value: Column) -> Column:
-            return F.sum(part.n_rows * value).over(window) / n_rows
-
-        # Means are taken relative to the first part's, so that large ones do not swamp the spread.
-        origin = {name: F.first(part[f"mean_{name}"]).over(window) for name in self.columns}
-        shift = {name: F.coalesce(part[f"mean_{name}"] - origin[name], F.lit(0.0)) for name in self.columns}
-        mean_shift = {name: average(shift[name]) for name in self.columns}
-
-        def covariance(a: str, b: str) -> Column:
-            return average(self._covariance(part, a, b) + shift[a] * shift[b]) - mean_shift[a] * mean_shift[b]
-
-        return self._moments(
-            F.coalesce(n_rows, F.lit(0)),
-            lambda name: origin[name] + mean_shift[name],
-            covariance,
-            lambda name: F.min(part[f"min_{name}"]).over(window),
-            lambda name: F.max(part[f"max_{name}"]).over(window),
-        )
+        return numbers.groupBy(*by).agg(moments_of(self.columns, F.count("*")))
 
     def fit(self, rows: DataFrame) -> LinearModel:
         """Fit the complete rows in one scan; only a nearly perfect fit takes a second to measure its error.
@@ -112,10 +94,11 @@ class LeastSquares:
         if not moments.n_rows:
             return self._no_model()
         model = self._solve_moments(moments)
-        variances = [self._covariance(moments, name, name) for name in self.columns]
-        if model.train_rmse**2 >= _RELIABLE_SHARE * (np.square([*model.slopes.values(), 1]) @ variances):
+        variances = [covariance_of(moments, name, name) for name in self.columns]
+        if model.train_rmse**2 >= RELIABLE_SHARE * (np.square([*model.slopes.values(), 1]) @ variances):
             return model
-        return replace(model, train_rmse=rows.agg(root_mean_square(F.col(self.label) - model.prediction())).first()[0])
+        error = F.col(self.label) - model.prediction()
+        return replace(model, train_rmse=self.complete_cases(rows).agg(root_mean_square(error)).first()[0])
 
     def fit_points(self, points: DataFrame) -> LinearModel:
         """The model that ``fit`` would give, from points that each stand for ``weight`` rows with equal features.
@@ -133,7 +116,7 @@ class LeastSquares:
         def covariance(a: str, b: str) -> Column:
             return average((F.col(a) - means[a]) * (F.col(b) - means[b]))
 
-        moments = self._moments(F.sum("weight"), lambda name: F.lit(means[name]), covariance, F.min, F.max)
+        moments = moments_of(self.columns, F.sum("weight"), lambda name: F.lit(means[name]), covariance)
         model = self._solve_moments(points.agg(moments).first().moments)
         error = F.col(self.label) - model.prediction()
         return replace(model, train_rmse=points.agg(F.sqrt(average(error * error + F.col("spread")))).first()[0])
@@ -166,50 +149,13 @@ class LeastSquares:
         covariances = products[1:, 1:] / n_rows - np.outer(means, means)
         return self._solve(n_rows, means, covariances, np.diag(covariances)[:-1] > 0)
 
-    def with_unique_fit(
-        self, groups: DataFrame, moments: Column, min_rows: int = 10, min_determinant: float = 1e-9
-    ) -> DataFrame:
-        """Add each row's ``intercept`` and ``coef_`` columns, by Cramer's rule on its moments.
-
-        They are null for too few rows, a constant feature, or a feature correlation matrix whose
-        determinant is below ``min_determinant``.
-        """
-
-        def determinant(columns: Sequence[str]) -> Column:
-            return _determinant([[self._covariance(moments, a, b) for b in columns] for a in self.features])
-
-        variances = math.prod(self._covariance(moments, name, name) for name in self.features)
-        is_unique = (moments.n_rows >= min_rows) & (F.col("_determinant") >= min_determinant * variances)
-        for name in self.features:
-            is_unique &= moments[f"min_{name}"] < moments[f"max_{name}"]
-
-        def slope(name: str) -> Column:
-            replaced = [self.label if other == name else other for other in self.features]
-            return F.when(is_unique, F.try_divide(determinant(replaced), "_determinant"))
-
-        explained = sum(F.col(f"coef_{name}") * moments[f"mean_{name}"] for name in self.features)
-        return (
-            groups.withColumn("_determinant", determinant(self.features))
-            .withColumns({f"coef_{name}": slope(name) for name in self.features})
-            .withColumn("intercept", moments[f"mean_{self.label}"] - explained)
-            .drop("_determinant")
-        )
-
-    def rmse(self, moments: Column, intercept: Column, slopes: Mapping[str, Column]) -> Column:
-        """A model's root mean squared error on the rows behind ``moments``; null if too small to derive."""
-        weights = {name: -slope for name, slope in slopes.items()} | {self.label: F.lit(1.0)}
-        terms = {(a, b): weights[a] * weights[b] * self._covariance(moments, a, b) for a in weights for b in weights}
-        bias = sum(weight * moments[f"mean_{name}"] for name, weight in weights.items()) - intercept
-        squared = sum(terms.values()) + bias * bias
-        return F.when(squared >= _RELIABLE_SHARE * sum(terms[name, name] for name in weights), F.sqrt(squared))
-
     def _no_model(self) -> LinearModel:
         return LinearModel(0, None, dict.fromkeys(self.features), None)
 
     def _solve_moments(self, moments: Row) -> LinearModel:
-        varying = [moments[f"min_{name}"] < moments[f"max_{name}"] for name in self.features]
-        covariances = np.array([[self._covariance(moments, a, b) for b in self.columns] for a in self.columns])
-        return self._solve(moments.n_rows, [moments[f"mean_{name}"] for name in self.columns], covariances, varying)
+        varying = [varies(moments, name) for name in self.features]
+        covariances = np.array([[covariance_of(moments, a, b) for b in self.columns] for a in self.columns])
+        return self._solve(moments.n_rows, [mean_of(moments, name) for name in self.columns], covariances, varying)
 
     def _solve(self, n_rows: int, means: Sequence, covariances: np.ndarray, varying: Sequence[bool]) -> LinearModel:
         """Takes floats or fractions; intercept and error are as exact as they are."""
@@ -220,25 +166,9 @@ class LeastSquares:
         error = math.sqrt(max(weights @ covariances @ weights, 0))
         return LinearModel(n_rows, float(weights @ means), dict(zip(self.features, slopes.tolist())), error)
 
-    def _moments(
-        self, n_rows: Column, mean: Callable, covariance: Callable, least: Callable, greatest: Callable
-    ) -> Column:
-        # Extremes are kept because the computed variance of a constant need not be exactly zero.
-        return F.struct(
-            n_rows.alias("n_rows"),
-            *(mean(name).alias(f"mean_{name}") for name in self.columns),
-            *(covariance(a, b).alias(f"cov_{a}_{b}") for a, b in combinations_with_replacement(self.columns, 2)),
-            *(least(name).alias(f"min_{name}") for name in self.features),
-            *(greatest(name).alias(f"max_{name}") for name in self.features),
-        ).alias("moments")
-
-    def _covariance(self, moments: Column | Row, a: str, b: str) -> Column | float:
-        first, second = sorted((a, b), key=self.columns.index)
-        return moments[f"cov_{first}_{second}"]
-
 
 def _shortest_solution(covariances: np.ndarray, with_label: np.ndarray) -> np.ndarray:
-    """Solve the normal equations. Rank is judged on correlations, so the features' units do not matter."""
+    """Solve the normal equations. Rank is decided on correlations, so the features' units do not matter."""
     spreads = np.sqrt(np.diag(covariances))
     eigenvalues, eigenvectors = np.linalg.eigh(covariances / np.outer(spreads, spreads))
     directions = eigenvectors / spreads[:, None]
@@ -246,11 +176,3 @@ def _shortest_solution(covariances: np.ndarray, with_label: np.ndarray) -> np.nd
     solution = directions[:, determined] @ (with_label @ directions[:, determined] / eigenvalues[determined])
     free, _ = np.linalg.qr(directions[:, ~determined])
     return solution - free @ (solution @ free)
-
-
-def _determinant(matrix: list[list[Column]]) -> Column:
-    top, *rest = matrix
-    if not rest:
-        return top[0]
-    minors = (_determinant([row[:index] + row[index + 1 :] for row in rest]) for index in range(len(top)))
-    return sum((-1) ** index * top[index] * minor for index, minor in enumerate(minors))

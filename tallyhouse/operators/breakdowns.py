@@ -24,7 +24,12 @@ def category_rollup(lines: DataFrame) -> DataFrame:
     parents = levels.select((depth + 1).alias("depth"), "category", "sales").toDF("depth", "parent", "parent_sales")
     children = levels.withColumn("parent", F.when(depth == 2, F.col("category")))
     return join_on(children, parents.where(depth <= 2), ["depth", "parent"], "left").select(
-        *("depth", "category", "sub_category", "n_rows", "sales", "profit"),
+        "depth",
+        "category",
+        "sub_category",
+        "n_rows",
+        "sales",
+        "profit",
         margin_pct(),
         F.when(depth > 0, ratio("sales", "parent_sales", 100)).alias("share_pct"),
     )

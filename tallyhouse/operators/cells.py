@@ -18,6 +18,7 @@ CELL = ("category", "region", "segment", "month_no")
 # What each filter adds to a setting's ``all_mask`` when it is left at "all".
 FILTERS = {"category": 8, "region": 4, "segment": 2, "order_month": 1}
 SETTING = ("all_mask", *FILTERS)
+_N_MASKS = 2 ** len(FILTERS)
 
 
 def cell_totals(lines: DataFrame) -> DataFrame:
@@ -34,17 +35,17 @@ class Selections:
     """
 
     def __init__(self, lines: DataFrame, views: DataFrame | None = None) -> None:
-        cells = materialize(cell_totals(lines).withColumn("cell_no", F.monotonically_increasing_id()), "cells")
-        self.cells = cells
-        self.lines = join_lookup(lines.select("*", month_number()), cells.select(*CELL, "cell_no"), CELL)
+        self.cells = materialize(cell_totals(lines).withColumn("cell_no", F.monotonically_increasing_id()), "cells")
+        self.lines = join_lookup(lines.select("*", month_number()), self.cells.select(*CELL, "cell_no"), CELL)
 
-        masks = cells.withColumn("all_mask", F.explode(F.sequence(F.lit(0), F.lit(15))))
+        masks = self.cells.withColumn("all_mask", F.explode(F.sequence(F.lit(0), F.lit(_N_MASKS - 1))))
         members = masks.withColumns(
             {name: F.when(F.col("all_mask").bitwiseAND(bit) == 0, F.col(name)) for name, bit in FILTERS.items()}
         )
         if views is not None:
             members = join_on(members, view_settings(views), SETTING, "left_semi")
-        number = (F.min("cell_no") * 16 + F.col("all_mask")).alias("setting_no")
+        # Under one mask a cell belongs to one setting, so the mask and the first cell identify it.
+        number = (F.min("cell_no") * _N_MASKS + F.col("all_mask")).alias("setting_no")
         self.totals = members.groupBy(*SETTING).agg(number, *merged_line_totals())
         self._members = materialize(join_on(members, self.totals, SETTING).select("cell_no", "setting_no"), "members")
 

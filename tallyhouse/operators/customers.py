@@ -56,8 +56,14 @@ def customer_summary(lines: DataFrame) -> DataFrame:
         .agg(first_in_order("row_id", "customer_name", "segment").alias("first"), *merged_activity())
     )
     return with_averages(customers).select(
-        *("customer_id", "first.customer_name", "first.segment"),
-        *("revenue", "purchases", "avg_purchase", "profit", "days_active"),
+        "customer_id",
+        "first.customer_name",
+        "first.segment",
+        "revenue",
+        "purchases",
+        "avg_purchase",
+        "profit",
+        "days_active",
     )
 
 
@@ -77,14 +83,22 @@ def top_customers(lines: DataFrame, profiles: DataFrame, k: int = 10) -> DataFra
         display_name(F.col("customer_name"), F.col("customer_id")).alias("display_name"),
         "tier",
         tier_badge(F.col("tier")).alias("badge"),
-        *("revenue", "purchases", "avg_purchase", "profit", "days_active"),
+        "revenue",
+        "purchases",
+        "avg_purchase",
+        "profit",
+        "days_active",
     )
 
 
 def format_customers(best: DataFrame) -> DataFrame:
     """The rows of ``top_customers`` as the text of the dashboard's table."""
     return best.select(
-        *("place", "display_name", "tier", "badge", "purchases"),
+        "place",
+        "display_name",
+        "tier",
+        "badge",
+        "purchases",
         *(dollars_text(F.col(name)).alias(f"{name}_text") for name in ("revenue", "avg_purchase", "profit")),
         F.format_string("%d days", "days_active").alias("days_active_text"),
     )

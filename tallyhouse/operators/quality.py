@@ -117,7 +117,8 @@ def load_checks(validated: DataFrame) -> DataFrame:
 
 def preview(validated: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The first ``n`` accepted and the first ``n`` rejected records."""
-    accepted, rejected = (validated.where(F.col(IS_REJECTED) == side).orderBy(order).limit(n) for side in (False, True))
+    sides = (validated.where(F.col(IS_REJECTED) == side) for side in (False, True))
+    accepted, rejected = (rows.orderBy(F.asc_nulls_last(order)).limit(n) for rows in sides)
     return accepted.union(rejected)
 
 

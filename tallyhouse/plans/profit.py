@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import profit
 from tallyhouse.models.forecast import trend_forecast
+from tallyhouse.models.grouped_fits import backtest, models_per_group
 from tallyhouse.models.least_squares import model_schema
 from tallyhouse.models.profit import PROFIT
 from tallyhouse.schema import BRANCH
@@ -34,12 +35,12 @@ def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the model's error on unseen data, by training on the past and testing on each next month."""
-    return profit.backtest(read_history(spark, data_dir))
+    return backtest(read_history(spark, data_dir), PROFIT)
 
 
 def branch_profit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model for every branch, to compare how discounts and volume drive their profit."""
-    return profit.models_per_group(read_history(spark, data_dir), BRANCH)
+    return models_per_group(read_history(spark, data_dir), PROFIT, BRANCH)
 
 
 def trimmed_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:

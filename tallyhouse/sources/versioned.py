@@ -89,8 +89,8 @@ class KeyedTable:
             return self.snapshots.read(snapshot).drop("version")
         merged = newest = self.merges.read(pending)
         if len(pending) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            newest = merged.withColumn("version", age).where(F.col("version") == 1)
+            recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            newest = merged.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
         if snapshot:
             newest = without_keys(self.snapshots.read(snapshot), merged, self.keys).unionByName(newest)
         return newest.drop("version")

@@ -61,7 +61,7 @@ class RunningProfitModel(StreamJob):
 class Retraining(HistoryJob):
     """Scores each batch with the latest saved models, adds its usable lines to the warehouse, and refits.
 
-    Version N of the models is fitted on ``history`` and the batches before N, so no line is judged by
+    Version N of the models is fitted on ``history`` and the batches before N, so no line is scored by
     a model that has seen it, and a replayed batch finds the same version again. Lines are summed up
     into training points once, as they arrive; a refit reads those and never the warehouse.
     """

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.clustering import customer_value_groups, k_means
 from tallyhouse.models.forecast import trend_forecast
+from tallyhouse.models.grouped_fits import backtest, models_per_group
 from tallyhouse.models.isolation_forest import weighted_points
 from tallyhouse.models.least_squares import LinearModel
-from tallyhouse.models.profit import PROFIT, backtest, models_per_group, trimmed_fits
+from tallyhouse.models.profit import PROFIT, trimmed_fits
 from tallyhouse.plans.dashboard_sql import CUSTOMER_SUMMARY
 from tallyhouse.plans.profit import trimmed_profit_model
 from tallyhouse.plans.reports import customer_clusters
@@ -74,13 +75,13 @@ def test_groups_without_a_unique_fit_get_no_model(spark):
     rows = planted(10, city=None) + planted(9, city="few") + planted(30, city="constant", discount=0.1) + collinear
     unfitted = [(city, n_rows, *[None] * 5) for city, n_rows in (("few", 9), ("constant", 30), ("collinear", 30))]
     fitted = (None, 10, 2.0, 3.0, -1.0, 500.0, 0.0)
-    assert_same_rows(models_per_group(lines(spark, *rows), ["city"]), [fitted, *unfitted])
+    assert_same_rows(models_per_group(lines(spark, *rows), PROFIT, ["city"]), [fitted, *unfitted])
 
 
 def test_a_backtest_never_looks_ahead(spark):
     shifted = [row | {"profit": row["profit"] + 4} for row in planted(20, order_date="2025-06-01")]
     rows = planted(20, order_date="2025-01-01") + planted(20, order_date="2025-02-01") + shifted
-    results = backtest(lines(spark, *rows)).select("order_month", "n_train", "test_rmse")
+    results = backtest(lines(spark, *rows), PROFIT).select("order_month", "n_train", "test_rmse")
     assert_same_rows(results, [("2025-01", 0, None), ("2025-02", 20, 0.0), ("2025-06", 40, 4.0)])
 
 

@@ -51,7 +51,7 @@ def test_readings_change_only_ambiguous_cells(spark):
     assert read(Reading(parens="negate", bare_discount="fraction"))[2:] == (Decimal("0.2"), -5)
 
 
-def test_records_can_be_judged_without_losing_their_text(spark):
+def test_records_can_be_validated_without_losing_their_text(spark):
     checked = validate_as_sent(records(spark, {"order_date": "soon", "city": ""}), clean_sales)
     assert tuples(checked.select("order_date", "city", REASONS)) == [("soon", "", "Missing Order Date")]
 
