@@ -36,7 +36,7 @@ def parse_decimal(text: Column) -> Column:
 def parse_integer(text: Column, sql_type: str = "int") -> Column:
     """A decimal truncated toward zero. The digits are cut as text, so nothing is rounded first."""
     # As a lambda, the rare case stays out of the generated code. Inlined, it makes the method that
-    # cleans a whole record too large for the JVM to compile, and a load three times slower.
+    # cleans a whole record too large for the JVM to compile, and cleaning twice as slow.
     truncated = F.transform(F.array(text), _whole_digits)[0]
     return F.when(matches(text, _PLAIN_INTEGER), text).otherwise(truncated).try_cast(sql_type)
 

@@ -44,10 +44,12 @@ class Selections:
         )
         if views is not None:
             members = join_on(members, view_settings(views), SETTING, "left_semi")
+        totals = members.groupBy(*SETTING).agg(F.min("cell_no").alias("first_cell"), *merged_line_totals())
         # Under one mask a cell belongs to one setting, so the mask and the first cell identify it.
-        number = (F.min("cell_no") * _N_MASKS + F.col("all_mask")).alias("setting_no")
-        self.totals = members.groupBy(*SETTING).agg(number, *merged_line_totals())
-        self._members = materialize(join_on(members, self.totals, SETTING).select("cell_no", "setting_no"), "members")
+        totals = totals.withColumn("setting_no", F.col("first_cell") * _N_MASKS + F.col("all_mask"))
+        stored = materialize(join_on(members.select("cell_no", *SETTING), totals, SETTING), "settings")
+        self.totals = stored.where(F.col("cell_no") == F.col("first_cell")).drop("cell_no", "first_cell")
+        self._members = stored.select("cell_no", "setting_no")
 
     def spread(self, parts: DataFrame) -> DataFrame:
         """Repeat rows that have a ``cell_no`` with the ``setting_no`` of each setting that selects the cell."""

@@ -7,6 +7,7 @@ each pass, the number of edges never grows, and no node's neighbours are gathere
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.workspace import materialize
 
 
@@ -16,12 +17,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves and unlinked nodes have no row.
     """
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = links.where(F.col("high") != F.col("low"))
-    while True:
-        step = materialize(_small_star(_large_star(links)), "components")
-        links = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return links.toDF("node", "root")
+    links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
+    while not _only_stars(links):
+        links = materialize(_small_star(_large_star(links)), "links")
+    return links.toDF("node", "root")
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other link."""
+    ends = links.unpivot([], ["high", "low"], "end", "node").groupBy("node")
+    nodes = ends.agg(F.count("*").alias("n_links"), F.bool_or(F.col("end") == "high").alias("has_lower"))
+    return nodes.where(F.col("has_lower") & (F.col("n_links") > 1)).isEmpty()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -31,16 +37,11 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
+    return join_lookup(links, onward, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours over to its least one."""
-    stays = F.col("low") == F.col("least")
-    return (
-        links.join(_least_neighbours(links), "high")
-        .groupBy(F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low"))
-        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
-    )
+    handed_over = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    moved = links.join(_least_neighbours(links), "high").select(handed_over.alias("high"), F.col("least").alias("low"))
+    return moved.distinct()

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A key is hot from this share of the rows on, which also bounds the list of hot keys at 1,000.
+_HOT_SHARE = 0.001
+_MAX_SALTS = 1024
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that matches null with null and keeps the left side's key columns."""
@@ -20,25 +24,21 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``, a stored table.
-
-    Keys that fit are broadcast. Otherwise both sides are shuffled and adaptive execution splits a hot key's rows.
-    """
-    unwanted = others.select(*keys)
-    return join_on(rows, F.broadcast(unwanted) if fits_broadcast(unwanted) else unwanted, keys, "left_anti")
-
-
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES, salts: int = 64
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner-join many rows to a much smaller table without sending a hot key to one task.
+    """An inner, left, semi or anti join that never sends a hot key of ``rows`` to a single task.
 
-    The lookup is measured first, so pass a stored one. Up to ``max_bytes`` it is broadcast and
-    ``rows`` is not shuffled at all. Beyond that, each key is spread over ``salts`` tasks.
+    The lookup is measured first, so it should be stored or cheap to compute. Up to ``max_bytes`` it
+    is broadcast and ``rows`` is not shuffled at all. Beyond that, one more scan finds the hot keys;
+    their rows are salted over many tasks, and only their lookup rows are repeated for each salt.
     """
     if fits_broadcast(lookup, max_bytes):
-        return join_on(rows, F.broadcast(lookup), keys)
-    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return join_on(spread, copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).alias("key")
+    hot = rows.select(fingerprint).freqItems(["key"], _HOT_SHARE).first()[0]
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    n_salts = F.when(fingerprint.isin(hot), n_tasks).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_on(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

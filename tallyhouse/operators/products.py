@@ -10,7 +10,7 @@ from tallyhouse.functions.measures import first_in_order, line_totals, margin_pc
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.operators.cells import SETTING, Selections, view_settings
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_lookup, join_on
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.workspace import materialize
 
@@ -94,21 +94,24 @@ def format_products(products: DataFrame) -> DataFrame:
 def product_families(lines: DataFrame) -> DataFrame:
     """Group product ids that are linked, however indirectly, by having been sold under the same name.
 
-    A name links each of its ids to the least of them, so a name shared by n ids costs n edges.
+    A name stands for the least of its ids, its anchor. Only an id with several anchors links anything
+    further, so the graph to be searched is small, however many ids share a name.
     """
-    aliases = lines.groupBy("product_id", null_if_empty(F.col("product_name")).alias("name")).agg(*totals("sales"))
-    aliases = materialize(aliases, "aliases")
-    anchors = aliases.dropna(subset="name").groupBy("name").agg(F.min("product_id").alias("anchor_id"))
-    aliases = materialize(aliases.join(anchors, "name", "left").drop("name"), "anchored-aliases")
-    roots = component_roots(aliases.select("product_id", "anchor_id")).toDF("product_id", "root")
-    # Every name has exactly one anchor, so counting anchors counts distinct names.
-    members = (
-        aliases.groupBy("product_id")
-        .agg(F.count_if(F.col("anchor_id") == F.col("product_id")).alias("n_anchored"), *totals("sales"))
-        .join(roots, "product_id", "left")
-        .withColumn("family_id", F.coalesce("root", "product_id"))
-    )
+    named = lines.groupBy("product_id", null_if_empty(F.col("product_name")).alias("name")).agg(*totals("sales"))
+    named = materialize(named, "aliases")
+    names = named.groupBy("name").agg(F.min("product_id").alias("anchor"), F.count("name").alias("n_ids"))
+    shared = materialize(names.where(F.col("n_ids") > 1).drop("n_ids"), "shared-names")
+    aliases = join_lookup(named, shared, ["name"], "left").withColumn("anchor", F.coalesce("anchor", "product_id"))
+
+    # Each name is counted once, at its anchor.
+    n_names = F.count_if(F.isnotnull("name") & (F.col("anchor") == F.col("product_id"))).alias("n_names")
+    ids = aliases.groupBy("product_id").agg(F.min("anchor").alias("node"), n_names, *totals("sales"))
+    ids = materialize(ids, "product-ids")
+    links = join_lookup(aliases, ids.select("product_id", "node"), ["product_id"]).select("anchor", "node")
+    roots = component_roots(links)
+
+    members = join_lookup(ids, roots, ["node"], "left").withColumn("family_id", F.coalesce("root", "node"))
     families = members.groupBy("family_id").agg(
-        F.count("*").alias("n_ids"), F.sum("n_anchored").alias("n_names"), total("sales").alias("family_sales")
+        F.count("*").alias("n_ids"), F.sum("n_names").alias("n_names"), total("sales").alias("family_sales")
     )
-    return members.join(families, "family_id").select("product_id", *families.columns)
+    return join_lookup(members.select("product_id", "family_id"), materialize(families, "families"), ["family_id"])

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import without_keys
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.filesystem import MARK_SUCCESS, matching_paths
 
 
@@ -92,7 +92,8 @@ class KeyedTable:
             recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             newest = merged.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
         if snapshot:
-            newest = without_keys(self.snapshots.read(snapshot), merged, self.keys).unionByName(newest)
+            untouched = join_lookup(self.snapshots.read(snapshot), merged.select(*self.keys), self.keys, "left_anti")
+            newest = untouched.unionByName(newest)
         return newest.drop("version")
 
     def _pending(self, snapshots: Sequence[int]) -> list[int]:

@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.session import session_settings
 from tallyhouse.sources.versioned import KeyedTable, VersionedTable
 
@@ -136,7 +136,7 @@ class ReportJob(TotalsJob):
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         super().publish(changed, batch_id)
         sections = self.totals.merges.read_version(batch_id).select(self.section).distinct()
-        affected = join_on(self.totals.read(), sections, [self.section], "left_semi")
+        affected = join_lookup(self.totals.read(), sections, [self.section], "left_semi")
         self.reports.merge(self.report(affected), batch_id)
 
     def result(self) -> DataFrame:

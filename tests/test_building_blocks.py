@@ -22,17 +22,31 @@ def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
-def test_lookup_is_broadcast_when_small_and_salted_when_not(spark):
-    rows = spark.range(0, 900, numPartitions=9).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 7))
-    lookup = frame(spark, key=[None, 1, 1, 2], name=["none", "one", "uno", "two"])
-    expected = [(n, key, name) for (n, key), (other, name) in product(tuples(rows), tuples(lookup)) if key == other]
-    broadcast, salted = join_lookup(rows, lookup, ["key"]), join_lookup(rows, lookup, ["key"], max_bytes=10)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_is_broadcast_when_small_and_salted_when_not(spark, how):
+    rows = spark.range(0, 9000, numPartitions=9).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 4001))
+    lookup = frame(spark, key=pa.array([None, 1, 1, 2], pa.int32()), name=["none", "one", "uno", "two"])
+    pairs = [(n, key, name) for (n, key), (other, name) in product(tuples(rows), tuples(lookup)) if key == other]
+    matched = {pair[:2] for pair in pairs}
+    unmatched = set(tuples(rows)) - matched
+    padded = [(*row, None) for row in unmatched]
+    expected = {"inner": pairs, "left": pairs + padded, "left_semi": matched, "left_anti": unmatched}[how]
+
+    broadcast, salted = join_lookup(rows, lookup, ["key"], how), join_lookup(rows, lookup, ["key"], how, max_bytes=10)
     assert "BroadcastHashJoin" in physical_plan(broadcast)
     assert "Broadcast" not in physical_plan(salted)
     assert_same_rows(broadcast, expected)
     assert_same_rows(salted, expected)
 
 
+def test_a_hot_key_is_joined_in_several_tasks(spark):
+    rows = spark.range(0, 9000, numPartitions=9).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, spark.range(9000).toDF("key"), ["key"], max_bytes=10)
+        tasks = {task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 0}
+    assert len(tasks) > 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     best = top_rows(spark.range(100).withColumn("odd", F.col("id") % 2), [F.desc("id")], 2, by=["odd"])
     assert "Partial" in physical_plan(best)
