@@ -1,6 +1,5 @@
 """Any number of regressions at once, each solved from its own row of moments by column expressions."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,36 +45,30 @@ def backtest(lines: DataFrame, regression: LeastSquares) -> DataFrame:
 
 
 def _with_coefficients(groups: DataFrame, regression: LeastSquares, moments: Column) -> DataFrame:
-    """Add each row's ``intercept`` and ``coef_`` columns by Cramer's rule, or nulls without a unique fit."""
-    features, label = regression.features, regression.label
-
-    def determinant(columns: Sequence[str]) -> Column:
-        return _determinant([[covariance_of(moments, a, b) for b in columns] for a in features])
-
-    variances = math.prod(covariance_of(moments, name, name) for name in features)
-    is_unique = (moments.n_rows >= _MIN_ROWS) & (F.col("determinant") >= _MIN_DETERMINANT * variances)
-    for name in features:
-        is_unique &= varies(moments, name)
-
-    def slope(name: str) -> Column:
-        replaced = [label if other == name else other for other in features]
-        return F.when(F.col("is_unique"), F.try_divide(determinant(replaced), "determinant"))
+    """Add each row's ``intercept`` and ``coef_`` columns, or nulls without a unique fit.
 
+    The normal equations are solved by Gauss-Jordan elimination, one projection per feature.
+    """
+    features, label = regression.features, regression.label
+    entry = {(a, b): f"entry_{a}_{b}" for a in features for b in regression.columns}
+
+    def eliminated(pivot: str, row: str, column: str) -> Column:
+        scaled = F.try_divide(entry[pivot, column], entry[pivot, pivot])
+        return scaled if row == pivot else F.col(entry[row, column]) - F.col(entry[row, pivot]) * scaled
+
+    system = groups.withColumns({name: covariance_of(moments, *pair) for pair, name in entry.items()})
+    system = system.withColumn("determinant", F.lit(1.0))
+    for pivot in features:
+        # The share of the feature's variance that earlier features leave unexplained.
+        share = F.try_divide(entry[pivot, pivot], covariance_of(moments, pivot, pivot))
+        determinant = F.when(varies(moments, pivot) & (share > 0), F.col("determinant") * share)
+        reduced = {name: eliminated(pivot, *pair) for pair, name in entry.items()}
+        system = system.withColumns({"determinant": determinant, **reduced})
+
+    is_unique = (moments.n_rows >= _MIN_ROWS) & (F.col("determinant") >= _MIN_DETERMINANT)
+    slopes = [F.when(is_unique, F.col(entry[name, label])).alias(f"coef_{name}") for name in features]
     explained = sum(F.col(f"coef_{name}") * mean_of(moments, name) for name in features)
-    return (
-        groups.withColumn("determinant", determinant(features))
-        .withColumn("is_unique", is_unique)
-        .withColumns({f"coef_{name}": slope(name) for name in features})
-        .withColumn("intercept", mean_of(moments, label) - explained)
-    )
-
-
-def _determinant(matrix: list[list[Column]]) -> Column:
-    top, *rest = matrix
-    if not rest:
-        return top[0]
-    minors = (_determinant([row[:index] + row[index + 1 :] for row in rest]) for index in range(len(top)))
-    return sum((-1) ** index * top[index] * minor for index, minor in enumerate(minors))
+    return system.select(*groups.columns, *slopes).withColumn("intercept", mean_of(moments, label) - explained)
 
 
 def _with_rmse(fitted: DataFrame, regression: LeastSquares, lines: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -78,6 +78,12 @@ def test_groups_without_a_unique_fit_get_no_model(spark):
     assert_same_rows(models_per_group(lines(spark, *rows), PROFIT, ["city"]), [fitted, *unfitted])
 
 
+def test_nearly_collinear_features_are_still_fitted_accurately(spark):
+    rows = [{"sales": 20 * n + n % 2 / 2, "quantity": n, "discount": n / 20 + n % 3 / 100} for n in range(12)]
+    rows = [row | {"profit": 2 + 3 * row["sales"] - row["quantity"] + 500 * row["discount"]} for row in rows]
+    assert_same_rows(models_per_group(lines(spark, *rows), PROFIT, ["city"]), [(None, 12, 2.0, 3.0, -1.0, 500.0, 0.0)])
+
+
 def test_a_backtest_never_looks_ahead(spark):
     shifted = [row | {"profit": row["profit"] + 4} for row in planted(20, order_date="2025-06-01")]
     rows = planted(20, order_date="2025-01-01") + planted(20, order_date="2025-02-01") + shifted
