@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.load import load_branch_lines, load_sales_file
+from tallyhouse.jobs.merge import OrderLineTable
+from tallyhouse.jobs.monthly import MonthlyTable
 from tallyhouse.jobs.publish import publish, read_validated
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.scoring import score_and_publish
@@ -108,6 +110,21 @@ def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args.job, job.result(), args)
 
 
+def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge Parquet feed files into an order-line table, which starts as a copy of the accepted table."""
+    table = OrderLineTable(spark, args.folder)
+    table.initialize(open_warehouse(spark, args.warehouse).read(SALES))
+    table.merge(spark.read.parquet(args.input))
+    _show("Lines", table.read().groupBy("outcome").count(), args)
+
+
+def _add_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add typed Parquet order lines to a table stored by month. Repeating a delivery adds nothing twice."""
+    table = MonthlyTable(spark, args.folder)
+    table.add(args.delivery, spark.read.parquet(args.input))
+    _show("Months", table.totals.read().orderBy("order_month"), args)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a warehouse table with a Parquet table, and verify the row count."""
     publish(open_warehouse(spark, args.warehouse), args.table, spark.read.parquet(args.input))
@@ -173,6 +190,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("job", choices=FEED_JOBS)
     watch.add_argument("folder", help="where the job keeps its tables and checkpoints")
     watch.add_argument("--warehouse", help="a folder or a jdbc: URL, for jobs that build on past sales")
+    command("merge-feed", _merge_feed, source, target).add_argument("folder", help="where the table is kept")
+    monthly = command("add-delivery", _add_delivery, source)
+    monthly.add_argument("folder", help="where the table is kept")
+    monthly.add_argument("delivery", help="a name that only this delivery has")
     command("publish", _publish, source, target).add_argument("--table", default=SALES)
     board = command("dashboard", _dashboard, target)
     board.add_argument("--table", default=SALES, help=f"{PREDICTIONS} adds the mean predicted profit")

@@ -22,7 +22,8 @@ def _tagged(sources: Mapping[str, DataFrame]) -> DataFrame:
 def combine(history: DataFrame, incoming: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Store ``history`` with the valid lines of the named, typed sources, and set the others aside.
 
-    Returns control totals per source and month, computed from the table as it was stored.
+    Returns control totals per source and month, computed from the table as it was stored. As in
+    a load, each table takes its own scan of the sources, which costs less than caching them.
     """
     validated = validate(_tagged(incoming))
     warehouse.replace(COMBINED, _tagged({"history": history}).union(accepted_rows(validated)))

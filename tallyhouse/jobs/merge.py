@@ -14,6 +14,7 @@ class OrderLineTable:
     """Order lines, matched by order and product, whose ``outcome`` says how each got into the table.
 
     A merge writes only the lines that it changes, and they take effect all at once or not at all.
+    A later merge always wins; for corrections that overtake each other, see the ``LatestLines`` stream.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -33,11 +33,13 @@ class MonthlyTable:
         """
         placed = with_month(lines.select(*FIELDS)).withColumn("delivery", F.lit(delivery))
         sizes = materialize(placed.groupBy("order_month").count(), "month-sizes")
+        # The list is bounded by the calendar, and as literals it prunes the later scan to these folders.
+        months = [size.order_month for size in sizes.collect()]
+        if None in months:
+            raise ValueError(f"Delivery {delivery} has lines without an order date")
         writer = _balanced(placed, sizes).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["order_month", "delivery"])
 
-        # The list is bounded by the calendar, and as literals it prunes the scan to these folders.
-        months = [size.order_month for size in sizes.collect()]
         is_opening = F.col("delivery") == OPENING_DELIVERY
         counts = [F.count_if(is_opening).alias("n_before"), F.count_if(~is_opening).alias("n_added")]
         changed = self.read().where(F.col("order_month").isin(months))

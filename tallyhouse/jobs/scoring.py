@@ -14,15 +14,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ScoringRun:
-    """The fitted models, and all ``n_rows`` complete lines with score, flag and prediction."""
+    """The fitted models, and all complete lines with score, flag and prediction."""
 
     scorer: SalesScorer
     scored: DataFrame
-    n_rows: int
-
-    @property
-    def n_anomalies(self) -> int:
-        return self.n_rows - self.scorer.model.n_rows
 
 
 def score_and_publish(lines: DataFrame, warehouse: Warehouse, keep_anomalies: bool = False) -> ScoringRun:
@@ -34,8 +29,9 @@ def score_and_publish(lines: DataFrame, warehouse: Warehouse, keep_anomalies: bo
     regression = find_model_columns(lines.columns)
     complete = regression.complete_cases(lines)
     scorer = SalesScorer.fit(complete, regression)
-    run = ScoringRun(scorer, scorer.apply(complete, keep_anomalies).drop("cutoff"), complete.count())
-    logger.info("Found %d anomalies in %d complete rows", run.n_anomalies, run.n_rows)
+    logger.info("Found %d anomalies in %d complete rows", scorer.n_anomalies, scorer.n_anomalies + scorer.model.n_rows)
     logger.info("Root mean squared error on the training rows: %s", scorer.model.train_rmse)
-    warehouse.replace(PREDICTIONS, (run.scored if keep_anomalies else inliers(run.scored)).drop("score"))
-    return run
+
+    scored = scorer.apply(complete, keep_anomalies).drop("cutoff")
+    warehouse.replace(PREDICTIONS, (scored if keep_anomalies else inliers(scored)).drop("score"))
+    return ScoringRun(scorer, scored)

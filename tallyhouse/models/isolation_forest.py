@@ -34,6 +34,11 @@ def weighted_points(rows: DataFrame, features: Sequence[str], *aggregates: Colum
     return counted.withColumns({name: F.col(name).cast("double") for name in features})
 
 
+def total_weight(points: DataFrame) -> int:
+    """The number of rows behind ``weighted_points``."""
+    return points.agg(F.sum("weight")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class IsolationForest:
     """A fitted forest. It has fewer than ``2 * trees * sample_size`` nodes, whatever the table's size."""
@@ -53,7 +58,7 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Grow each tree on its own uniform sample of the rows behind ``weighted_points``."""
         features = tuple(features)
-        n_rows = points.agg(F.sum("weight")).first()[0] or 0
+        n_rows = total_weight(points)
         size = min(sample_size, n_rows)
         # Twelve standard deviations more rows than it needs are offered to a tree, which picks among them.
         n_offered = (math.sqrt(size + 36) + 6) ** 2

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.anomalies import NORMAL, AnomalyDetector, inliers
-from tallyhouse.models.isolation_forest import IsolationForest, weighted_points
+from tallyhouse.models.isolation_forest import IsolationForest, total_weight, weighted_points
 from tallyhouse.models.least_squares import LeastSquares, LinearModel
 from tallyhouse.models.profit import PROFIT
 from tallyhouse.workspace import cached
@@ -45,10 +45,14 @@ def merge_points(points: DataFrame, regression: LeastSquares = PROFIT) -> DataFr
 
 @dataclass(frozen=True)
 class SalesScorer:
-    """An anomaly detector, and a profit model of the lines that it finds normal."""
+    """An anomaly detector, and a profit model of the lines that it finds normal.
+
+    ``n_anomalies`` counts the training lines that were left out; only a freshly fitted scorer knows it.
+    """
 
     detector: AnomalyDetector
     model: LinearModel
+    n_anomalies: int | None = None
 
     @classmethod
     def fit(cls, lines: DataFrame, regression: LeastSquares = PROFIT) -> "SalesScorer":
@@ -65,7 +69,8 @@ class SalesScorer:
             detector = AnomalyDetector.with_exact_cutoff(forest, points)
             normal = inliers(detector.flag(points)).withColumns({regression.label: mean, "spread": spread})
             with cached(normal.select(*regression.columns, "weight", "spread")) as kept:
-                return cls(detector, regression.fit_points(kept))
+                model = regression.fit_points(kept)
+            return cls(detector, model, total_weight(points) - model.n_rows)
 
     def apply(self, lines: DataFrame, predict_anomalies: bool = False) -> DataFrame:
         """Add the detector's columns and ``predicted_profit``, which is null for anomalies unless asked for."""

@@ -23,6 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in ``place``: within sorted ranges, plus the sizes of earlier ranges."""
     # Range bounds are sampled, so the ranges are stored before they are both counted and numbered.
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    # This window has one row per range.
     earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranges.groupBy("_range").count().select("_range", earlier.alias("_earlier"))
     place = F.col("_earlier") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))

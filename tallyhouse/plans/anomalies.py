@@ -31,10 +31,9 @@ def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the model job in one row: anomalies found, their cutoff, and the profit model of the rest."""
     scorer = SalesScorer.fit(read_history(spark, data_dir))
     model = scorer.model.to_frame(spark).withColumnRenamed("n_rows", "n_train")
-    n_complete = F.lit(_complete_lines(spark, data_dir).count()).cast("bigint")
     return model.select(
-        n_complete.alias("n_rows"),
-        (n_complete - F.col("n_train")).alias("n_anomalies"),
+        (F.col("n_train") + scorer.n_anomalies).alias("n_rows"),
+        F.lit(scorer.n_anomalies).cast("bigint").alias("n_anomalies"),
         F.lit(scorer.detector.cutoff).cast("double").alias("cutoff"),
         "*",
     )

@@ -153,6 +153,8 @@ def test_a_delivery_touches_only_its_months_and_can_be_repeated(spark, tmp_path)
     delivery = lines(spark, {"order_date": "2025-01-31"}, {"order_date": "2025-03-01", "sales": None})
     for _ in range(2):
         table.add("2025-03-01 evening", delivery)
+    with pytest.raises(ValueError, match="without an order date"):
+        table.add("undated", lines(spark, {}, {"order_date": None}))
     assert before.items() < data_files(table.path).items()
     assert table.read().count() == 4
     assert_same_rows(
