@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_feed
 from tallyhouse.operators.duplicates import latest_versions
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.validation import accepted_rows, rejected_rows, validate_as_sent
 from tallyhouse.schema import FIELDS, LINE_KEY
 from tallyhouse.sources.versioned import KeyedTable, VersionedTable
+from tallyhouse.workspace import materialize
 
 
 class OrderLineTable:
@@ -29,8 +31,12 @@ class OrderLineTable:
         """Let the last usable version of each line in ``feed`` replace all stored rows of that line."""
         checked = validate_as_sent(feed, clean_feed)
         self.unusable.write(rejected_rows(checked))
-        winners = clean_feed(latest_versions(accepted_rows(checked).select("feed_seq", "sent_at", *FIELDS)))
-        known = self.read().select(*LINE_KEY).distinct().withColumn("outcome", F.lit("updated"))
+        usable = accepted_rows(checked).select("feed_seq", "sent_at", *FIELDS)
+        # Looking the feed's keys up in the table spares the table, which is far larger, a shuffle.
+        sent = materialize(usable.select(*LINE_KEY).distinct(), "sent-keys")
+        stored = join_lookup(self.read().select(*LINE_KEY), sent, LINE_KEY, "left_semi")
+        known = stored.distinct().withColumn("outcome", F.lit("updated"))
+        winners = clean_feed(latest_versions(usable))
         changes = winners.join(known, list(LINE_KEY), "left").fillna({"outcome": "inserted"})
         self.lines.merge(changes.select(*FIELDS, "outcome"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import FORGIVING, Reading, clean_sales
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.validation import (
     IS_REJECTED,
     REASONS,
@@ -44,8 +45,8 @@ def retry_quarantined(warehouse: Warehouse, reading: Reading = FORGIVING) -> Dat
     retried = materialize(validate_as_sent(waiting, repair), "retried")
 
     recovered = repair(accepted_rows(retried).drop("reasons_before"))
-    missing = materialize(recovered.join(warehouse.read(SALES), "record_no", "left_anti"), "recovered")
-    warehouse.append(SALES, missing)
+    moved_before = join_lookup(warehouse.read(SALES), recovered.select("record_no"), ["record_no"], "left_semi")
+    warehouse.append(SALES, materialize(recovered.join(moved_before, "record_no", "left_anti"), "recovered"))
     warehouse.replace(QUARANTINE, rejected_rows(retried).drop("reasons_before"))
 
     outcome = repair(retried).withColumnRenamed(REASONS, "reasons_after")
