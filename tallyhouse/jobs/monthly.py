@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import line_totals
 from tallyhouse.operators.cleaning import with_month
 from tallyhouse.schema import FIELDS, TYPES
+from tallyhouse.session import parallelism
 from tallyhouse.sources.versioned import KeyedTable
 from tallyhouse.workspace import materialize
 
@@ -52,7 +53,7 @@ class MonthlyTable:
 
 def _balanced(lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """Salt each month by its share of the lines, so that a quiet month gets one file and a busy one many tasks."""
-    n_tasks = 2 * lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = 2 * parallelism(lines.sparkSession)
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     salts = sizes.select("order_month", F.ceil(share * n_tasks).alias("n_salts"))
     salted = lines.join(F.broadcast(salts), "order_month").withColumn("salt", F.spark_partition_id() % F.col("n_salts"))

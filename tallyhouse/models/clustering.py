@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.customers import customer_activity, with_averages
+from tallyhouse.session import parallelism
 from tallyhouse.workspace import cached, materialize
 
 
@@ -38,7 +39,7 @@ def k_means(
 
     centres = np.array(start, dtype=float)
     assigned_by = _literal(centres)
-    n_tasks = points.sparkSession.sparkContext.defaultParallelism
+    n_tasks = parallelism(points.sparkSession)
     with cached(points.select(*features).repartition(n_tasks)) as coordinates:
         for iteration in range(max_iterations):
             previous, assigned_by = assigned_by, _literal(centres)

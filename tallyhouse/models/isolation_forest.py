@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import exponential_draw, uniform_draw
 from tallyhouse.models import isolation_trees
 from tallyhouse.models.isolation_trees import LeafIndex, average_path_length, draw_sample, grow_tree
+from tallyhouse.session import parallelism
 from tallyhouse.workspace import cached
 
 cloudpickle.register_pickle_by_value(isolation_trees)
@@ -71,7 +72,7 @@ class IsolationForest:
             sample = offered[list(features)].to_numpy()[draw_sample(offered["weight"].to_numpy(), rate, size, rng)]
             return pd.DataFrame([(tree_no, *node) for node in grow_tree(sample, features, rng)], columns=NODE_COLUMNS)
 
-        n_tasks = min(trees, points.sparkSession.sparkContext.defaultParallelism)
+        n_tasks = min(trees, parallelism(points.sparkSession))
         offers = _offers(points, features, trees, rate, seed).repartition(n_tasks, "tree_no")
         return cls(features, offers.groupBy("tree_no").applyInPandas(grow, _NODE_SCHEMA).toArrow())
 
@@ -92,8 +93,8 @@ class IsolationForest:
             for batch in batches:
                 yield pd.Series(index.total_path_lengths(batch.to_numpy()))
 
-        # The marker only keeps the optimizer from copying the call into filters on the score.
         point = F.struct(*(F.col(name).cast("double").alias(name) for name in self.features))
+        # The call is deterministic; the marker only keeps the optimizer from copying it into filters on the score.
         return F.when(is_complete, F.pow(2.0, -total_path_length.asNondeterministic()(point) / expected_total))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import parallelism
+
 BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot from this share of the rows on, which also bounds the list of hot keys at 1,000.
@@ -37,7 +39,7 @@ def join_lookup(
         return join_on(rows, F.broadcast(lookup), keys, how)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).alias("key")
     hot = rows.select(fingerprint).freqItems(["key"], _HOT_SHARE).first()[0]
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    n_tasks = min(parallelism(rows.sparkSession), _MAX_SALTS)
     n_salts = F.when(fingerprint.isin(hot), n_tasks).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -12,6 +12,7 @@ from tallyhouse.functions.draws import exponential_draw, uniform_draw
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.profiling import value_counts
 from tallyhouse.operators.ranking import top_rows
+from tallyhouse.session import parallelism
 
 _ROWS_PER_BLOCK = 65_536
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(17)))
@@ -48,7 +49,7 @@ def resample_keys(rows: DataFrame, prefixes: Mapping[str, str], p_new: float = 0
     counts = value_counts(rows, list(prefixes)).toDF("key_name", "key_value", "n_rows").dropna()
     # A frequent value's rows are cut into blocks, which are spread over the cluster.
     blocks = counts.withColumn("start", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(_ROWS_PER_BLOCK))))
-    blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "key_value", "start")
+    blocks = blocks.repartition(parallelism(rows.sparkSession), "key_value", "start")
     row = ("key_name", "key_value", "row_no")
     draws = (
         blocks.withColumn("end", F.least("n_rows", F.col("start") + (_ROWS_PER_BLOCK - 1)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text
 from tallyhouse.operators.cells import SETTING, Selections
+from tallyhouse.session import parallelism
 
 # 2**15 registers give a standard error below 0.6%, so even one of millions of estimates will not be 5% off.
 _REGISTER_BITS = 15
@@ -15,7 +16,7 @@ _REGISTER_BITS = 15
 
 def with_few_tasks(rows: DataFrame) -> DataFrame:
     """One task merges the sketches of all others, so tie their number to the cluster and not to the table."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(4 * parallelism(rows.sparkSession))
 
 
 def _distinct_sketch(column: str) -> Column:

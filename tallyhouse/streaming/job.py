@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.session import session_settings
+from tallyhouse.session import parallelism, session_settings
 from tallyhouse.sources.versioned import KeyedTable, VersionedTable
 
 REFRESH_INTERVAL = "2 minutes"
@@ -27,7 +27,10 @@ _STATE_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints lie in ``folder``. Started there again, it resumes."""
+    """A job whose tables and checkpoints lie in ``folder``. Started there again, it resumes.
+
+    The two belong together: to start over, use a new folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -45,8 +48,8 @@ class StreamJob(ABC):
         """Process new files at an interval or, if ``every`` is None, until the waiting ones are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self.writers(stream)
-        # State is not coalesced like a batch shuffle, so it defaults to one partition per core.
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        # State is not coalesced like a batch shuffle, so its partitions default to what the cluster can use.
+        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         queries = []
         with session_settings(self.spark, unset), ExitStack() as on_failure:

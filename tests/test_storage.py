@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.publish import publish
-from tallyhouse.session import session_settings
+from tallyhouse.session import parallelism, session_settings
 from tallyhouse.sources.datasets import read_history
 from tallyhouse.sources.filesystem import matching_paths
 from tallyhouse.sources.sales_csv import SALES_FILE, append_csv, archive_files, read_csv
@@ -153,6 +153,11 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
     assert matching_paths(spark, neighbour) and not matching_paths(spark, folder)
 
 
+def test_work_is_not_sized_for_a_cluster_that_has_yet_to_grow():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert parallelism(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "4000"}, sparkContext=context)) == 4000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
