@@ -18,12 +18,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+    while not only_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
     return links.toDF("node", "root")
 
 
-def _only_stars(links: DataFrame) -> bool:
+def only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node").groupBy("node")
     nodes = ends.agg(F.count("*").alias("n_links"), F.bool_or(F.col("end") == "high").alias("has_lower"))
@@ -43,5 +43,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours over to its least one."""
     handed_over = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_least_neighbours(links), "high").select(handed_over.alias("high"), F.col("least").alias("low"))
-    return moved.distinct()
+    with_least = join_lookup(links, _least_neighbours(links), ["high"])
+    return with_least.select(handed_over.alias("high"), F.col("least").alias("low")).distinct()

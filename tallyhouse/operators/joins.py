@@ -32,15 +32,26 @@ def join_lookup(
     """An inner, left, semi or anti join that never sends a hot key of ``rows`` to a single task.
 
     The lookup is measured first, so it should be stored or cheap to compute. Up to ``max_bytes`` it
-    is broadcast and ``rows`` is not shuffled at all. Beyond that, one more scan finds the hot keys;
-    their rows are salted over many tasks, and only their lookup rows are repeated for each salt.
+    is broadcast and ``rows`` is not shuffled at all. Beyond that, it is a ``join_salted``.
     """
     if fits_broadcast(lookup, max_bytes):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).alias("key")
-    hot = rows.select(fingerprint).freqItems(["key"], _HOT_SHARE).first()[0]
-    n_tasks = min(parallelism(rows.sparkSession), _MAX_SALTS)
-    n_salts = F.when(fingerprint.isin(hot), n_tasks).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str = "merge"
+) -> DataFrame:
+    """A shuffled inner, left, semi or anti join, of which nothing passes through the driver but the hot keys.
+
+    One more scan of ``rows`` finds those keys. Their rows are salted over many tasks, and only their
+    lookup rows are repeated for each salt. ``strategy`` is Spark's join hint, ``merge`` or ``shuffle_hash``.
+    """
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    # As SQL text, the list costs one call to the JVM instead of one for each key.
+    is_hot = F.expr(f"_key IN ({', '.join(f'{key}L' for key in hot) or 'NULL'})")
+    n_salts = F.when(is_hot, min(parallelism(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    spread = rows.withColumn("_key", fingerprint).withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    copies = lookup.withColumn("_key", fingerprint).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_on(spread.drop("_key"), copies.drop("_key").hint(strategy), [*keys, "_salt"], how).drop("_salt")

@@ -18,8 +18,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the driver's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
