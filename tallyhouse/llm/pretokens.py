@@ -87,6 +87,8 @@ class Chunks:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = _VISIBLE[data[spaces - 1]] | _STARTS_WORD[data[spaces + 1]]
         is_cut[stops] = _ALPHANUMERIC[data[stops - 1]]
+        # What follows a text's last byte belongs to the next text.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
