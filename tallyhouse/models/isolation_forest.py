@@ -1,6 +1,6 @@
 """Isolation forests on Spark, after Liu, Ting and Zhou, "Isolation Forest", ICDM 2008.
 
-Spark reduces the table to distinct weighted points and deals each tree its own sample of them.
+Spark reduces the rows that can be drawn to distinct weighted points, and deals each tree its own sample.
 Trees grow on the executors, and scoring needs no shuffle. All draws derive from the points' values
 and the seed, so a forest does not depend on row order, partitioning or task retries.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import exponential_draw, uniform_draw
 from tallyhouse.models import isolation_trees
 from tallyhouse.models.isolation_trees import LeafIndex, average_path_length, draw_sample, grow_tree
+from tallyhouse.operators.sampling import possible_winners
 from tallyhouse.session import parallelism
-from tallyhouse.workspace import cached
 
 cloudpickle.register_pickle_by_value(isolation_trees)
 
@@ -48,22 +48,29 @@ class IsolationForest:
     nodes: pa.Table
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], **options: int) -> "IsolationForest":
-        """Fit on the rows that have all features. ``options`` are those of ``fit_points``."""
-        with cached(weighted_points(rows, features)) as points:
-            return cls.fit_points(points, features, **options)
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], trees: int = 100, sample_size: int = 256, seed: int = 42
+    ) -> "IsolationForest":
+        """Fit on the rows that have all features. Only those that a tree can draw are shuffled."""
+        complete = rows.dropna(subset=list(features)).select(*(F.col(name).cast("double") for name in features))
+        n_rows = complete.count()
+        limit = F.lit(trees * _offer_rate(sample_size, n_rows))
+        early = possible_winners(complete, n_rows, F.xxhash64(*features), exponential_draw(seed, *features), limit)
+        return cls._grown(weighted_points(early, features), n_rows, tuple(features), trees, sample_size, seed)
 
     @classmethod
     def fit_points(
         cls, points: DataFrame, features: Sequence[str], trees: int = 100, sample_size: int = 256, seed: int = 42
     ) -> "IsolationForest":
-        """Grow each tree on its own uniform sample of the rows behind ``weighted_points``."""
-        features = tuple(features)
-        n_rows = total_weight(points)
-        size = min(sample_size, n_rows)
-        # Twelve standard deviations more rows than it needs are offered to a tree, which picks among them.
-        n_offered = (math.sqrt(size + 36) + 6) ** 2
-        rate = -math.log1p(-n_offered / n_rows) if n_offered < n_rows else math.inf
+        """The forest that ``fit`` gives for the rows behind ``weighted_points``."""
+        return cls._grown(points, total_weight(points), tuple(features), trees, sample_size, seed)
+
+    @classmethod
+    def _grown(
+        cls, points: DataFrame, n_rows: int, features: tuple[str, ...], trees: int, sample_size: int, seed: int
+    ) -> "IsolationForest":
+        """Grow each tree on its own uniform sample of ``n_rows`` rows, of which ``points`` has all that it can draw."""
+        size, rate = min(sample_size, n_rows), _offer_rate(sample_size, n_rows)
 
         def grow(offered: pd.DataFrame) -> pd.DataFrame:
             tree_no = int(offered["tree_no"].iloc[0])
@@ -127,6 +134,12 @@ class IsolationForest:
         return [np.array(column) for column in zip(*leaves)]
 
 
+def _offer_rate(sample_size: int, n_rows: int) -> float:
+    """Twelve standard deviations more rows than it needs are offered to a tree, which picks among them."""
+    n_offered = (math.sqrt(sample_size + 36) + 6) ** 2
+    return -math.log1p(-n_offered / n_rows) if n_offered < n_rows else math.inf
+
+
 def _offers(points: DataFrame, features: Sequence[str], trees: int, rate: float, seed: int) -> DataFrame:
     """Pair each tree with the points that offer it at least one of their rows.
 

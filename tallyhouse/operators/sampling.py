@@ -1,22 +1,65 @@
 """Seeded samples that come out the same whatever the order and partitioning of the rows."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.display import label
 from tallyhouse.functions.draws import exponential_draw, uniform_draw
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.profiling import value_counts
 from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.sketches import with_few_tasks
 from tallyhouse.session import parallelism
+from tallyhouse.workspace import materialize
 
 _ROWS_PER_BLOCK = 65_536
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(17)))
 
+_MAX_COUNTERS = 2**21
+_COUNTERS_PER_SLICE = 2**14
+
+
+def time_limit(size: int, n_rows: Column) -> Column:
+    """A time by which ``size`` of ``n_rows`` exponential waits are over, with twelve standard deviations to spare."""
+    expected = (math.sqrt(size + 36) + 6) ** 2
+    return F.when(expected < n_rows, -F.log1p(-expected / n_rows)).otherwise(math.inf)
+
+
+def possible_winners(rows: DataFrame, n_rows: int, identity: Column, wait: Column, limit: Column) -> DataFrame:
+    """Drop in the scan the rows whose ``wait``, divided by their number of copies, is sure to pass ``limit``.
+
+    Equal rows share the hash ``identity``. A table of counters, indexed by that hash, bounds their
+    copies from above without grouping them: each task sends on its counters and none of its rows.
+    So all copies of a row stay or go together, and a draw among the rest is the draw among all.
+    """
+    n_slices = math.ceil(min(4 * n_rows + 1, _MAX_COUNTERS) / _COUNTERS_PER_SLICE)
+    width, n_counters = _COUNTERS_PER_SLICE, n_slices * _COUNTERS_PER_SLICE
+    usual = math.ceil(n_rows / n_counters + 3 * math.sqrt(n_rows / n_counters))
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_counters, np.int64)
+        for batch in batches:
+            np.add.at(counts, batch["_counter"].to_numpy(), 1)
+        yield pa.record_batch({"slice": range(n_slices), "counts": list(map(bytes, np.split(counts, n_slices)))})
+
+    def unusual_counters(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum(np.frombuffer(part.as_py(), np.int64) for batch in batches for part in batch["counts"])
+        high = np.flatnonzero(counts > usual)
+        yield pa.record_batch({"_counter": key[0].as_py() * width + high, "_at_most": counts[high]})
+
+    counted = rows.withColumn("_counter", F.pmod(identity, n_counters))
+    slices = with_few_tasks(counted.select("_counter")).mapInArrow(count_in_task, "slice long, counts binary")
+    unusual = slices.groupBy("slice").applyInArrow(unusual_counters, "_counter long, _at_most long")
+    # There are at most _MAX_COUNTERS unusual counters, and as a rule under 1% of them.
+    bounded = counted.join(F.broadcast(materialize(unusual, "counters")), "_counter", "left")
+    return bounded.where(wait <= limit * F.coalesce("_at_most", F.lit(usual))).select(*rows.columns)
+
 
 def stratified_sample(rows: DataFrame, by: str, size: int, seed: int = 42) -> DataFrame:
     """``size`` rows of each ``by`` group, uniformly without replacement, with ``n_group`` and ``weight``.
@@ -24,20 +67,27 @@ def stratified_sample(rows: DataFrame, by: str, size: int, seed: int = 42) -> Da
     Each row gets a random waiting time and the earliest are drawn. Equal rows would share a hash,
     so they are counted instead, and the times of their first ``size`` copies are built up from the
     gaps between them: with n copies still waiting, the next gap is exponential with mean 1 / n.
+    Only rows that can be among the earliest are shuffled to be counted.
     """
     identity = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), F.col(name))))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_id", identity)
+
+    def wait(copy: Column) -> Column:
+        return exponential_draw(seed, "_id", copy.cast("bigint"))
 
     def gap_before(copy: Column) -> Column:
-        return exponential_draw(seed, "_id", copy.cast("bigint")) / (F.col("_copies") - copy)
+        return wait(copy) / (F.col("_copies") - copy)
 
+    groups = materialize(rows.groupBy(by).agg(F.count("*").alias("n_group")), "strata")
+    n_rows = groups.agg(F.sum("n_group")).first()[0] or 0
+    sized = join_lookup(rows.withColumn("_id", identity), groups, [by])
+    early = possible_winners(sized, n_rows, F.col("_id"), wait(F.lit(0)), time_limit(size, F.col("n_group")))
+    distinct = early.groupBy(*early.columns).agg(F.count("*").alias("_copies"))
     contenders = top_rows(distinct.withColumn("_time", gap_before(F.lit(0))), ["_time", "_id"], size, [by])
     copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
     time = F.sum(gap_before(F.col("_copy"))).over(Window.partitionBy(by, "place").orderBy("_copy"))
     drawn = top_rows(copies.withColumn("_time", time), ["_time", "_id"], size, [by])
-    groups = rows.groupBy(by).agg(F.count("*").alias("n_group"))
     weight = F.col("n_group") / F.least("n_group", F.lit(size))
-    return join_on(drawn, groups, [by]).select(*rows.columns, "n_group", weight.alias("weight"))
+    return drawn.select(*rows.columns, "n_group", weight.alias("weight"))
 
 
 def resample_keys(rows: DataFrame, prefixes: Mapping[str, str], p_new: float = 0.05, seed: int = 42) -> DataFrame:

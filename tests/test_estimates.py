@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sampling import resample_keys, stratified_sample
+from tallyhouse.functions.draws import exponential_draw
+from tallyhouse.operators.sampling import possible_winners, resample_keys, stratified_sample
 from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.plans import estimates
 from tallyhouse.plans.profiling_sql import KEY_FREQUENCIES
@@ -123,3 +124,12 @@ def test_a_third_of_the_rows_being_copies_makes_a_third_of_the_sample(spark):
     sample = stratified_sample(rows, "shop", 300)
     assert is_plausible(sample.where("value = -1").count(), 1000)
     assert_same_rows(stratified_sample(rows.orderBy(F.desc("value")).repartition(5), "shop", 300), sample)
+
+
+def test_few_rows_are_left_to_shuffle_and_no_winner_is_lost(spark):
+    rows = spark.range(600_000).selectExpr("CASE WHEN id % 3 = 0 THEN -(id % 3000) ELSE id END AS value")
+    wait, limit = exponential_draw(42, "value"), F.lit(0.002)
+    left = possible_winners(rows, 600_000, F.xxhash64("value"), wait, limit).groupBy("value").count()
+    assert left.where("value > 0").count() < 0.01 * 400_000
+    is_winner = wait / F.col("count") <= limit
+    assert_same_rows(left.where(is_winner), rows.groupBy("value").count().where(is_winner))
