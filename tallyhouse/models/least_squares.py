@@ -4,7 +4,9 @@ Spark aggregates the rows, and only a system as small as the number of features
 MLlib's solver is not used because it loses accuracy on constant and collinear features.
 """
 
+import logging
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -19,6 +21,8 @@ from tallyhouse.functions.measures import root_mean_square
 from tallyhouse.models.moments import covariance_of, mean_of, moments_of, varies
 from tallyhouse.sources.datasets import small_frame
 
+logger = logging.getLogger(__name__)
+
 # Eigenvalues of a correlation matrix below this are rounding noise: the features are collinear.
 _RANK_TOLERANCE = 1e-12
 # An error derived from moments is a difference of large terms. Below this share of them, too few
@@ -125,6 +129,7 @@ class LeastSquares:
         """One row of the decimal sums of all products of 1 and the columns, as text.
 
         They cost more than ``moments``, but settle fit and error for rows that cannot be read twice.
+        A sum that passes 38 digits is given as a double, with an exponent, and ``fit_sums`` warns of it.
         """
         terms = [F.lit(1)] + [
             F.col(name).cast("decimal(19,0)") if isinstance(rows.schema[name].dataType, IntegralType) else F.col(name)
@@ -139,6 +144,8 @@ class LeastSquares:
 
     def fit_sums(self, sums: Row) -> LinearModel:
         """The model that ``fit`` would give, from the row of ``exact_sums``."""
+        if any(re.search(r"E\d", text) for text in sums):
+            logger.warning("A sum of products has passed 38 digits, so the model rests on rounded sums from now on")
         products = np.zeros((len(self.columns) + 1,) * 2, dtype=object)
         for (a, b), text in zip(combinations_with_replacement(range(len(products)), 2), sums):
             products[a, b] = products[b, a] = Fraction(text)

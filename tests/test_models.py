@@ -59,9 +59,10 @@ def test_all_ways_to_fit_take_the_shortest_best_slopes(spark, rows):
         assert list(model.as_row().values()) == expected
 
 
-def test_sums_beyond_38_digits_still_give_a_model(spark):
+def test_sums_beyond_38_digits_still_give_a_model_and_a_warning(spark, caplog):
     rows = [{"sales": 9 * 10**13 + n * 10**10, "profit": n * 10**9} for n in range(200)]
     assert PROFIT.fit_sums(PROFIT.exact_sums(lines(spark, *rows)).first()).slopes["sales"] == pytest.approx(0.1)
+    assert "passed 38 digits" in caplog.text
 
 
 def test_a_model_survives_being_stored(spark, warehouse):
