@@ -1,4 +1,4 @@
-"""Figures as the dashboard shows them. Halves round away from zero, whatever the locale."""
+"""Figures as the dashboard shows them. Unless noted, halves round away from zero, whatever the locale."""
 
 from collections.abc import Mapping
 
@@ -30,6 +30,12 @@ def percent_text(part: Column, whole: Column, places: int = 1) -> Column:
     return F.concat(cut.cast(f"decimal(38,{places})").cast("string"), F.lit("%"))
 
 
+def share_text(count: Column, of: Column) -> Column:
+    """Two counts as a percentage to one place, such as ``50.0%``. As in the load's log, halves round to even."""
+    # Half a tenth is at least 1 / (20 * of) away from any other quotient, so these places round like the exact one.
+    return F.concat(F.bround(count.cast("decimal(15,0)") * 100 / of.cast("decimal(15,0)"), 1), F.lit("%"))
+
+
 def label(value: Column, cases: Mapping[object, str], default: str | None = None) -> Column:
     """The text that ``cases`` gives for a value, or ``default`` for any other value and null."""
     choices = [F.when(value == case, text) for case, text in cases.items()]

@@ -40,6 +40,13 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
     return months.orderBy("month_no").select(month_text(), "sales")
 
 
+def monthly_figures(lines: DataFrame) -> DataFrame:
+    """Lines, distinct customers, sales and profit per month."""
+    counts = [F.count("*").alias("n_rows"), F.count_distinct("customer_id").alias("n_customers")]
+    months = lines.groupBy(month_number()).agg(*counts, *totals("sales", "profit"))
+    return months.select(month_text(), "n_rows", "n_customers", "sales", "profit")
+
+
 def margin_by_region(lines: DataFrame, profits: Sequence[str] = ("profit",)) -> DataFrame:
     """Sales per region with each given profit and its margin: ``net_profit`` gives ``net_margin_pct``."""
     regions = lines.groupBy("region").agg(*totals("sales", *profits))

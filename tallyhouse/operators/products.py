@@ -79,16 +79,26 @@ def top_products_cube(lines: DataFrame, k: int = 10) -> DataFrame:
     return settings.join(best, "setting_no").select(*SETTING, "place", "product_name", "sales", "profit")
 
 
+def _totals_as_text() -> dict[str, Column]:
+    sales, profit = F.col("sales"), F.col("profit")
+    return {
+        "sales_text": dollars_text(sales),
+        "profit_text": dollars_text(profit),
+        "margin_text": percent_text(profit, sales),
+        "profit_label": profit_label(profit),
+    }
+
+
 def format_products(products: DataFrame) -> DataFrame:
     """Product totals as the text of the dashboard's table."""
-    sales, profit = F.col("sales"), F.col("profit")
-    return products.select(
-        "product_name",
-        dollars_text(sales).alias("sales_text"),
-        dollars_text(profit).alias("profit_text"),
-        percent_text(profit, sales).alias("margin_text"),
-        profit_label(profit).alias("profit_label"),
-    )
+    return products.select("product_name", *(text.alias(name) for name, text in _totals_as_text().items()))
+
+
+def format_top_products(best: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``top_products`` as the dashboard shows them, with place, category and predicted profit."""
+    shown = ("place", "product_name", "category", "sales_text", "profit_text", "profit_label", "margin_text")
+    predicted = dollars_text(F.col("mean_predicted_profit")).alias("predicted_profit_text")
+    return best.withColumns(_totals_as_text()).select(*by, *shown, predicted)
 
 
 def product_families(lines: DataFrame) -> DataFrame:

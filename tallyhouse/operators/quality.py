@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.display import dollars_text, number_text, percent_text
+from tallyhouse.functions.display import dollars_text, number_text, percent_text, share_text
 from tallyhouse.functions.measures import mean, percent
 from tallyhouse.operators.cleaning import cleaned_values
 from tallyhouse.operators.quantiles import group_percentiles
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.validation import IS_REJECTED, REASONS, Rule, load_rules, require_not_null
 from tallyhouse.schema import TOTAL, TYPED_FIELDS
+from tallyhouse.workspace import materialize
 
 
 def record_counts() -> list[Column]:
@@ -76,6 +77,33 @@ def rejection_breakdown(validated: DataFrame) -> DataFrame:
     return number_rows(reason_counts(validated.where(IS_REJECTED)), [F.desc("n_rows"), REASONS]).orderBy("place")
 
 
+def format_findings(validated: DataFrame) -> DataFrame:
+    """The printed ``line_text`` on each rejection reason, missing amount and segment, by ``section`` and ``item``."""
+    amounts = {"Sales": "sales", "Profit": "profit"}
+    groups = validated.groupBy(REASONS, F.when(~F.col(IS_REJECTED), F.col("segment")).alias("segment"))
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in amounts.values()]
+    counts = materialize(groups.agg(F.count("*").alias("n_rows"), *nulls), "findings")
+    accepted = counts.where(F.col(REASONS) == "")
+
+    def line(section: str, item: Column, line_no: Column, text: Column) -> Column:
+        fields = {"section": F.lit(section), "item": item, "line_no": line_no.cast("bigint")}
+        fields["line_text"] = F.concat(F.coalesce(item, F.lit("None")), F.lit(": "), text)
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    ranked = number_rows(counts.where(F.col(REASONS) != ""), [F.desc("n_rows"), REASONS])
+    rejection = line("rejections", F.col(REASONS), F.col("place"), F.concat("n_rows", F.lit(" records")))
+    warnings = [
+        line("warnings", F.lit(item), F.lit(number), F.concat(F.zeroifnull(F.sum(name)), F.lit(" nulls (allowed)")))
+        for number, (item, name) in enumerate(amounts.items(), 1)
+    ]
+    # Validation leaves at most four segments, so one window can hold them.
+    share = share_text(F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy()))
+    place = F.row_number().over(Window.orderBy(F.desc("n_rows"), "segment"))
+    segment = line("segments", F.col("segment"), place, F.format_string("%s (%s)", number_text(F.col("n_rows")), share))
+    lines = ranked.select(rejection).union(accepted.select(F.explode(F.array(*warnings))))
+    return lines.union(accepted.select(segment)).toDF("line").select("line.*")
+
+
 def with_pct(counts: DataFrame) -> DataFrame:
     """Add ``pct``, each row's ``n_rows`` in percent of their sum."""
     return counts.withColumn("pct", 100.0 * F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar())

@@ -57,6 +57,11 @@ def formatted_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.format_quality_summary(load_quality_report(spark, data_dir))
 
 
+def formatted_load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rest of a load's printed report: rejection lines, warnings on missing amounts and segment shares."""
+    return quality.format_findings(_validated_export(spark, data_dir))
+
+
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the combinations of rejection reasons by how many records have them."""
     return quality.rejection_breakdown(_validated_export(spark, data_dir))

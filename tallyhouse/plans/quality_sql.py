@@ -89,6 +89,22 @@ SELECT rejection_reasons, count(*) AS n_rows, row_number() OVER (ORDER BY count(
 FROM loaded WHERE is_rejected GROUP BY rejection_reasons
 """
 
+FORMATTED_LOAD_FINDINGS = f"""
+WITH {LOADED_EXPORT},
+shares AS (
+    SELECT segment, count(*) AS n, sum(count(*)) OVER () AS n_all, 1000 * n // n_all AS cut,
+           (cut + (2 * (1000 * n % n_all) + cut % 2 > n_all)::INTEGER)::BIGINT AS tenths
+    FROM accepted GROUP BY segment)
+SELECT 'rejections' AS section, rejection_reasons AS item, place AS line_no,
+       rejection_reasons || ': ' || n_rows || ' records' AS line_text
+FROM ({REJECTION_BREAKDOWN})
+UNION ALL SELECT 'warnings', 'Sales', 1, 'Sales: ' || count(*) - count(sales) || ' nulls (allowed)' FROM accepted
+UNION ALL SELECT 'warnings', 'Profit', 2, 'Profit: ' || count(*) - count(profit) || ' nulls (allowed)' FROM accepted
+UNION ALL SELECT 'segments', segment, row_number() OVER (ORDER BY n DESC, segment NULLS FIRST),
+                 format('{{}}: {{:,}} ({{}}.{{}}%)', coalesce(segment, 'None'), n, tenths // 10, tenths % 10)
+FROM shares
+"""
+
 _STAGE_CHECKS = """count(*) AS n_rows, (count(*) = 0)::BIGINT AS row_count,
     count(*) - count(order_id) AS order_id_not_null, count(*) - count(customer_id) AS customer_id_not_null,
     count(*) - count(product_id) AS product_id_not_null, count(*) - count(sales) AS sales_not_null,
