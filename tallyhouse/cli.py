@@ -2,27 +2,29 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.jobs.load import load_branch_lines, load_sales_file
-from tallyhouse.jobs.merge import OrderLineTable
+from tallyhouse.jobs.merge import merge_feed, retry_rejected
 from tallyhouse.jobs.monthly import MonthlyTable
 from tallyhouse.jobs.publish import publish, read_validated
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.scoring import score_and_publish
 from tallyhouse.operators import customers, dashboard, products, quality
-from tallyhouse.operators.cleaning import Reading
+from tallyhouse.operators.cleaning import FEED_FORMS, Reading
 from tallyhouse.operators.filters import slice_sales
-from tallyhouse.operators.validation import REASONS, accepted_rows
+from tallyhouse.operators.validation import REASONS
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.session import build_session
 from tallyhouse.sources.feed import stream_feed
-from tallyhouse.sources.sales_csv import SALES_FILE, stream_csv
+from tallyhouse.sources.sales_csv import FEED_FILE, SALES_FILE, stream_csv, text_schema
+from tallyhouse.sources.tables import PREDICTIONS, SALES, Warehouse
 from tallyhouse.sources.text_lines import read_lines
-from tallyhouse.sources.warehouse import PREDICTIONS, SALES, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import open_warehouse, read_table
 from tallyhouse.streaming import loading, scoring, totals
 from tallyhouse.streaming.job import REFRESH_INTERVAL, HistoryJob
 
@@ -44,36 +46,64 @@ FEED_JOBS = {
 }
 
 
-def _show(title: str, rows: DataFrame, args: argparse.Namespace) -> None:
-    print(title)
-    rows.show(args.rows, truncate=60)
+def _preview(title: str, rows: DataFrame, args: argparse.Namespace) -> None:
+    n_rows = rows.count()
+    print(f"{title}: {min(args.rows, n_rows):,} of {n_rows:,} rows")
+    rows.show(args.rows, truncate=args.width)
+
+
+def _report(warehouse: Warehouse, reports: Mapping[str, DataFrame], args: argparse.Namespace) -> None:
+    """Store each report whole, as a table, and print its first rows."""
+    for name, rows in reports.items():
+        store = open_warehouse(rows.sparkSession, args.reports) if args.reports else warehouse
+        store.replace(f"report_{name}", rows)
+        order = [column for column in ("section", "line_no", "place", "order_month") if column in rows.columns]
+        stored = store.read(f"report_{name}")
+        _preview(f"Table report_{name}", stored.orderBy(*order) if order else stored, args)
 
 
 def _reading(args: argparse.Namespace) -> Reading:
-    return Reading(args.parens, args.bare_discount, args.iso_dates, args.loose_segments)
+    return FEED_FORMS if args.feed else Reading(args.parens, args.bare_discount, args.iso_dates, args.loose_segments)
+
 
+def _layout(args: argparse.Namespace) -> tuple[StructType | None, bool]:
+    """The declared schema of the files, if there is one, and whether they have a header."""
+    if args.feed:
+        return FEED_FILE, False
+    if args.columns:
+        return text_schema(args.columns.split(",")), args.header
+    return None if args.header else SALES_FILE, args.header
 
-def _show_quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
+
+def _report_quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
     stored = read_validated(warehouse)
     sample = ("row_id", "order_id", "customer_id", "product_id", "segment", "sales", "profit", REASONS)
-    _show("Summary", quality.format_quality_summary(quality.quality_summary(stored)), args)
-    _show("Checks", quality.load_checks(stored), args)
-    _show("Rejection reasons", quality.rejection_breakdown(stored), args)
-    _show("Segments", quality.segment_distribution(accepted_rows(stored)), args)
-    _show("First rows", quality.preview(stored, "row_id").select(*sample), args)
+    reports = {
+        "load_summary": quality.format_quality_summary(quality.quality_summary(stored)),
+        "load_checks": quality.load_checks(stored),
+        "load_findings": quality.format_findings(stored),
+        "first_rows": quality.preview(stored, "row_id").select(*sample),
+    }
+    _report(warehouse, reports, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a sales CSV into the accepted and rejected tables, and report on its quality."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    load_sales_file(spark, args.input, warehouse, _reading(args), multi_line=args.multi_line)
-    _show_quality(warehouse, args)
+    warehouse, (schema, header) = open_warehouse(spark, args.warehouse), _layout(args)
+    load_sales_file(spark, args.input, warehouse, _reading(args), schema=schema, header=header)
+    _report_quality(warehouse, args)
 
 
 def _load_branches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files of any column layout into the accepted and rejected tables, and audit each file."""
-    audit = load_branch_lines(read_lines(spark, args.input), open_warehouse(spark, args.warehouse), _reading(args))
-    _show("Files", audit, args)
+    warehouse = open_warehouse(spark, args.warehouse)
+    audit = load_branch_lines(read_lines(spark, args.input), warehouse, _reading(args))
+    _report(warehouse, {"branch_files": audit}, args)
+
+
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move rejected records to the accepted table if they pass with ISO dates and loosely spelled segments."""
+    print(f"{retry_rejected(open_warehouse(spark, args.warehouse)):,} records recovered")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,17 +114,18 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive a sales CSV, load it, and model what was stored."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    refresh(spark, args.input, args.archive, warehouse, _reading(args), multi_line=args.multi_line)
-    _show_quality(warehouse, args)
+    warehouse, (schema, header) = open_warehouse(spark, args.warehouse), _layout(args)
+    refresh(spark, args.input, args.archive, warehouse, _reading(args), schema=schema, header=header)
+    _report_quality(warehouse, args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the sales files that land in a folder to the accepted and rejected tables of another folder."""
     if args.warehouse.startswith("jdbc:"):
         raise SystemExit("A stream needs a folder as its warehouse.")
-    records = stream_csv(spark, args.input, SALES_FILE, multi_line=args.multi_line)
-    loading.IncrementalLoad(spark, args.warehouse, _reading(args)).run(records, None if args.once else args.every)
+    schema, header = _layout(args)
+    job = loading.IncrementalLoad(spark, args.warehouse, _reading(args), args.name)
+    job.run(stream_csv(spark, args.input, schema or SALES_FILE, header=header), None if args.once else args.every)
 
 
 def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,40 +138,42 @@ def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         raise SystemExit(f"{args.job} builds on {SALES} and needs --warehouse.")
     job.run(stream_feed(spark, args.input), None if args.once else args.every)
-    _show(args.job, job.result(), args)
+    _preview(f"Kept in {args.folder}", job.result(), args)
 
 
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge Parquet feed files into an order-line table, which starts as a copy of the accepted table."""
-    table = OrderLineTable(spark, args.folder)
-    table.initialize(open_warehouse(spark, args.warehouse).read(SALES))
-    table.merge(spark.read.parquet(args.input))
-    _show("Lines", table.read().groupBy("outcome").count(), args)
+    """Merge the new and corrected lines in Parquet feed files into the accepted table."""
+    merged = merge_feed(open_warehouse(spark, args.warehouse), spark.read.parquet(args.input))
+    _preview("Merged lines", merged.groupBy("outcome").count(), args)
 
 
 def _add_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add typed Parquet order lines to a table stored by month. Repeating a delivery adds nothing twice."""
     table = MonthlyTable(spark, args.folder)
-    table.add(args.delivery, spark.read.parquet(args.input))
-    _show("Months", table.totals.read().orderBy("order_month"), args)
+    table.add(args.delivery, read_table(spark, args.input))
+    _preview(f"Totals kept in {args.folder}", table.totals().orderBy("order_month"), args)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a warehouse table with a Parquet table, and verify the row count."""
-    publish(open_warehouse(spark, args.warehouse), args.table, spark.read.parquet(args.input))
+    publish(open_warehouse(spark, args.warehouse), args.table, read_table(spark, args.input))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the dashboard's figures for one setting of its filters."""
-    lines = open_warehouse(spark, args.warehouse).read(args.table)
+    """Compute the dashboard's figures for one setting of its filters."""
+    warehouse = open_warehouse(spark, args.warehouse)
+    lines = warehouse.read(args.table)
     chosen = slice_sales(lines, args.category, args.region, args.segment, args.month)
-    _show("Key figures", dashboard.format_kpis(dashboard.kpis(chosen)), args)
-    _show("Sales by category", dashboard.sales_by_category(chosen), args)
-    _show("Sales by month", dashboard.monthly_sales(chosen), args)
-    _show("Margin by region", dashboard.margin_by_region(chosen), args)
-    _show("Lines by segment", dashboard.segment_counts(chosen), args)
-    _show("Top products", products.top_products(chosen), args)
-    _show("Top customers, unfiltered", customers.best_customers(customers.customer_summary(lines)), args)
+    reports = {
+        "key_figures": dashboard.format_kpis(dashboard.kpis(chosen)),
+        "sales_by_category": dashboard.sales_by_category(chosen),
+        "sales_by_month": dashboard.monthly_sales(chosen),
+        "margin_by_region": dashboard.margin_by_region(chosen),
+        "lines_by_segment": dashboard.segment_counts(chosen),
+        "top_products": products.format_top_products(products.top_products(chosen)),
+        "top_customers_unfiltered": customers.best_customers(customers.customer_summary(lines)),
+    }
+    _report(warehouse, reports, args)
 
 
 def _health(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,7 +190,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(args.plan, result, args)
+        _preview("Preview; --output stores the whole result", result, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -167,35 +200,42 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         sub.add_argument("--rows", type=int, default=50, help="rows to print of each table")
+        sub.add_argument("--width", type=int, default=0, help="characters to print of each cell; 0 for all")
         sub.set_defaults(action=action)
         return sub
 
-    source, target, reading, layout, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, target, reading, layout, trigger, reports = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("input", help="a file, folder or glob")
     target.add_argument("warehouse", help="a folder or a jdbc: URL")
     reading.add_argument("--parens", choices=("strip", "negate"), default="strip", help="for a bracketed profit")
     reading.add_argument("--bare-discount", choices=("percent", "fraction"), default="percent", help="without %%")
     reading.add_argument("--iso-dates", action="store_true", help="also accept yyyy-MM-dd")
     reading.add_argument("--loose-segments", action="store_true", help="ignore case and padding in segments")
-    layout.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
+    layout.add_argument("--no-header", dest="header", action="store_false", help="the files start with a record")
+    layout.add_argument("--columns", help="the files' columns in order, separated by commas")
+    layout.add_argument("--feed", action="store_true", help="the feed's own headerless layout, dates and discounts")
+    reports.add_argument("--reports", help="a folder or a jdbc: URL for the report tables, instead of the warehouse")
     trigger.add_argument("--every", default=REFRESH_INTERVAL, help="time between refreshes")
     trigger.add_argument("--once", action="store_true", help="stop when the waiting files are done")
 
-    command("load", _load, source, target, reading, layout)
-    command("load-branches", _load_branches, source, target, reading)
+    command("load", _load, source, target, reading, layout, reports)
+    command("load-branches", _load_branches, source, target, reading, reports).set_defaults(feed=False)
+    command("retry", _retry, target)
     command("score", _score, target).add_argument("--keep-anomalies", action="store_true", help="publish them too")
-    command("refresh", _refresh, source, target, reading, layout).add_argument("archive", help="folder for raw copies")
-    command("stream", _stream, source, target, reading, layout, trigger)
+    full = command("refresh", _refresh, source, target, reading, layout, reports)
+    full.add_argument("archive", help="folder for raw copies")
+    stream = command("stream", _stream, source, target, reading, layout, trigger)
+    stream.add_argument("--name", default="load", help="a stream of a new name starts afresh with all landed files")
     watch = command("watch-feed", _watch_feed, source, trigger)
     watch.add_argument("job", choices=FEED_JOBS)
     watch.add_argument("folder", help="where the job keeps its tables and checkpoints")
     watch.add_argument("--warehouse", help="a folder or a jdbc: URL, for jobs that build on past sales")
-    command("merge-feed", _merge_feed, source, target).add_argument("folder", help="where the table is kept")
+    command("merge-feed", _merge_feed, source, target)
     monthly = command("add-delivery", _add_delivery, source)
     monthly.add_argument("folder", help="where the table is kept")
     monthly.add_argument("delivery", help="a name that only this delivery has")
     command("publish", _publish, source, target).add_argument("--table", default=SALES)
-    board = command("dashboard", _dashboard, target)
+    board = command("dashboard", _dashboard, target, reports)
     board.add_argument("--table", default=SALES, help=f"{PREDICTIONS} adds the mean predicted profit")
     for name in ("category", "region", "segment", "month"):
         board.add_argument(f"--{name}")

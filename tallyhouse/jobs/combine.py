@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import month_number, month_text
 from tallyhouse.functions.measures import mean, totals
 from tallyhouse.operators.validation import accepted_rows, rejected_rows, validate
 from tallyhouse.schema import FIELDS
-from tallyhouse.sources.warehouse import COMBINED, COMBINED_REJECTED, Warehouse
+from tallyhouse.sources.tables import COMBINED, COMBINED_REJECTED, Warehouse
 
 
 def _tagged(sources: Mapping[str, DataFrame]) -> DataFrame:

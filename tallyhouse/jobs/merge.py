@@ -1,44 +1,55 @@
-"""Merge new and corrected order lines from the feed into a stored table."""
+"""Corrections to ``sales_data``: lines from the feed, and rejected records that pass at a second try."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import clean_feed
+from tallyhouse.functions.dates import parse_iso_date
+from tallyhouse.jobs.publish import DATE_AS_SENT
+from tallyhouse.operators.cleaning import FORGIVING, clean_feed, cleaned_values
 from tallyhouse.operators.duplicates import latest_versions
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.validation import accepted_rows, rejected_rows, validate_as_sent
+from tallyhouse.operators.validation import accepted_rows, rejected_rows, validate, validate_as_sent
 from tallyhouse.schema import FIELDS, LINE_KEY
-from tallyhouse.sources.versioned import KeyedTable, VersionedTable
+from tallyhouse.sources.tables import REJECTED, SALES, UNUSABLE_FEED, Warehouse
 from tallyhouse.workspace import materialize
 
 
-class OrderLineTable:
-    """Order lines, matched by order and product, whose ``outcome`` says how each got into the table.
+def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Let the last usable version of each line in ``feed`` replace all stored rows of its order and product.
 
-    A merge writes only the lines that it changes, and they take effect all at once or not at all.
-    A later merge always wins; for corrections that overtake each other, see the ``LatestLines`` stream.
+    Returns the merged lines with their ``outcome``, updated or inserted, which is also stored if the
+    table has such a column. Unusable rows are set aside with their reasons. Only these rows are written,
+    and merging the same feed again changes no line. A later merge always wins; for corrections that
+    overtake each other, see the ``LatestLines`` stream.
     """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.lines = KeyedTable(spark, f"{folder}/lines", LINE_KEY)
-        self.unusable = VersionedTable(spark, f"{folder}/unusable")
-
-    def initialize(self, history: DataFrame) -> None:
-        """Start from a copy of ``history``, unless the table exists."""
-        self.lines.initialize(history.select(*FIELDS, F.lit("kept").alias("outcome")))
-
-    def merge(self, feed: DataFrame) -> None:
-        """Let the last usable version of each line in ``feed`` replace all stored rows of that line."""
-        checked = validate_as_sent(feed, clean_feed)
-        self.unusable.write(rejected_rows(checked))
-        usable = accepted_rows(checked).select("feed_seq", "sent_at", *FIELDS)
-        # Looking the feed's keys up in the table spares the table, which is far larger, a shuffle.
-        sent = materialize(usable.select(*LINE_KEY).distinct(), "sent-keys")
-        stored = join_lookup(self.read().select(*LINE_KEY), sent, LINE_KEY, "left_semi")
-        known = stored.distinct().withColumn("outcome", F.lit("updated"))
-        winners = clean_feed(latest_versions(usable))
-        changes = winners.join(known, list(LINE_KEY), "left").fillna({"outcome": "inserted"})
-        self.lines.merge(changes.select(*FIELDS, "outcome"))
-
-    def read(self) -> DataFrame:
-        return self.lines.read()
+    checked, stored = validate_as_sent(feed, clean_feed), warehouse.read(SALES)
+    usable = accepted_rows(checked).select("feed_seq", "sent_at", *FIELDS)
+    winners = materialize(clean_feed(latest_versions(usable)), "winners")
+    # Looking the feed's keys up in the table spares the table, which is far larger, a shuffle.
+    known = join_lookup(stored.select(*LINE_KEY), winners.select(*LINE_KEY), LINE_KEY, "left_semi").distinct()
+    outcomes = winners.join(known.withColumn("outcome", F.lit("updated")), list(LINE_KEY), "left")
+    merged = outcomes.fillna({"outcome": "inserted"}).select(*FIELDS, "outcome")
+    with warehouse.changes() as changes:
+        changes.merge(UNUSABLE_FEED, rejected_rows(checked), ["feed_seq"])
+        merged = materialize(merged, "merged")
+        changes.merge(SALES, merged if "outcome" in stored.columns else merged.drop("outcome"), LINE_KEY)
+    return merged
+
+
+def retry_rejected(warehouse: Warehouse) -> int:
+    """Move the rejected records that pass with an ISO order date or a loosely spelled segment, and count them.
+
+    The others stay, with the reasons that remain. In a folder both tables change at once, so a retry
+    that stops, or is repeated, moves nothing twice.
+    """
+    with warehouse.changes() as changes:
+        repairs = {
+            "order_date": F.coalesce("order_date", parse_iso_date(F.col(DATE_AS_SENT))),
+            "segment": cleaned_values(FORGIVING)["segment"],
+        }
+        retried = materialize(validate(warehouse.read(REJECTED).withColumns(repairs)), "retried")
+        recovered = accepted_rows(retried).drop(DATE_AS_SENT)
+        if n_recovered := recovered.count():
+            changes.append(SALES, recovered)
+            changes.replace(REJECTED, rejected_rows(retried))
+    return n_recovered

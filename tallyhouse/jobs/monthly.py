@@ -7,7 +7,7 @@ from tallyhouse.functions.measures import line_totals
 from tallyhouse.operators.cleaning import with_month
 from tallyhouse.schema import FIELDS, TYPES
 from tallyhouse.session import parallelism
-from tallyhouse.sources.versioned import KeyedTable
+from tallyhouse.sources.warehouse import FolderWarehouse
 from tallyhouse.workspace import materialize
 
 OPENING_DELIVERY = "opening"
@@ -25,7 +25,7 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.path = f"{folder}/lines"
-        self.totals = KeyedTable(spark, f"{folder}/totals", ["order_month"])
+        self.warehouse = FolderWarehouse(spark, folder)
 
     def add(self, delivery: str, lines: DataFrame) -> None:
         """Store a named delivery and recompute the totals of its months.
@@ -44,7 +44,11 @@ class MonthlyTable:
         is_opening = F.col("delivery") == OPENING_DELIVERY
         counts = [F.count_if(is_opening).alias("n_before"), F.count_if(~is_opening).alias("n_added")]
         changed = self.read().where(F.col("order_month").isin(months))
-        self.totals.merge(changed.groupBy("order_month").agg(*counts, *line_totals()))
+        with self.warehouse.changes() as changes:
+            changes.merge("totals", changed.groupBy("order_month").agg(*counts, *line_totals()), ["order_month"])
+
+    def totals(self) -> DataFrame:
+        return self.warehouse.read("totals")
 
     def read(self) -> DataFrame:
         """All lines, with ``order_month`` and ``delivery``."""

@@ -18,7 +18,7 @@ from tallyhouse.operators.validation import (
     validate,
     validate_as_sent,
 )
-from tallyhouse.sources.warehouse import QUARANTINE, SALES, Warehouse
+from tallyhouse.sources.tables import QUARANTINE, SALES, Warehouse
 from tallyhouse.workspace import materialize
 
 

@@ -12,7 +12,7 @@ from tallyhouse.jobs.publish import LoadCounts
 from tallyhouse.jobs.scoring import ScoringRun, score_and_publish
 from tallyhouse.operators.cleaning import STANDARD, Reading
 from tallyhouse.sources.sales_csv import archive_files
-from tallyhouse.sources.warehouse import SALES, Warehouse
+from tallyhouse.sources.tables import SALES, Warehouse
 
 
 @dataclass(frozen=True)
@@ -30,15 +30,16 @@ def refresh(
     reading: Reading = STANDARD,
     *,
     schema: StructType | None = None,
-    multi_line: bool = False,
+    header: bool = True,
 ) -> RefreshRun:
     """Replace the accepted, rejected and predictions tables from a sales file.
 
-    The load reads a copy kept in a new folder below ``archive``, so a file that is still growing
-    cannot change under it. The first failing step raises. Every step replaces its whole output,
-    so the way to recover from a stop anywhere is to run again.
+    The load reads an exact copy kept in a new folder below ``archive``, so a file that is still
+    growing cannot change under it. The first failing step raises. Every step replaces its whole
+    output, so the way to recover from a stop anywhere is to run again.
     """
     raw_copy = f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    archive_files(spark, location, raw_copy, multi_line=multi_line)
-    counts = load_sales_file(spark, raw_copy, warehouse, reading, schema=schema, multi_line=multi_line)
+    archive_files(spark, location, raw_copy)
+    layout = {"schema": schema, "header": header, "recursiveFileLookup": True}
+    counts = load_sales_file(spark, raw_copy, warehouse, reading, **layout)
     return RefreshRun(raw_copy, counts, score_and_publish(warehouse.read(SALES), warehouse))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models.anomalies import inliers
 from tallyhouse.models.scorer import SalesScorer, find_model_columns
-from tallyhouse.sources.warehouse import PREDICTIONS, Warehouse
+from tallyhouse.sources.tables import PREDICTIONS, Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -19,16 +19,19 @@ class Reading:
     ``bare_discount``: whether a discount without ``%`` is a percentage or already a fraction.
     ``iso_dates``: whether ``yyyy-MM-dd`` is accepted beside each date column's usual form.
     ``loose_segments``: whether a padded or wrongly cased segment gets its proper spelling.
+    ``only_iso_dates``: whether ``yyyy-MM-dd`` is accepted instead of the usual forms.
     """
 
     parens: numbers.Parens = "strip"
     bare_discount: numbers.Bare = "percent"
     iso_dates: bool = False
     loose_segments: bool = False
+    only_iso_dates: bool = False
 
 
 STANDARD = Reading()
 FORGIVING = Reading(iso_dates=True, loose_segments=True)
+FEED_FORMS = Reading(bare_discount="fraction", only_iso_dates=True)
 
 
 def _text_values() -> dict[str, Column]:
@@ -46,9 +49,10 @@ def cleaned_values(reading: Reading = STANDARD) -> dict[str, Column]:
         "discount": numbers.parse_percent(F.col("discount"), reading.bare_discount),
         "profit": numbers.parse_accounting(F.col("profit"), reading.parens),
     }
-    if reading.iso_dates:
+    if reading.iso_dates or reading.only_iso_dates:
         for name in ("order_date", "ship_date"):
-            values[name] = F.coalesce(values[name], dates.parse_iso_date(F.col(name)))
+            iso_date = dates.parse_iso_date(F.col(name))
+            values[name] = iso_date if reading.only_iso_dates else F.coalesce(values[name], iso_date)
     if reading.loose_segments:
         proper = label(ascii_lower(F.trim("segment")), {segment.lower(): segment for segment in SEGMENTS})
         values["segment"] = F.coalesce(proper, values["segment"])

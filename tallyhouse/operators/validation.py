@@ -91,7 +91,7 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
 def rejoin(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Undo the split, for reports over both stored tables."""
     passed = accepted.withColumns({REASONS: F.lit(""), IS_REJECTED: F.lit(False)})
-    return passed.unionByName(rejected.withColumn(IS_REJECTED, F.lit(True)))
+    return passed.unionByName(rejected.withColumn(IS_REJECTED, F.lit(True)), allowMissingColumns=True)
 
 
 def rule_failures(lines: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:

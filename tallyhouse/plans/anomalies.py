@@ -11,7 +11,8 @@ from tallyhouse.models.profit import PROFIT
 from tallyhouse.models.scorer import SalesScorer
 from tallyhouse.schema import FEATURES, LABEL, MEASURES
 from tallyhouse.sources.datasets import read_history
-from tallyhouse.sources.warehouse import FOREST, FolderWarehouse
+from tallyhouse.sources.tables import FOREST
+from tallyhouse.sources.warehouse import FolderWarehouse
 from tallyhouse.workspace import materialize, scratch_folder
 
 _LINE_COLUMNS = ("row_id", "order_id", "product_id", *MEASURES)

@@ -74,12 +74,11 @@ def loaded(records: str) -> str:
 LOADED_EXPORT = f"""loaded AS ({loaded("sales_export")}),
 accepted AS (SELECT * FROM loaded WHERE NOT is_rejected)"""
 
-USABLE_FEED = f"""usable AS (
-    SELECT * FROM (
-        SELECT * REPLACE (
-            {_EMPTY_AS_NULL}, {iso_date("order_date")} AS order_date, {iso_date("ship_date")} AS ship_date)
-        FROM sales_feed)
-    WHERE {REASONS} = ''),
+TYPED_FEED = f"""SELECT * REPLACE (
+    {_EMPTY_AS_NULL}, {iso_date("order_date")} AS order_date, {iso_date("ship_date")} AS ship_date)
+FROM sales_feed"""
+
+USABLE_FEED = f"""usable AS (SELECT * FROM ({TYPED_FEED}) WHERE {REASONS} = ''),
 latest AS (
     SELECT * FROM usable
     QUALIFY row_number() OVER (

@@ -8,7 +8,8 @@ from tallyhouse.operators import customers, dashboard, filters, products
 from tallyhouse.operators.cleaning import with_both_readings
 from tallyhouse.operators.validation import accepted_rows, validate
 from tallyhouse.sources.datasets import read_export, read_history, read_profiles, read_views
-from tallyhouse.sources.warehouse import KPI_CUBE, FolderWarehouse
+from tallyhouse.sources.tables import KPI_CUBE
+from tallyhouse.sources.warehouse import FolderWarehouse
 from tallyhouse.workspace import scratch_folder
 
 
@@ -81,6 +82,11 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every saved view's top-ten product table as display text."""
+    return products.format_top_products(top_products(spark, data_dir), by=["view_id"])
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer table from order lines: revenue, purchases, profit and days active."""
     return customers.customer_summary(read_history(spark, data_dir))

@@ -68,13 +68,18 @@ SELECT product_name, first(category ORDER BY row_id, category) AS category, {LIN
 FROM sales_history GROUP BY product_name
 """
 
+
+def _with_texts(products: str) -> str:
+    return f"""SELECT *, {_dollars("sales")} AS sales_text, {_dollars("profit")} AS profit_text,
+        format('{{}}{{}}.{{}}%', if(tenths > 0 AND profit < 0, '-', ''), tenths // 10, tenths % 10) AS margin_text,
+        if(profit >= 0, 'positive', 'negative') AS profit_label
+    FROM (SELECT *, (abs(profit) * 10000)::HUGEINT AS part, (sales * 10000)::HUGEINT AS whole,
+                 CASE WHEN sales > 0 THEN (2000 * part + whole) // (2 * whole) ELSE 0 END AS tenths
+          FROM ({products}))"""
+
+
 FORMATTED_PRODUCT_REPORT = f"""
-SELECT product_name, {_dollars("sales")} AS sales_text, {_dollars("profit")} AS profit_text,
-       format('{{}}{{}}.{{}}%', if(tenths > 0 AND profit < 0, '-', ''), tenths // 10, tenths % 10) AS margin_text,
-       if(profit >= 0, 'positive', 'negative') AS profit_label
-FROM (SELECT *, (abs(profit) * 10000)::HUGEINT AS part, (sales * 10000)::HUGEINT AS whole,
-             CASE WHEN sales > 0 THEN (2000 * part + whole) // (2 * whole) ELSE 0 END AS tenths
-      FROM ({PRODUCT_SUMMARY}))
+SELECT product_name, sales_text, profit_text, margin_text, profit_label FROM ({_with_texts(PRODUCT_SUMMARY)})
 """
 
 TOP_PRODUCTS = f"""
@@ -88,6 +93,12 @@ SELECT view_id,
 FROM predicted GROUP BY view_id, product_name QUALIFY place <= 10
 """
 
+FORMATTED_TOP_PRODUCTS = f"""
+SELECT view_id, place, product_name, category, sales_text, profit_text, profit_label, margin_text,
+       {_dollars("mean_predicted_profit")} AS predicted_profit_text
+FROM ({_with_texts(TOP_PRODUCTS)})
+"""
+
 CUSTOMER_SUMMARY = f"""
 SELECT customer_id, first(customer_name ORDER BY row_id, customer_name, segment) AS customer_name,
        first(segment ORDER BY row_id, customer_name, segment) AS segment, {_ACTIVITY}

@@ -6,7 +6,8 @@ from tallyhouse.models.profit import PROFIT
 from tallyhouse.operators import sampling, sketches
 from tallyhouse.schema import ENTITY_KEYS, MEASURES
 from tallyhouse.sources.datasets import read_history
-from tallyhouse.sources.warehouse import CUSTOMER_SKETCHES, FolderWarehouse
+from tallyhouse.sources.tables import CUSTOMER_SKETCHES
+from tallyhouse.sources.warehouse import FolderWarehouse
 from tallyhouse.workspace import scratch_folder
 
 

@@ -5,6 +5,8 @@ from tallyhouse.plans.common_sql import (
     DECIMAL_PATTERN,
     FIELD_LIST,
     LOADED_EXPORT,
+    REASONS,
+    TYPED_FEED,
     ascii_lower,
     iso_date,
     loaded,
@@ -14,6 +16,11 @@ from tallyhouse.schema import FIELDS, MEASURES
 
 LOAD_SALES = f"WITH {LOADED_EXPORT} SELECT record_no, {FIELD_LIST}, rejection_reasons, is_rejected FROM loaded"
 
+LOAD_HEADERLESS_FEED = f"""
+SELECT feed_seq, {FIELD_LIST}, {REASONS} AS rejection_reasons, rejection_reasons <> '' AS is_rejected
+FROM ({TYPED_FEED})
+"""
+
 RELOAD_GROWING_FILE = f"""
 WITH {LOADED_EXPORT},
 appended AS ({loaded("(SELECT COLUMNS(*)::VARCHAR FROM sales_feed)")})

@@ -1,20 +1,26 @@
 """Keeping warehouse tables current without reloading them."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.combine import combine
-from tallyhouse.jobs.merge import OrderLineTable
+from tallyhouse.jobs.merge import merge_feed, retry_rejected
 from tallyhouse.jobs.monthly import OPENING_DELIVERY, MonthlyTable
 from tallyhouse.jobs.quarantine import load_with_quarantine, quarantine_rejected, retry_quarantined
 from tallyhouse.operators.cleaning import clean_feed, clean_sales
 from tallyhouse.operators.csv_layouts import file_headers, parse_records
-from tallyhouse.operators.dashboard import freshness
+from tallyhouse.operators.dashboard import freshness, monthly_figures
 from tallyhouse.operators.duplicates import first_copies
 from tallyhouse.operators.validation import accepted_rows, validate
+from tallyhouse.schema import FIELDS
 from tallyhouse.sources.datasets import CLOSING_DAY, read_branch_lines, read_export, read_feed, read_history
-from tallyhouse.sources.warehouse import QUARANTINE, FolderWarehouse
+from tallyhouse.sources.tables import QUARANTINE, SALES
+from tallyhouse.sources.warehouse import FolderWarehouse
+from tallyhouse.streaming.loading import IncrementalLoad
+from tallyhouse.streaming.replay import replay_sales_files
 from tallyhouse.workspace import scratch_folder
 
 
@@ -25,10 +31,27 @@ def warehouse_health_check(spark: SparkSession, data_dir: str, as_of: date = CLO
 
 def upsert_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected lines into a stored copy of the warehouse."""
-    table = OrderLineTable(spark, scratch_folder(spark, "order-lines"))
-    table.initialize(read_history(spark, data_dir))
-    table.merge(read_feed(spark, data_dir))
-    return table.read()
+    warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.replace(SALES, read_history(spark, data_dir).select(*FIELDS, F.lit("kept").alias("outcome")))
+    merge_feed(warehouse, read_feed(spark, data_dir))
+    return warehouse.read(SALES)
+
+
+def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one table through a full load, streamed files, retried rejects and the feed, with its figures after each."""
+    warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
+    stages = (
+        lambda: warehouse.replace(SALES, read_history(spark, data_dir)),
+        lambda: replay_sales_files(IncrementalLoad(spark, warehouse.root), read_export(spark, data_dir)),
+        lambda: retry_rejected(warehouse),
+        lambda: merge_feed(warehouse, read_feed(spark, data_dir)),
+    )
+    figures = []
+    for stage_no, stage in enumerate(stages, 1):
+        stage()
+        # A read keeps the rows of its moment, whatever is written afterwards.
+        figures.append(monthly_figures(warehouse.read(SALES)).select(F.lit(stage_no).alias("stage_no"), "*"))
+    return reduce(DataFrame.union, figures)
 
 
 def append_to_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +59,7 @@ def append_to_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = MonthlyTable(spark, scratch_folder(spark, "monthly"))
     table.add(OPENING_DELIVERY, read_history(spark, data_dir))
     table.add("feed", accepted_rows(validate(clean_feed(read_feed(spark, data_dir)))))
-    return table.totals.read()
+    return table.totals()
 
 
 def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:

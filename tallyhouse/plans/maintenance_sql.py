@@ -71,3 +71,20 @@ SELECT record_no, rejection_reasons AS reasons_before, order_date, segment, {REA
        reasons_after = '' AS recovered
 FROM repaired
 """
+
+MAINTAIN_WAREHOUSE = f"""
+WITH {LOADED_EXPORT}, {USABLE_FEED},
+recovered AS (
+    SELECT loaded.* REPLACE (retried.order_date AS order_date, retried.segment AS segment)
+    FROM loaded JOIN ({REPROCESS_REJECTED}) AS retried USING (record_no) WHERE retried.recovered),
+stage_1 AS (SELECT {FIELD_LIST} FROM sales_history),
+stage_2 AS (FROM stage_1 UNION ALL SELECT {FIELD_LIST} FROM accepted),
+stage_3 AS (FROM stage_2 UNION ALL SELECT {FIELD_LIST} FROM recovered),
+stage_4 AS (
+    SELECT {FIELD_LIST} FROM stage_3 ANTI JOIN latest USING (order_id, product_id)
+    UNION ALL SELECT {FIELD_LIST} FROM latest)
+SELECT stage_no, {month()} AS order_month, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
+       {total("sales")} AS sales, {total("profit")} AS profit
+FROM ({" UNION ALL ".join(f"SELECT {number} AS stage_no, * FROM stage_{number}" for number in range(1, 5))})
+GROUP BY stage_no, order_month
+"""

@@ -11,7 +11,8 @@ from tallyhouse.models.least_squares import model_schema
 from tallyhouse.models.profit import PROFIT
 from tallyhouse.schema import BRANCH
 from tallyhouse.sources.datasets import CLOSING_DAY, read_history, small_frame
-from tallyhouse.sources.warehouse import PROFIT_MODEL, FolderWarehouse
+from tallyhouse.sources.tables import PROFIT_MODEL
+from tallyhouse.sources.warehouse import FolderWarehouse
 from tallyhouse.workspace import scratch_folder
 
 

@@ -1,4 +1,6 @@
-"""File listings through Hadoop, so that any location Spark can read works here too."""
+"""File listings and small files through Hadoop, so that any location Spark can read works here too."""
+
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,10 +14,21 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and with percent escapes, as libraries other than Spark expect it."""
+    filesystem, path = locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = locate(spark, location)
+    return filesystem.exists(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path or glob."""
     filesystem, path = locate(spark, pattern)
@@ -26,3 +39,32 @@ def require_input(spark: SparkSession, location: str) -> None:
     """Fail early, and by name, if a job's input is not there."""
     if not matching_paths(spark, location):
         raise FileNotFoundError(f"No input at {location}")
+
+
+def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    filesystem, path = locate(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(locate(spark, source)[1], path):
+        raise FileExistsError(f"Could not create {target}")
+
+
+def read_small_file(spark: SparkSession, location: str) -> bytes:
+    filesystem, path = locate(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_small_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a new file, which appears whole or not at all."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    filesystem, path = locate(spark, draft)
+    stream = filesystem.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    rename_to_new(spark, draft, location)

@@ -1,17 +1,15 @@
-"""Parquet tables that change in numbered steps, so that a stop or a retry never shows half a write.
+"""Parquet tables that grow in numbered versions, so that a stop or a retry never shows half a write.
 
-Each step is an ordinary Spark write to a folder ``version=N``. It counts once Spark has put its
+Each version is an ordinary Spark write to a folder ``version=N``. It counts once Spark has put its
 ``_SUCCESS`` marker there, and is never changed afterwards. One job writes a table at a time.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.filesystem import MARK_SUCCESS, matching_paths
+from tallyhouse.sources.filesystem import MARK_SUCCESS, exists, matching_paths
 
 
 class VersionedTable:
@@ -24,21 +22,20 @@ class VersionedTable:
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def has(self, version: int) -> bool:
+        return exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+
     def versions(self) -> list[int]:
-        """The numbers of the finished writes, ascending."""
+        """The numbers of the finished writes, ascending. It lists the folder, so batches use ``has`` instead."""
         markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
         return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as a version, by default the next. A finished version stays as it is."""
-        finished = self.versions()
         if version is None:
-            version = max(finished, default=-1) + 1
-        if version in finished:
-            # A replayed streaming batch must still be computed, or its state is not committed.
-            rows.write.save(format="noop", mode="overwrite")
-            return
-        rows.write.options(**MARK_SUCCESS).parquet(self.folder(version), mode="overwrite")
+            version = max(self.versions(), default=-1) + 1
+        if not self.has(version):
+            rows.write.options(**MARK_SUCCESS).parquet(self.folder(version), mode="overwrite")
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with their number in a ``version`` column."""
@@ -54,47 +51,3 @@ class VersionedTable:
 
     def read_latest(self) -> DataFrame:
         return self.read(self.versions()[-1:]).drop("version")
-
-
-class KeyedTable:
-    """A table in which each merge replaces all rows of the keys that it brings.
-
-    A merge writes only its own rows, so its cost follows the change and not the table. Reading
-    lays the merges over the last snapshot; after ``compact_every`` merges they become a new one.
-    Snapshot N holds the effect of all merges numbered below N.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32) -> None:
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots")
-        self.merges = VersionedTable(spark, f"{path}/merges")
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Store the content that the table starts from, unless it has been stored before."""
-        if not self.snapshots.versions():
-            self.snapshots.write(rows, 0)
-
-    def merge(self, rows: DataFrame, version: int | None = None) -> None:
-        """Apply ``rows`` at once. Repeating a finished ``version`` changes nothing."""
-        self.merges.write(rows, version)
-        pending = self._pending(self.snapshots.versions())
-        if len(pending) >= self.compact_every:
-            self.snapshots.write(self.read(), pending[-1] + 1)
-
-    def read(self) -> DataFrame:
-        snapshot = self.snapshots.versions()[-1:]
-        pending = self._pending(snapshot)
-        if not pending:
-            return self.snapshots.read(snapshot).drop("version")
-        merged = newest = self.merges.read(pending)
-        if len(pending) > 1:
-            recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            newest = merged.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
-        if snapshot:
-            untouched = join_lookup(self.snapshots.read(snapshot), merged.select(*self.keys), self.keys, "left_anti")
-            newest = untouched.unionByName(newest)
-        return newest.drop("version")
-
-    def _pending(self, snapshots: Sequence[int]) -> list[int]:
-        return [version for version in self.merges.versions() if version >= max(snapshots, default=0)]

@@ -1,129 +1,224 @@
-"""Named tables, kept as Parquet folders or in a relational database."""
+"""A warehouse in a folder: named Parquet tables that batch jobs and streams change in the same way.
 
-import os
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
+Every write is an ordinary Spark write to a new folder beside the table's others. A small numbered file
+in ``_commits`` then lists the folders that make up each table. Readers follow the newest such file, so
+a write that fails or stops changes nothing, and a running query keeps the rows that it started on.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
-from tallyhouse.sources.filesystem import MARK_SUCCESS, matching_paths, require_input
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-SALES = "sales_data"
-REJECTED = "sales_data_rejected"
-QUARANTINE = "sales_quarantine"
-PREDICTIONS = "sales_with_predictions"
-COMBINED = "sales_combined"
-COMBINED_REJECTED = "sales_combined_rejected"
-KPI_CUBE = "kpi_cube"
-CUSTOMER_SKETCHES = "customer_sketches"
-FOREST = "anomaly_forest"
-PROFIT_MODEL = "profit_model"
+from tallyhouse.session import session_settings
+from tallyhouse.sources import filesystem
+from tallyhouse.sources.database import JdbcWarehouse, credentials_from_environment
+from tallyhouse.sources.parts import REPLACES, Part, first_to_fold, merge_keys, overlay
+from tallyhouse.sources.tables import Warehouse, checked_name
 
-_CREDENTIAL_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
+# With a file open for each table, a split write need not sort its rows by table.
+_UNSORTED_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "8", "spark.sql.optimizer.plannedWrite.enabled": "false"}
 
 
-class Warehouse(Protocol):
-    """Where a job keeps its tables. A failed write raises."""
+class ConflictError(RuntimeError):
+    """A table is not in the state that a writer built on."""
 
-    def read(self, table: str) -> DataFrame:
-        """The whole table."""
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only content, even if there are none."""
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to an existing table."""
+@dataclass
+class _Table:
+    """A table's parts, and the last batch that each stream has added since it was replaced."""
 
+    parts: list[Part] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
 
-class IncompleteWriteError(RuntimeError):
-    """A table does not hold as many rows as were written to it."""
-
-
-def verify_row_count(table: str, stored: DataFrame, expected: int) -> None:
-    if (found := stored.count()) != expected:
-        raise IncompleteWriteError(f"{table} holds {found:,} rows instead of {expected:,}")
 
+class FolderWarehouse:
+    """One folder of parts for each table below ``root``. One job may write a table at a time.
 
-def _checked(table: str) -> str:
-    """Refuse names that could reach outside the warehouse, as a path or as SQL."""
-    if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", table, re.ASCII):
-        raise ValueError(f"Not a table name: {table!r}")
-    return table
+    ``fan_in`` parts of similar size are folded into one. Superseded parts stay, unless ``retain_commits``
+    is given: this object then removes those that it wrote itself, that many commits after their last use.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, fan_in: int = 8, retain_commits: int | None = None) -> None:
+        self.spark, self.root, self.fan_in, self.retain_commits = spark, root, fan_in, retain_commits
+        self._last_use_of_own_part: dict[str, int] = {}
 
-@dataclass(frozen=True)
-class FolderWarehouse:
-    """One Parquet folder per table below ``root``."""
+    def path(self, table: str) -> str:
+        return f"{self.root}/{checked_name(table)}"
 
-    spark: SparkSession
-    root: str
+    def tables(self) -> list[str]:
+        return sorted(self._latest()[1])
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{_checked(table)}"
+    def parts(self, table: str) -> list[Part]:
+        """The parts that make up the table now. Any other folder below its path may be expired."""
+        return (self._latest()[1].get(table) or self._uncommitted(table)).parts
 
     def read(self, table: str) -> DataFrame:
-        require_input(self.spark, self.path(table))
-        return self.spark.read.parquet(self.path(table))
+        return self._rows(table, self.parts(table))
+
+    def count(self, table: str) -> int:
+        parts = self.parts(table)
+        return self.read(table).count() if merge_keys(parts[1:]) or not parts else sum(part.n_rows for part in parts)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        path = self.path(table)
-        if not matching_paths(self.spark, f"{path}/_*") and matching_paths(self.spark, f"{path}/*"):
-            raise FileExistsError(f"{path} holds files but none of Spark's markers, so it is not a table to replace")
-        rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
+        with self.changes() as changes:
+            changes.replace(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.path(table), mode="append")
-
-
-@dataclass(frozen=True)
-class JdbcWarehouse:
-    """Tables of a relational database, moved over at most ``connections`` parallel connections.
-
-    Reads are cut into ranges of the whole-number column ``split_column`` where a table has it.
-    ``options`` are passed to Spark's JDBC source and hold the credentials.
-    """
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    split_column: str = "row_id"
-
-    def read(self, table: str) -> DataFrame:
-        whole = self._load(dbtable=_checked(table))
-        if self.split_column not in whole.columns:
-            return whole
-        lowest, highest = whole.agg(F.min(self.split_column), F.max(self.split_column)).first()
-        if lowest is None:
-            return whole
-        return self._load(
-            dbtable=table,
-            partitionColumn=self.split_column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
+        with self.changes() as changes:
+            changes.append(table, rows)
+
+    @contextmanager
+    def changes(self) -> Iterator["FolderChanges"]:
+        _, before = self._latest()
+        changes = FolderChanges(self, before)
+        yield changes
+        if not changes.tables:
+            return
+        number, tables = self._latest()
+        if taken := [table for table in changes.tables if tables.get(table) != before.get(table)]:
+            raise ConflictError(f"Another job changed {', '.join(taken)} meanwhile; run this one again")
+        tables |= changes.tables
+        content = json.dumps({name: asdict(table) for name, table in tables.items()})
+        filesystem.create_small_file(self.spark, self._commit_file(number + 1), content.encode())
+        if self.retain_commits is not None:
+            self._expire_own_parts(number + 1, changes.written, tables)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/_commits/{number}.json"
+
+    def _latest(self) -> tuple[int, dict[str, _Table]]:
+        """The newest commit. They count from 1 without gaps, so a binary search spares listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 4
+        if not (number := bisect_left(range(1, beyond), True, key=is_missing)):
+            return 0, {}
+        stored = json.loads(filesystem.read_small_file(self.spark, self._commit_file(number)))
+        return number, {name: _Table([Part(**p) for p in t["parts"]], t["batches"]) for name, t in stored.items()}
+
+    def _uncommitted(self, table: str) -> _Table:
+        """A plain Parquet folder under a table's name is taken as its first part."""
+        path = self.path(table)
+        if all(filesystem.matching_paths(self.spark, f"{path}/{name}") for name in ("_SUCCESS", "*.parquet")):
+            rows = self.spark.read.parquet(f"{path}/*.parquet")
+            return _Table([Part(f"{table}/*.parquet", rows.schema.json(), rows.count())])
+        if filesystem.matching_paths(self.spark, f"{path}/*[.=]*"):
+            raise FileExistsError(f"{path} holds files that are not a finished, unpartitioned Spark write")
+        return _Table()
+
+    def _rows(self, table: str, parts: Sequence[Part], key_filter: Column | None = None) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"No table at {self.path(table)}")
+        return overlay(self.spark, self.root, parts, key_filter).drop(REPLACES)
+
+    def _expire_own_parts(self, commit: int, written: Sequence[str], tables: Mapping[str, _Table]) -> None:
+        own = self._last_use_of_own_part
+        in_use = {part.folder for table in tables.values() for part in table.parts}
+        own |= dict.fromkeys(in_use.intersection(own).union(written), commit)
+        for folder in [folder for folder, last_use in own.items() if commit - last_use > self.retain_commits]:
+            storage, path = filesystem.locate(self.spark, f"{self.root}/{folder}")
+            storage.delete(path, True)
+            del own[folder]
+
+
+class FolderChanges:
+    """The ``Changes`` of one commit to a ``FolderWarehouse``. Tables that do not exist yet are made."""
+
+    def __init__(self, warehouse: FolderWarehouse, before: Mapping[str, _Table]) -> None:
+        self._warehouse, self._before = warehouse, before
+        self._spark, self._root = warehouse.spark, warehouse.root
+        self.tables: dict[str, _Table] = {}
+        self.written: list[str] = []
+
+    def read(self, table: str, key_filter: Column | None = None) -> DataFrame:
+        """The table with the changes so far. ``key_filter`` may name only columns that it is merged by."""
+        return self._warehouse._rows(table, self._table(table).parts, key_filter)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._save(table, rows, "overwrite", rows.count())
+        self.tables[table] = _Table([self._write(table, rows)])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._save(table, rows, "append", self.read(table).count() + rows.count())
-
-    def _settings(self, **extra: object) -> dict[str, object]:
-        return {"fetchsize": 10_000, "batchsize": 10_000, **self.options, "url": self.url, **extra}
-
-    def _load(self, **extra: object) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **self._settings(**extra))
-
-    def _save(self, table: str, rows: DataFrame, mode: str, expected: int) -> None:
-        settings = self._settings(dbtable=_checked(table), numPartitions=self.connections)
-        rows.write.save(format="jdbc", mode=mode, **settings)
-        # A database commits task by task, so a task that is run again can store its rows twice.
-        verify_row_count(table, self.read(table), expected)
+        self._add(table, self._write(table, rows))
+
+    def merge(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Returns ``rows`` as they were stored."""
+        part = self._write(table, rows, keys)
+        self._add(table, part)
+        return part.read(self._spark, self._root)
+
+    def replace_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        for table, part in self._write_split(rows, destination, tables).items():
+            self.tables[table] = _Table([part])
+
+    def append_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        for table, part in self._write_split(rows, destination, tables).items():
+            self._add(table, part)
+
+    def claim_batch(self, table: str, stream: str, batch_id: int) -> bool:
+        """Note that this commit brings a stream's batch to a table. False if an earlier commit has done so."""
+        last = self._before.get(table, _Table()).batches.get(stream, -1)
+        if batch_id > last + 1:
+            raise ConflictError(f"{table} was replaced after this stream's last batch; start a stream of another name")
+        if batch_id > last:
+            self._table(table).batches[stream] = batch_id
+        return batch_id > last
+
+    def _table(self, table: str) -> _Table:
+        if table not in self.tables:
+            stored = self._before.get(table) or self._warehouse._uncommitted(table)
+            self.tables[table] = _Table(list(stored.parts), dict(stored.batches))
+        return self.tables[table]
+
+    def _add(self, table: str, part: Part) -> None:
+        parts = self._table(table).parts
+        keys = merge_keys([*parts, part])
+        if part.n_rows or not parts:
+            parts.append(part)
+        while (first := first_to_fold(parts, self._warehouse.fan_in)) is not None:
+            rows = overlay(self._spark, self._root, parts[first:])
+            if keys:
+                # In key order, Parquet's statistics let a read of a few keys skip nearly all of a large part.
+                rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            parts[first:] = [self._write(table, rows, merge_keys(parts[first:]))]
+
+    def _new_folder(self, table: str) -> str:
+        self._table(table)
+        self.written.append(f"{table}/{uuid.uuid4().hex}")
+        return self.written[-1]
+
+    def _counted(self, folder: str, schema: StructType, keys: Sequence[str] = ()) -> Part:
+        n_rows = self._spark.read.schema(schema).parquet(f"{self._root}/{folder}").count()
+        return Part(folder, schema.json(), n_rows, list(keys))
+
+    def _write(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> Part:
+        folder = self._new_folder(table)
+        rows.write.parquet(f"{self._root}/{folder}")
+        return self._counted(folder, rows.schema, keys)
+
+    def _write_split(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]]) -> dict[str, Part]:
+        folders = {table: self._new_folder(table) for table in tables}
+        staging = f"{self._root}/_staging-{uuid.uuid4().hex}"
+        storage, staging_path = filesystem.locate(self._spark, staging)
+        try:
+            with session_settings(rows.sparkSession, _UNSORTED_SPLIT):
+                rows.withColumn("_table", to).write.parquet(staging, partitionBy="_table")
+            for table, folder in folders.items():
+                storage.mkdirs(staging_path.suffix(f"/_table={table}"))
+                filesystem.rename_to_new(self._spark, f"{staging}/_table={table}", f"{self._root}/{folder}")
+        finally:
+            storage.delete(staging_path, True)
+        schemas = {table: StructType([rows.schema[name] for name in columns]) for table, columns in tables.items()}
+        return {table: self._counted(folders[table], schemas[table]) for table in tables}
 
 
 def open_warehouse(spark: SparkSession, target: str, options: Mapping[str, str] | None = None) -> Warehouse:
@@ -134,5 +229,11 @@ def open_warehouse(spark: SparkSession, target: str, options: Mapping[str, str]
     """
     if not target.startswith("jdbc:"):
         return FolderWarehouse(spark, target)
-    credentials = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return JdbcWarehouse(spark, target, {**credentials, **(options or {})})
+    return JdbcWarehouse(spark, target, {**credentials_from_environment(), **(options or {})})
+
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """Plain Parquet files, or the warehouse table whose folder is at ``location``."""
+    root, _, name = location.rstrip("/").rpartition("/")
+    warehouse = FolderWarehouse(spark, root or ".")
+    return warehouse.read(name) if name in warehouse.tables() else spark.read.parquet(location)

@@ -9,14 +9,22 @@ from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.session import parallelism, session_settings
-from tallyhouse.sources.versioned import KeyedTable, VersionedTable
+from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.warehouse import FolderChanges, FolderWarehouse
 
 REFRESH_INTERVAL = "2 minutes"
 
+# A running job removes its own superseded parts after this many refreshes, which gives readers a day.
+RETAINED_REFRESHES = 720
+
+# Up to this many changed sections are named in the scan of the totals, which can then skip the others.
+_MAX_NAMED_SECTIONS = 1000
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +43,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.warehouse = FolderWarehouse(spark, folder, retain_commits=RETAINED_REFRESHES)
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -69,6 +78,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def is_new_batch(self, changes: FolderChanges, table: str, batch_id: int) -> bool:
+        """Within ``foreachBatch``, claim the batch for these changes. False if it is a replay."""
+        return changes.claim_batch(table, self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
+
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
@@ -109,38 +122,43 @@ class TotalsJob(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """One row per value of ``keys``."""
 
-    @property
-    def totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", self.keys)
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.publish)}
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
-        self.totals.merge(changed, batch_id)
+        with self.warehouse.changes() as changes:
+            if self.is_new_batch(changes, "totals", batch_id):
+                self.store(changed, changes)
+            else:
+                # A replayed batch must still be computed, or its state is not committed.
+                changed.write.save(format="noop", mode="append")
+
+    def store(self, changed: DataFrame, changes: FolderChanges) -> None:
+        changes.merge("totals", changed, self.keys)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.warehouse.read("totals")
 
 
 class ReportJob(TotalsJob):
-    """Also keeps a report that needs windows over the totals, redoing only the sections that changed."""
+    """Also keeps a report that needs windows over the totals, redoing only the sections that changed.
 
-    section: str
+    A section is a value of the first key, by which the stored totals are sorted. It is never null.
+    """
 
     @abstractmethod
     def report(self, groups: DataFrame) -> DataFrame:
         """The report's rows for whole sections of the totals."""
 
-    @property
-    def reports(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/report", [self.section])
-
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        super().publish(changed, batch_id)
-        sections = self.totals.merges.read_version(batch_id).select(self.section).distinct()
-        affected = join_lookup(self.totals.read(), sections, [self.section], "left_semi")
-        self.reports.merge(self.report(affected), batch_id)
+    def store(self, changed: DataFrame, changes: FolderChanges) -> None:
+        section = self.keys[0]
+        sections = changes.merge("totals", changed, self.keys).select(section).distinct()
+        named = [row[section] for row in sections.take(_MAX_NAMED_SECTIONS + 1)]
+        if len(named) <= _MAX_NAMED_SECTIONS:
+            affected = changes.read("totals", F.col(section).isin(named))
+        else:
+            affected = join_lookup(changes.read("totals"), sections, [section], "left_semi")
+        changes.merge("report", self.report(affected), [section])
 
     def result(self) -> DataFrame:
-        return self.reports.read()
+        return self.warehouse.read("report")

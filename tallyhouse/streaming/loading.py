@@ -4,29 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.jobs.publish import check_records, read_validated, split_by_verdict
 from tallyhouse.operators.cleaning import STANDARD, Reading, clean_feed, clean_sales
 from tallyhouse.operators.duplicates import latest_versions
 from tallyhouse.operators.quality import reason_counts, with_pct
-from tallyhouse.operators.validation import accepted_rows, rejected_rows, rejoin, validate, validate_as_sent
+from tallyhouse.operators.validation import accepted_rows, rejected_rows, validate, validate_as_sent
 from tallyhouse.schema import FIELDS, LINE_KEY
-from tallyhouse.sources.warehouse import REJECTED, SALES
+from tallyhouse.sources.tables import SALES
 from tallyhouse.streaming.job import StreamJob, TotalsJob
 
 
 class IncrementalLoad(StreamJob):
-    """Adds the records of newly landed sales files to the accepted and the rejected table."""
+    """Adds the records of newly landed sales files to the accepted and the rejected table of a folder warehouse.
 
-    def __init__(self, spark: SparkSession, folder: str, reading: Reading = STANDARD) -> None:
+    Rows that are already there stay, and each batch reaches both tables at once. After a full load has
+    replaced the tables, the stream refuses to go on, since the files that it has seen are no longer in
+    them; under another ``name`` it starts afresh with all landed files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reading: Reading = STANDARD, name: str = "load") -> None:
         super().__init__(spark, folder)
         self.reading = reading
+        self.name = name
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        validated = validate(clean_sales(stream, self.reading))
-        tables = {SALES: accepted_rows(validated), REJECTED: rejected_rows(validated)}
-        return {name: self.appending_to(name, rows) for name, rows in tables.items()}
+        return {self.name: check_records(stream, self.reading).writeStream.foreachBatch(self.store)}
+
+    def store(self, checked: DataFrame, batch_id: int) -> None:
+        with self.warehouse.changes() as changes:
+            if self.is_new_batch(changes, SALES, batch_id):
+                changes.append_split(*split_by_verdict(checked))
 
     def result(self) -> DataFrame:
-        return rejoin(self.appended(SALES), self.appended(REJECTED))
+        return read_validated(self.warehouse)
 
 
 class QualityMonitor(TotalsJob):

@@ -9,6 +9,7 @@ from tallyhouse.models.least_squares import LinearModel
 from tallyhouse.models.profit import PROFIT, with_prediction
 from tallyhouse.models.scorer import SalesScorer, merge_points, training_points
 from tallyhouse.operators.cleaning import clean_feed
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.validation import IS_REJECTED, accepted_rows, validate
 from tallyhouse.schema import FEATURES, FIELDS, MEASURES
 from tallyhouse.streaming.job import HistoryJob, StreamJob
@@ -63,7 +64,7 @@ class Retraining(HistoryJob):
 
     Version N of the models is fitted on ``history`` and the batches before N, so no line is scored by
     a model that has seen it, and a replayed batch finds the same version again. Lines are summed up
-    into training points once, as they arrive; a refit reads those and never the warehouse.
+    into one table of training points as they arrive; a refit reads that and never the warehouse.
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -86,10 +87,15 @@ class Retraining(HistoryJob):
         return self.table("scores").read_all()
 
     def _refit(self, version: int, new_lines: DataFrame) -> None:
-        if version in self.table("models").versions():
+        if self.table("models").has(version):
             return
-        points = self.table("points")
-        points.write(training_points(new_lines), version)
-        scorer = SalesScorer.fit_points(merge_points(points.read_all()))
+        with self.warehouse.changes() as changes:
+            if changes.claim_batch("points", "refits", version):
+                points = training_points(new_lines)
+                if version:
+                    known = join_lookup(changes.read("points"), points.select(*FEATURES), FEATURES, "left_semi")
+                    points = merge_points(points.unionByName(known))
+                changes.merge("points", points, FEATURES)
+        scorer = SalesScorer.fit_points(self.warehouse.read("points"))
         self.table("detectors").write(scorer.detector.to_frame(self.spark), version)
         self.table("models").write(scorer.model.to_frame(self.spark), version)

@@ -40,7 +40,6 @@ class DailyTopProducts(ReportJob):
     """Each day's best sellers. All products' totals are kept, because returns can reorder any list."""
 
     keys = ("sent_day", "product_name")
-    section = "sent_day"
     k = 10
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -61,7 +60,6 @@ class SenderStretches(ReportJob):
     """
 
     keys = ("row_id", "slot")
-    section = "row_id"
     max_gap_seconds = 120
 
     def aggregate(self, stream: DataFrame) -> DataFrame:

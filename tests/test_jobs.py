@@ -1,15 +1,17 @@
 import logging
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.combine import combine
 from tallyhouse.jobs.load import load_branch_lines, load_sales_file
-from tallyhouse.jobs.merge import OrderLineTable
+from tallyhouse.jobs.merge import merge_feed, retry_rejected
 from tallyhouse.jobs.monthly import OPENING_DELIVERY, MonthlyTable
-from tallyhouse.jobs.publish import LoadCounts
+from tallyhouse.jobs.publish import DATE_AS_SENT, LoadCounts, check_records, publish_checked
 from tallyhouse.jobs.quarantine import load_with_quarantine, retry_quarantined
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.scoring import score_and_publish
@@ -17,26 +19,29 @@ from tallyhouse.operators.validation import REASONS
 from tallyhouse.schema import FIELDS
 from tallyhouse.sources.datasets import read_history
 from tallyhouse.sources.sales_csv import SALES_FILE
-from tallyhouse.sources.text_lines import read_lines
-from tallyhouse.sources.warehouse import (
+from tallyhouse.sources.tables import (
     COMBINED,
     COMBINED_REJECTED,
     PREDICTIONS,
     QUARANTINE,
     REJECTED,
     SALES,
-    FolderWarehouse,
+    UNUSABLE_FEED,
 )
+from tallyhouse.sources.text_lines import read_lines
+from tallyhouse.sources.warehouse import FolderWarehouse
 from tests.builders import column, feed, lines, records, sales_file
 from tests.compare import assert_same_rows, data_files, tuples
 
 
 def failing_at(warehouse, broken_table):
     class Failing(FolderWarehouse):
-        def replace(self, table, rows):
-            if table == broken_table:
-                raise OSError("disk full")
-            super().replace(table, rows)
+        @contextmanager
+        def changes(self):
+            with super().changes() as changes:
+                yield changes
+                if broken_table in changes.tables:
+                    raise OSError("disk full")
 
     return Failing(warehouse.spark, warehouse.root)
 
@@ -45,7 +50,7 @@ def test_a_clean_load_leaves_nothing_of_a_dirty_one(spark, warehouse, tmp_path):
     counts = load_sales_file(spark, sales_file(tmp_path / "dirty.csv", {}, {}, {"segment": "VIP"}), warehouse)
     assert (counts.n_input, counts.n_accepted, counts.n_rejected) == (3, 2, 1)
     assert warehouse.read(SALES).columns == list(FIELDS)
-    assert warehouse.read(REJECTED).columns == [*FIELDS, REASONS]
+    assert warehouse.read(REJECTED).columns == [*FIELDS, REASONS, DATE_AS_SENT]
 
     load_sales_file(spark, sales_file(tmp_path / "clean.csv", {"order_id": "new"}), warehouse)
     assert column(warehouse.read(SALES), "order_id") == ["new"]
@@ -132,18 +137,42 @@ def test_recovered_records_move_once_even_after_a_stop(spark, warehouse):
     assert tuples(still_waiting) == [(4, "10", "Invalid Segment: VIP")]
 
 
-def test_merging_the_same_feed_again_changes_no_line(spark, tmp_path):
-    table = OrderLineTable(spark, str(tmp_path))
-    table.initialize(lines(spark, {}, {}, {"order_id": "O2"}))
+def test_rejects_of_an_ordinary_load_move_once_even_after_a_stop(spark, warehouse, tmp_path):
+    late = {"order_date": "2025-01-03", "sales": "$7"}
+    rows = [{}, late, late, {"segment": "CONSUMER "}, {"order_date": "2025-01-04", "segment": "VIP"}]
+    load_sales_file(spark, sales_file(tmp_path / "sales.csv", *rows), warehouse)
+    with pytest.raises(OSError, match="disk full"):
+        retry_rejected(failing_at(warehouse, REJECTED))
+    assert [retry_rejected(warehouse), retry_rejected(warehouse)] == [3, 0]
+    stored = warehouse.read(SALES).select(F.day("order_date"), "segment", "sales")
+    assert_same_rows(stored, [(2, "Consumer", 10), (3, "Consumer", 7)] * 2)
+    assert warehouse.read(SALES).columns == list(FIELDS)
+    assert column(warehouse.read(REJECTED), REASONS) == ["Invalid Segment: VIP"]
+
+
+def test_a_load_computes_its_records_once(spark, warehouse):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    sent = records(spark, {}, {}, {"segment": "VIP"})
+    assert publish_checked(warehouse, check_records(sent.mapInArrow(counted, sent.schema))) == LoadCounts(2, 1)
+    assert n_computed.value == 3
+
+
+def test_merging_the_same_feed_again_changes_no_line(spark, warehouse):
+    warehouse.replace(SALES, lines(spark, {}, {}, {"order_id": "O2"}))
     unusable = {"order_id": "O2", "segment": "x"}
     sent = feed(spark, {"sales": 2}, {"sales": 3, "sent_at": None}, {"order_id": "O3"}, unusable)
-    table.merge(sent)
-    merged = table.read()
-    expected = [("O1", 2, "updated"), ("O2", 10, "kept"), ("O3", 10, "inserted")]
-    assert_same_rows(merged.select("order_id", "sales", "outcome"), expected)
-    assert column(table.unusable.read_latest(), REASONS) == ["Invalid Segment: x"]
-    table.merge(sent)
-    assert_same_rows(table.read().select(*FIELDS), merged.select(*FIELDS))
+    assert_same_rows(merge_feed(warehouse, sent).select("order_id", "outcome"), [("O1", "updated"), ("O3", "inserted")])
+    merged = warehouse.read(SALES)
+    assert_same_rows(merged.select("order_id", "sales"), [("O1", 2), ("O2", 10), ("O3", 10)])
+    merge_feed(warehouse, sent)
+    assert_same_rows(warehouse.read(SALES), merged)
+    assert column(warehouse.read(UNUSABLE_FEED), REASONS) == ["Invalid Segment: x"]
 
 
 def test_a_delivery_touches_only_its_months_and_can_be_repeated(spark, tmp_path):
@@ -158,7 +187,7 @@ def test_a_delivery_touches_only_its_months_and_can_be_repeated(spark, tmp_path)
     assert before.items() < data_files(table.path).items()
     assert table.read().count() == 4
     assert_same_rows(
-        table.totals.read().drop("profit"),
+        table.totals().drop("profit"),
         [("2024-12", 1, 0, 1, 10), ("2025-01", 1, 1, 2, 20), ("2025-03", 0, 1, 1, Decimal(0))],
     )
 

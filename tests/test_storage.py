@@ -1,19 +1,24 @@
+import gzip
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.publish import publish
 from tallyhouse.session import parallelism, session_settings
+from tallyhouse.sources.database import JdbcWarehouse
 from tallyhouse.sources.datasets import read_history
 from tallyhouse.sources.filesystem import matching_paths
 from tallyhouse.sources.sales_csv import SALES_FILE, append_csv, archive_files, read_csv
+from tallyhouse.sources.tables import IncompleteWriteError
 from tallyhouse.sources.text_lines import read_lines
-from tallyhouse.sources.versioned import KeyedTable, VersionedTable
-from tallyhouse.sources.warehouse import FolderWarehouse, IncompleteWriteError, open_warehouse
+from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.warehouse import ConflictError, FolderWarehouse, open_warehouse
 from tallyhouse.workspace import scratch_folder, temporary_folder
 from tests.builders import column, sales_file
 from tests.compare import assert_same_rows, data_files, tuples
@@ -24,10 +29,30 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.op
 def test_quotes_commas_and_line_breaks_stay_inside_their_field(spark, tmp_path):
     names = ['Shelf 24", Oak', "two\nlines", " padded\\"]
     path = sales_file(tmp_path / "sales.csv", *({"product_name": name} for name in names))
-    rows = read_csv(spark, path, SALES_FILE, multi_line=True)
+    rows = read_csv(spark, path, SALES_FILE)
     assert tuples(rows.select("product_name", "profit")) == [(name, "1") for name in names]
 
 
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
+    folder = tmp_path / "sales files"
+    plain = Path(sales_file(folder / "plain.csv", *({"row_id": n, "product_name": "24in"} for n in range(500))))
+    plain.write_bytes(plain.read_bytes().replace(b"24in", b'24"'))
+    sales_file(folder / "100% broken up.csv", {"row_id": 500, "profit": "1\n2"}, {"row_id": "\n501"})
+    with session_settings(spark, SMALL_BLOCKS):
+        rows = read_csv(spark, str(folder), SALES_FILE)
+        assert len(set(column(rows, F.spark_partition_id()))) > 5
+        assert sorted(map(int, column(rows, "row_id"))) == list(range(502))
+        assert set(column(rows, "profit")) == {"1", "1\n2"}
+
+
+def test_a_quote_that_is_never_closed_fails_instead_of_swallowing_records(spark, tmp_path):
+    # The file is deliberately broken, made up for the test.
+    path = Path(sales_file(tmp_path / "sales.csv", {"product_name": "open"}, {}, {}))
+    path.write_bytes(path.read_bytes().replace(b"open", b'"open'))
+    with pytest.raises(SparkRuntimeException, match="never closed"):
+        read_csv(spark, str(path), SALES_FILE).count()
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     path = sales_file(tmp_path / "sales.csv", *({"row_id": n} for n in range(500)))
     with session_settings(spark, SMALL_BLOCKS):
@@ -48,22 +73,22 @@ def test_appending_leaves_earlier_files_untouched(spark, tmp_path):
     assert before.items() < data_files(tmp_path).items()
 
 
-def test_archived_files_keep_their_bytes(spark, tmp_path):
-    contents = {b"a,b\r\n" + b'"x\ny",caf\xe9\r\n\n' * 1000, b"a,b\n1,2\n"}
-    (tmp_path / "in").mkdir()
-    for number, content in enumerate(contents):
-        (tmp_path / "in" / f"{number}.csv").write_bytes(content)
+def test_archived_files_keep_their_names_and_bytes_at_any_size(spark, tmp_path):
+    contents = {
+        "east/marked 100%.csv": b"\xef\xbb\xbfa,b\r\n1,2",
+        "west/marked 100%.csv": b"a,b\r\n" + b'"x\ny",caf\xe9\r\n\n' * 1_000_000,
+        "west/packed.csv.gz": gzip.compress(b"a,b\n1,2\n"),
+        "west/empty.csv": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    archive = tmp_path / "raw copy"
     with session_settings(spark, SMALL_BLOCKS):
-        archive_files(spark, str(tmp_path / "in"), str(tmp_path / "archive"), multi_line=True, piece_bytes=2000)
-        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2000"
-    assert set(data_files(tmp_path / "archive").values()) == contents
-
-
-def test_a_large_file_is_archived_in_pieces_that_load_like_the_whole(spark, tmp_path):
-    path, archive = sales_file(tmp_path / "sales.csv", *({"row_id": n} for n in range(500))), str(tmp_path / "archive")
-    archive_files(spark, path, archive, piece_bytes=2000)
-    assert len(data_files(archive)) > 5
-    assert_same_rows(read_csv(spark, archive, SALES_FILE), read_csv(spark, path, SALES_FILE))
+        archive_files(spark, str(tmp_path / "in" / "*"), str(archive))
+    assert {str(path.relative_to(archive)): path.read_bytes() for path in archive.glob("*/*")} == contents
+    with pytest.raises(FileExistsError):
+        archive_files(spark, str(tmp_path / "in" / "east"), str(archive))
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -89,6 +114,58 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes" / "keep.txt").exists()
 
 
+def test_a_plain_parquet_folder_becomes_the_start_of_a_table(spark, warehouse):
+    spark.range(2).write.parquet(warehouse.path("numbers"))
+    warehouse.append("numbers", spark.range(2, 3))
+    assert sorted(column(warehouse.read("numbers"), "id")) == [0, 1, 2]
+
+
+def test_a_write_that_fails_in_a_task_changes_no_table_of_its_block(spark, warehouse):
+    for table in ("first", "second"):
+        warehouse.replace(table, spark.range(3))
+    with pytest.raises(SparkRuntimeException, match="stopped"), warehouse.changes() as changes:
+        changes.replace("first", spark.range(9))
+        changes.replace("second", spark.range(8).where(F.assert_true(F.col("id") < 7, "stopped").isNull()))
+    assert warehouse.read("first").count() == warehouse.read("second").count() == 3
+
+
+def test_a_table_can_be_published_onto_itself(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    earlier = warehouse.read("numbers")
+    assert sorted(column(publish(warehouse, "numbers", earlier.selectExpr("id + 1 AS id")), "id")) == [1, 2, 3]
+    assert sorted(column(earlier, "id")) == [0, 1, 2]
+
+
+def test_writers_may_overlap_on_different_tables_but_not_on_one(spark, warehouse):
+    with warehouse.changes() as changes:
+        changes.replace("slow", spark.range(1))
+        warehouse.replace("quick", spark.range(2))
+    with pytest.raises(ConflictError), warehouse.changes() as changes:
+        changes.append("quick", spark.range(5))
+        warehouse.append("quick", spark.range(1))
+    assert (warehouse.count("slow"), warehouse.count("quick")) == (1, 3)
+
+
+@pytest.mark.parametrize("row_id", ["n", "if(n % 3 = 0, 7, n)", "if(n % 3 = 0, NULL, n * n)", "NULL::BIGINT"])
+def test_a_database_is_asked_for_bounds_and_read_in_even_slices(spark, row_id):
+    """DuckDB answers the SQL that would go to the database."""
+    engine = duckdb.connect()
+    engine.execute(f"CREATE TABLE sales AS SELECT {row_id} AS row_id, n % 1000 AS quantity FROM range(9000) AS t(n)")
+    sources, slices = [], []
+
+    class Recorded(JdbcWarehouse):
+        def _load(self, source, conditions=None):
+            sources.append(source)
+            slices.extend(conditions or ())
+            return spark.createDataFrame(pa.table(engine.sql(f"FROM {source} LIMIT {int(source != 'sales')}")))
+
+    database = Recorded(spark, "jdbc:example:sales", connections=6, min_slice_rows=10)
+    database.read("sales")
+    sizes = [engine.sql(f"SELECT count(*) FROM sales WHERE {condition}").fetchall()[0][0] for condition in slices]
+    assert sum(sizes) == database.count("sales") == 9000 and max(sizes) <= 1.25 * 9000 / 6
+    assert 'MIN("row_id")' in sources[1]
+
+
 def test_publishing_fails_if_rows_go_missing(spark, tmp_path):
     class LossyWarehouse(FolderWarehouse):
         def replace(self, table, rows):
@@ -131,19 +208,42 @@ def test_a_version_counts_only_when_finished_and_then_stays(spark, tmp_path):
     assert_same_rows(table.read_all(), [(0,), (5,)])
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_merges_replace_whole_keys_whenever_the_table_compacts(spark, tmp_path, compact_every):
+def merge(warehouse, rows, batch_id):
+    with warehouse.changes() as changes:
+        if changes.claim_batch("table", "stream", batch_id):
+            changes.merge("table", rows, ["key"])
+
+
+@pytest.mark.parametrize("fan_in", [2, 3, 100])
+def test_merges_replace_whole_keys_whenever_parts_are_folded(spark, tmp_path, fan_in):
     def rows(*pairs):
-        return spark.createDataFrame(pairs, "key string, value int")
-
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
-    table.initialize(rows(("kept", 0), ("kept", 0), ("a", 0), ("a", 0), (None, 0)))
-    table.merge(rows(("a", 1), ("b", 1)))
-    table.merge(rows(("b", 2), ("b", 3), (None, 2)))
-    table.merge(rows(("c", 4)))
-    table.merge(rows(("b", 9)), version=1)
-    table.initialize(rows(("again", 0)))
-    assert_same_rows(table.read(), [("kept", 0), ("kept", 0), ("a", 1), ("b", 2), ("b", 3), (None, 2), ("c", 4)])
+        return spark.createDataFrame(pa.table(list(zip(*pairs)), ["key", "value"]))
+
+    warehouse = FolderWarehouse(spark, str(tmp_path), fan_in)
+    warehouse.replace("table", rows(*[("kept", 0)] * 5, ("a", 0), ("a", 0), (None, 0)))
+    merge(warehouse, rows(("a", 1), ("b", 1)), 0)
+    warehouse.append("table", rows(("kept", 5), ("b", 5), ("a", 5)))
+    merge(warehouse, rows(("b", 2), ("b", 3), (None, 2)), 1)
+    merge(warehouse, rows(("c", 4)), 2)
+    merge(warehouse, rows(("b", 9)), 1)
+    expected = [*[("kept", 0)] * 5, ("kept", 5), ("a", 1), ("a", 5), ("b", 2), ("b", 3), (None, 2), ("c", 4)]
+    assert_same_rows(warehouse.read("table"), expected)
+    assert warehouse.count("table") == len(expected)
+
+
+def test_many_small_merges_never_rewrite_a_large_table_and_leave_few_folders(spark, tmp_path):
+    FolderWarehouse(spark, str(tmp_path)).replace("table", spark.range(0))
+    (foreign,) = (tmp_path / "table").iterdir()
+    warehouse = FolderWarehouse(spark, str(tmp_path), retain_commits=2)
+    warehouse.replace("table", spark.range(100_000).selectExpr("id AS key", "-1 AS batch"))
+    (base,) = warehouse.parts("table")
+    for batch_id in range(36):
+        merge(warehouse, spark.sql(f"SELECT {batch_id % 30}L AS key, {batch_id} AS batch"), batch_id)
+        assert warehouse.parts("table")[0] == base and len(warehouse.parts("table")) <= 12
+    merge(warehouse, spark.sql("SELECT 0L AS key, 99 AS batch"), 7)
+    assert_same_rows(warehouse.read("table").where("batch >= 0"), [(number % 30, number) for number in range(6, 36)])
+    assert warehouse.count("table") == 100_000
+    assert foreign.exists() and len(list((tmp_path / "table").iterdir())) <= 20
 
 
 def test_a_temporary_folder_takes_only_itself_away(spark):

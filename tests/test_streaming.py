@@ -1,5 +1,6 @@
 """Stops, replays and late rows. The final results on whole datasets are compared with SQL elsewhere."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -8,16 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.load import load_sales_file
 from tallyhouse.models.anomalies import AnomalyDetector
 from tallyhouse.models.profit import PROFIT
+from tallyhouse.models.scorer import training_points
+from tallyhouse.operators.cleaning import FEED_FORMS
 from tallyhouse.plans import live
 from tallyhouse.schema import FEATURES
 from tallyhouse.sources.datasets import read_export, read_feed, read_history
 from tallyhouse.sources.feed import stream_feed
+from tallyhouse.sources.sales_csv import FEED_FILE, SALES_FILE, append_csv, stream_csv
+from tallyhouse.sources.tables import REJECTED, SALES
 from tallyhouse.streaming import loading, scoring, totals
 from tallyhouse.streaming.replay import deliveries
-from tests.builders import column, feed, lines
-from tests.compare import assert_same_rows, matrix, run_sql, sql_of, tuples
+from tests.builders import column, feed, lines, sales_file
+from tests.compare import assert_same_rows, matrix, physical_plan, run_sql, sql_of, tuples
 
 
 def deliver(job, rows):
@@ -58,6 +64,48 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path, plan, jo
     assert_same_rows(new_job().result(), run_sql(sql_of(plan), awkward_dir))
 
 
+def test_a_stream_adds_to_a_loaded_table_and_stops_once_that_is_replaced(spark, warehouse, tmp_path):
+    full = sales_file(tmp_path / "full.csv", *({"row_id": n} for n in range(100)), {"segment": "VIP"})
+
+    def stream(file_name, **options):
+        sales_file(tmp_path / "landing" / file_name, {"product_name": "two\nlines"})
+        job = loading.IncrementalLoad(spark, warehouse.root, **options)
+        job.run(stream_csv(spark, str(tmp_path / "landing"), SALES_FILE))
+
+    load_sales_file(spark, full, warehouse)
+    stream("first.csv")
+    assert (warehouse.read(SALES).count(), warehouse.read(REJECTED).count()) == (101, 1)
+    load_sales_file(spark, full, warehouse)
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        stream("second.csv")
+    assert warehouse.read(SALES).count() == 100
+    stream("third.csv", name="afresh")
+    assert warehouse.read(SALES).count() == 103
+
+
+def test_the_feeds_headerless_files_stream_like_they_load(spark, awkward_dir, tmp_path):
+    landing, job = str(tmp_path / "landing"), loading.IncrementalLoad(spark, str(tmp_path), FEED_FORMS)
+    append_csv(read_feed(spark, awkward_dir).select(*FEED_FILE.names), landing, header=False)
+    job.run(stream_csv(spark, landing, FEED_FILE, header=False))
+    assert_same_rows(job.result(), run_sql(sql_of("load_headerless_feed"), awkward_dir))
+
+
+def test_a_report_scans_only_the_sections_that_changed(spark, tmp_path):
+    plans = []
+
+    class Watched(totals.DailyTopProducts):
+        def report(self, groups):
+            plans.append(physical_plan(groups))
+            return super().report(groups)
+
+    job = Watched(spark, str(tmp_path))
+    for day in ("2025-01-02", "2025-01-03"):
+        deliver(job, feed(spark, {"sent_at": day}))
+    scans = re.findall(r"PushedFilters: (.*)", plans[-1])
+    assert scans and all("EqualTo(sent_day,2025-01-03)" in pushed for pushed in scans)
+    assert job.result().count() == 2
+
+
 def test_deliveries_cover_every_row_once(spark):
     rows = spark.range(-5, 95).union(spark.range(2**62, 2**62 + 3))
     parts = [column(part, "id") for part in deliveries(rows, "id", 3)]
@@ -122,6 +170,8 @@ def test_retraining_learns_from_usable_lines_of_earlier_batches_only(spark, tmp_
     scored = job.result().select("model_version", "predicted_profit")
     assert_same_rows(scored, [(0, None)] * 41 + [(1, 41.0)])
     assert job.table("models").versions() == [0, 1, 2] and job.table("arrivals").read_all().count() == 41
+    deliver(job, feed(spark, {"feed_seq": 100, "sales": 20.5, "profit": 3}))
+    assert_same_rows(job.warehouse.read("points"), training_points(job.table("arrivals").read_all()))
 
 
 def test_retrained_models_beat_the_mean_on_unseen_lines(spark, data_dir):
