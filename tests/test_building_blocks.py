@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import components, joins
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.quantiles import group_percentiles, percentile, smallest_covering
@@ -105,3 +106,19 @@ def test_components_join_long_chains_hubs_and_cycles(spark):
 
     found = component_roots(frame(spark, a=[a for a, _ in edges], b=[b for _, b in edges]))
     assert_same_rows(found, [(node, least) for node, least in root.items() if node != least])
+
+
+def test_a_hubs_links_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    links = spark.range(0, 9000, numPartitions=9).selectExpr("10000L AS high", "id AS low")
+    tasks = set()
+
+    def watched(*arguments):
+        joined = join_lookup(*arguments)
+        tasks.update(tuples(joined.select(F.spark_partition_id())))
+        return joined
+
+    monkeypatch.setattr(components, "join_lookup", watched)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        components._small_star(links)
+    assert len(tasks) > 1
