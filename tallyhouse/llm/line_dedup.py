@@ -57,7 +57,7 @@ def dedupe_lines(
 
 
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
+    return F.btrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.pretokens import PORTION_BYTES, ChunkMemo, Chunks, splits_by_pattern
 from tallyhouse.llm.token_files import PLACE_FIELDS, IndexPart, create_file, index_file, open_file, part_of, shard_file
 from tallyhouse.llm.workers import PerWorker, read_vocabulary, ship_package
-from tallyhouse.sources.filesystem import locate
+from tallyhouse.sources.filesystem import full_uri, matching_paths
 
 _PLACE_SCHEMA = "shard long, offset long, n_tokens long"
 _IDS_PER_BATCH = 2**20
@@ -53,10 +53,9 @@ def write_token_store(
     non-null id. There are at most ``n_shards`` shards, by default as many as shuffle partitions.
     """
     spark = docs.sparkSession
-    filesystem, path = locate(spark, folder)
-    if filesystem.exists(path) and len(filesystem.listStatus(path)):
+    if matching_paths(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
-    folder = filesystem.makeQualified(path).toUri().toASCIIString().rstrip("/")
+    folder = full_uri(spark, folder)
     content = read_vocabulary(tokenizer_path)
     highest_id = max(end_id, *Tokenizer.from_buffer(content).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"

@@ -71,7 +71,8 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(url_host(url), r"\A(?:.*@)?(?:www\.)?|\.?(?::80|:443)?\z", "")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda setting: (setting != "") & ~setting.rlike(_TRACKING))
     query = F.concat(F.lit("?"), null_if_empty(F.array_join(F.sort_array(parameters), "&")))
-    return F.concat(null_if_empty(host), F.rtrim(url_path(url), F.lit("/")), F.coalesce(query, F.lit("")))
+    path = F.regexp_replace(url_path(url), r"(?<!/)/++\z", "")
+    return F.concat(null_if_empty(host), path, F.coalesce(query, F.lit("")))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.filesystem import locate
+from tallyhouse.sources.filesystem import create_small_file
 from tallyhouse.workspace import scratch_folder
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
@@ -31,10 +31,7 @@ def ship_package(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     location = f"{scratch_folder(spark, 'code')}/{package.name}-tasks.zip"
-    filesystem, path = locate(spark, location)
-    stream = filesystem.create(path)
-    stream.write(content.getvalue())
-    stream.close()
+    create_small_file(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied_contexts.add(spark.sparkContext)
 

@@ -32,7 +32,8 @@ def test_every_row_gets_a_prediction_and_letterless_ones_none(spark, corpus_dir)
 
 
 def test_held_out_accuracy(spark, data_dir):
-    unseen = queries.predicted_languages(spark, data_dir).where("held_out").join(read_documents(spark, data_dir), "doc_id")
+    predicted = queries.predicted_languages(spark, data_dir)
+    unseen = predicted.where("held_out").join(read_documents(spark, data_dir), "doc_id")
     assert np.mean(column(unseen, F.col("lang") == F.col("lang_pred"))) > 0.99
 
 

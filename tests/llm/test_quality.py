@@ -86,7 +86,8 @@ def test_a_third_of_junk_copies_does_not_spoil_the_references(spark, clean):
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, data_dir):
-    labelled = queries.quality_verdicts(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labelled = queries.quality_verdicts(spark, data_dir).join(labels, "doc_id")
     shares = labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     kept = dict(tuples(shares))
     assert kept[1] > 0.99 and kept[0] < 0.05
