@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_base_counts(spark, corpus_dir):
 
 
 def test_distances_by_hand(spark):
-    reference = Reference("xx", [0.5, 0.5, 0, 0, 0, 0], ["the", "of"], [0.2, 0.1])
+    reference = Reference("xx", 100, [0.5, 0.5, 0, 0, 0, 0], ["the", "of"], [0.2, 0.1])
     judged = judge_quality(documents(spark, ["the Cat, the 7 %"]), [reference])
     by_class = plain_distance([8 / 16, 4 / 16, 1 / 16, 1 / 16, 1 / 16, 1 / 16], reference.classes)
     by_word = plain_distance([0.4, 0, 0.6], [0.2, 0.1, 0.7])
@@ -85,6 +85,12 @@ def test_a_third_of_junk_copies_does_not_spoil_the_references(spark, clean):
     assert column(judged, "kept") == [True] * 60 + [False] * 30
 
 
+def test_one_junk_document_in_a_language_of_its_own_vouches_for_no_other(spark, clean):
+    junk = prose(106, 300).upper()
+    judged = judge_quality(clean.union(documents(spark, [junk, junk], lang=["rare", "en"])))
+    assert column(judged, "kept") == [True] * 61 + [False]
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     labelled = queries.quality_verdicts(spark, data_dir).join(labels, "doc_id")
