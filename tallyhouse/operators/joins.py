@@ -42,7 +42,7 @@ def join_lookup(
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str = "merge"
 ) -> DataFrame:
-    """A shuffled inner, left, semi or anti join, of which nothing passes through the driver but the hot keys.
+    """A shuffled inner, left, semi or anti join, for which nothing is collected but the hot keys.
 
     One more scan of ``rows`` finds those keys. Their rows are salted over many tasks, and only their
     lookup rows are repeated for each salt. ``strategy`` is Spark's join hint, ``merge`` or ``shuffle_hash``.

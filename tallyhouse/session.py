@@ -18,7 +18,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in the driver's own process."""
+    """Whether all tasks run in the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
