@@ -140,7 +140,8 @@ class _Verifier:
         self._minhash, self._threshold = minhash, threshold
 
     def links(self, tiles: DataFrame) -> DataFrame:
-        dealt = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("probes"))
+        # In a total order, a task that is run again gives the very links of its first attempt.
+        dealt = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("probes"), "node", "line")
         return dealt.mapInArrow(self._link_batches, LINK_SCHEMA)
 
     def _link_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

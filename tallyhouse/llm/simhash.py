@@ -120,7 +120,8 @@ def close_pairs(points: DataFrame, radius: int, shard_points: int = 2**20, max_s
                 yield pa.record_batch({"shard": [shard, shard], "visits": [False, True], "points": packs})
 
     dealt = points.mapInArrow(deal, "shard long, visits boolean, points binary")
-    shards = dealt.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "visits")
+    # In a total order, a task that is run again gives the very links of its first attempt.
+    shards = dealt.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions(*dealt.columns)
     return shards.mapInArrow(partial(_search_shards, radius=radius), LINK_SCHEMA)
 
 
