@@ -34,16 +34,16 @@ class AnomalyDetector:
     ) -> "AnomalyDetector":
         """Fit a forest, with the exact percentile above which ``contamination`` of the same rows score."""
         with cached(weighted_points(rows, features)) as points:
-            return cls.with_exact_cutoff(IsolationForest.fit_points(points, features), points, contamination)
+            forest = IsolationForest.fit_points(points, features)
+            with cached(points.select(forest.score().alias("score"), "weight")) as scored:
+                return cls.with_exact_cutoff(forest, scored, contamination)
 
     @classmethod
     def with_exact_cutoff(
-        cls, forest: IsolationForest, points: DataFrame, contamination: float = CONTAMINATION
+        cls, forest: IsolationForest, scored: DataFrame, contamination: float = CONTAMINATION
     ) -> "AnomalyDetector":
-        """Interpolate the cutoff among the scores of ``weighted_points``; each distinct point is scored once."""
-        share_normal = 1 - Fraction(str(contamination))
-        with cached(points.select(forest.score().alias("score"), "weight")) as scores:
-            return cls(forest, percentile(scores, F.col("score"), share_normal, F.col("weight")))
+        """Interpolate the cutoff among ``weighted_points`` that have their ``score``. They are read a few times."""
+        return cls(forest, percentile(scored, F.col("score"), 1 - Fraction(str(contamination)), F.col("weight")))
 
     @classmethod
     def with_estimated_cutoff(

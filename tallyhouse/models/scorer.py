@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.anomalies import NORMAL, AnomalyDetector, inliers
+from tallyhouse.models.anomalies import NORMAL, AnomalyDetector
 from tallyhouse.models.isolation_forest import IsolationForest, total_weight, weighted_points
 from tallyhouse.models.least_squares import LeastSquares, LinearModel
 from tallyhouse.models.profit import PROFIT
@@ -66,10 +66,10 @@ class SalesScorer:
         spread = F.greatest(F.col("label_squares") / F.col("weight") - mean * mean, F.lit(0.0))
         with cached(points):
             forest = IsolationForest.fit_points(points, regression.features)
-            detector = AnomalyDetector.with_exact_cutoff(forest, points)
-            normal = inliers(detector.flag(points)).withColumns({regression.label: mean, "spread": spread})
-            with cached(normal.select(*regression.columns, "weight", "spread")) as kept:
-                model = regression.fit_points(kept)
+            with cached(points.withColumn("score", forest.score())) as scored:
+                detector = AnomalyDetector.with_exact_cutoff(forest, scored)
+                normal = scored.where(F.col("score") <= F.lit(detector.cutoff))
+                model = regression.fit_points(normal.withColumns({regression.label: mean, "spread": spread}))
             return cls(detector, model, total_weight(points) - model.n_rows)
 
     def apply(self, lines: DataFrame, predict_anomalies: bool = False) -> DataFrame:

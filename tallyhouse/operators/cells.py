@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number, month_text
 from tallyhouse.functions.measures import line_totals, merged_line_totals
 from tallyhouse.functions.text import null_if_empty
-from tallyhouse.operators.joins import join_lookup, join_on
-from tallyhouse.workspace import materialize
+from tallyhouse.operators.joins import StoredLookup, join_on
 
 CELL = ("category", "region", "segment", "month_no")
 
@@ -35,8 +34,9 @@ class Selections:
     """
 
     def __init__(self, lines: DataFrame, views: DataFrame | None = None) -> None:
-        self.cells = materialize(cell_totals(lines).withColumn("cell_no", F.monotonically_increasing_id()), "cells")
-        self.lines = join_lookup(lines.select("*", month_number()), self.cells.select(*CELL, "cell_no"), CELL)
+        cells = StoredLookup(cell_totals(lines).withColumn("cell_no", F.monotonically_increasing_id()), "cells")
+        self.cells = cells.rows
+        self.lines = cells.add_to(lines.select("*", month_number()), CELL, "cell_no")
 
         masks = self.cells.withColumn("all_mask", F.explode(F.sequence(F.lit(0), F.lit(_N_MASKS - 1))))
         members = masks.withColumns(
@@ -47,13 +47,12 @@ class Selections:
         totals = members.groupBy(*SETTING).agg(F.min("cell_no").alias("first_cell"), *merged_line_totals())
         # Under one mask a cell belongs to one setting, so the mask and the first cell identify it.
         totals = totals.withColumn("setting_no", F.col("first_cell") * _N_MASKS + F.col("all_mask"))
-        stored = materialize(join_on(members.select("cell_no", *SETTING), totals, SETTING), "settings")
-        self.totals = stored.where(F.col("cell_no") == F.col("first_cell")).drop("cell_no", "first_cell")
-        self._members = stored.select("cell_no", "setting_no")
+        self._members = StoredLookup(join_on(members.select("cell_no", *SETTING), totals, SETTING), "settings")
+        self.totals = self._members.rows.where(F.col("cell_no") == F.col("first_cell")).drop("cell_no", "first_cell")
 
     def spread(self, parts: DataFrame) -> DataFrame:
         """Repeat rows that have a ``cell_no`` with the ``setting_no`` of each setting that selects the cell."""
-        return join_lookup(parts, self._members, ["cell_no"])
+        return self._members.add_to(parts, ["cell_no"], "setting_no")
 
     def spread_by(self, key: str, parts: DataFrame) -> DataFrame:
         """Like ``spread``, for one row per ``key`` and cell that is to be grouped by ``key`` and setting.

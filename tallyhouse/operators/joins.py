@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.session import parallelism
+from tallyhouse.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -21,9 +22,27 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0)).alias("n_bytes")
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether ``rows`` are small enough to send to every executor. They are computed to find out."""
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+    return rows.agg(_total_bytes(rows)).first().n_bytes <= max_bytes
+
+
+class StoredLookup:
+    """A scratch table that is measured while it is written, and so can be joined often at no further cost."""
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        size = Observation()
+        self.rows = materialize(rows.observe(size, _total_bytes(rows)), label)
+        self._is_small = size.get["n_bytes"] <= BROADCAST_BYTES
+
+    def add_to(self, rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+        """The inner ``join_lookup`` of ``rows`` with some of this table's columns."""
+        lookup = self.rows.select(*keys, *columns)
+        return join_on(rows, F.broadcast(lookup), keys) if self._is_small else join_salted(rows, lookup, keys)
 
 
 def join_lookup(

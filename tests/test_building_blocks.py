@@ -122,3 +122,12 @@ def test_a_hubs_links_are_joined_in_several_tasks(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         components._small_star(links)
     assert len(tasks) > 1
+
+
+@pytest.mark.parametrize("max_bytes", [10, 10**6])
+def test_a_stored_lookup_is_joined_by_the_size_it_was_written_with(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", max_bytes)
+    lookup = joins.StoredLookup(frame(spark, key=[1, None], name=["one", "none"]), "test")
+    joined = lookup.add_to(frame(spark, key=[1, 1, 2, None]), ["key"], "name")
+    assert ("Broadcast" in physical_plan(joined)) == (max_bytes > 10)
+    assert_same_rows(joined, [(1, "one"), (1, "one"), (None, "none")])
