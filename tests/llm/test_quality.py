@@ -85,6 +85,12 @@ def test_a_third_of_junk_copies_does_not_spoil_the_references(spark, clean):
     assert column(judged, "kept") == [True] * 60 + [False] * 30
 
 
+def test_a_slogan_in_a_third_of_the_documents_does_not_become_common_words(spark, clean):
+    advert = " ".join(f"buy now {word}" for word in prose(107, 400).split())
+    judged = judge_quality(clean.union(documents(spark, [advert] * 30, lang=LANGUAGES[:30])))
+    assert column(judged, "kept")[:60] == [True] * 60
+
+
 def test_one_junk_document_in_a_language_of_its_own_vouches_for_no_other(spark, clean):
     junk = prose(106, 300).upper()
     judged = judge_quality(clean.union(documents(spark, [junk, junk], lang=["rare", "en"])))
