@@ -5,7 +5,7 @@ compared exactly, and union-find joins the verified links into components. The e
 component stays.
 
 Lines are compared in *tiles* of bounded size, which give out only enough links to connect them. A
-large group is first cut into tiles that share one line, which connects near copies in linear time.
+large group is first cut into tiles that overlap a little, which connects near copies in linear time.
 Only the lines left outside its main component are then compared with the whole group, tile by tile.
 """
 
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import code_points, run_offsets, sorted_groups
 from tallyhouse.llm.documents import WHITE_SPACE, document_key, pack, unpack, whole_text
 from tallyhouse.llm.minhash import MinHash, candidate_groups
-from tallyhouse.llm.union_find import LINK_SCHEMA, find_roots, link_batch
+from tallyhouse.llm.union_find import LINK_SCHEMA, find_roots, link_batch, unite
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.workspace import materialize
 
 # A longer line takes several of a tile's places, so tiles are bounded in characters too.
 _CHARS_PER_PLACE = 8192
+# One in this many lines of a large group also joins a second tile.
+_LINES_PER_BRIDGE = 8
+_SHINGLES_AT_ONCE = 4096
 _LINKS_PER_BATCH = 2**16
 
 
@@ -87,8 +90,8 @@ def _with_component(lines: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("node", F.coalesce("root", "line_id")).drop("root")
 
 
-def _block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("group", "line_id"), F.col(n_blocks))
+def _block(n_blocks: str, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("group", "line_id", F.lit(draw)), F.col(n_blocks))
 
 
 def _all_blocks(n_blocks: str) -> Column:
@@ -99,11 +102,13 @@ def _components(suspects: DataFrame, verifier: "_Verifier", tile_lines: int) ->
     """The roots of the lines under all verified links between members of a group."""
     tile_share = F.ceil(F.length("line") / _CHARS_PER_PLACE) / tile_lines
     members = suspects.select("line_id", "line", tile_share.alias("share"), F.explode("groups").alias("group"))
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("n_blocks"), F.min("line_id").alias("anchor"))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("n_blocks"))
     large = materialize(sizes.where(F.col("n_blocks") > 1), "large-groups")
     members = join_lookup(members, large, ["group"], "left").fillna({"n_blocks": 1})
 
-    blocks = F.when(F.col("line_id") == F.col("anchor"), _all_blocks("n_blocks")).otherwise(F.array(_block("n_blocks")))
+    own = _block("n_blocks")
+    second = F.when(F.col("line_id") % _LINES_PER_BRIDGE == 0, _block("n_blocks", draw=1)).otherwise(own)
+    blocks = F.array_distinct(F.array(own, second))
     tiles = members.withColumn("block", F.explode(blocks)).withColumn("node", F.col("line_id"))
     roots = find_roots(verifier.links(_tile_rows(tiles, F.lit(0), F.col("block"), probes=True)))
     if large.isEmpty():
@@ -134,7 +139,7 @@ def _tile_rows(members: DataFrame, row: Column, column: Column, probes: bool) ->
 
 
 class _Verifier:
-    """Compares each probing line of a tile with the tile's other lines, unless they are connected already."""
+    """Compares each probing line of a tile with the tile's other lines."""
 
     def __init__(self, minhash: MinHash, threshold: float):
         self._minhash, self._threshold = minhash, threshold
@@ -145,40 +150,52 @@ class _Verifier:
         return dealt.mapInArrow(self._link_batches, LINK_SCHEMA)
 
     def _link_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = []
+        links, n_links = [], 0
         for tile in sorted_groups(batches, "tile"):
-            links += self._link_tile(tile)
-            if len(links) >= _LINKS_PER_BATCH:
-                yield link_batch(np.array(links))
-                links = []
+            links.append(self._similar_nodes(tile))
+            n_links += len(links[-1]) + 1
+            if n_links >= _LINKS_PER_BATCH:
+                yield link_batch(unite(np.concatenate(links)))
+                links, n_links = [], 0
         if links:
-            yield link_batch(np.array(links))
-
-    def _link_tile(self, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        nodes = tile["node"].to_numpy().copy()
-        shingles = shingle_sets(self._minhash.padded(tile["line"].to_pylist()), self._minhash.shingle_chars)
-        sizes = np.array([len(names) for names in shingles])
-        for probe in range(min(tile["probes"].true_count, len(nodes) - 1)):
-            own, size = shingles[probe], sizes[probe]
-            may_match = (nodes != nodes[probe]) & (np.minimum(sizes, size) / np.maximum(sizes, size) >= self._threshold)
-            others = np.flatnonzero(may_match[probe:]) + probe
-            if not len(others):
-                continue
-            theirs, their_sizes = np.concatenate([shingles[other] for other in others]), sizes[others]
-            is_shared = own.take(own.searchsorted(theirs), mode="clip") == theirs
-            shared = np.add.reduceat(is_shared, their_sizes.cumsum() - their_sizes, dtype=np.int64)
-            for node in set(nodes[others[shared / (size + their_sizes - shared) >= self._threshold]]):
-                yield node, nodes[probe]
-                nodes[nodes == node] = nodes[probe]
-
-
-def shingle_sets(lines: Sequence[str], width: int) -> list[np.ndarray]:
-    """Each line's distinct shingles as sorted numbers, which are equal only for equal shingles.
-
-    A shingle's characters are the digits of its number. Before that would overflow, the prefixes
-    read so far are renumbered by rank.
-    """
+            yield link_batch(unite(np.concatenate(links)))
+
+    def _similar_nodes(self, tile: pa.RecordBatch) -> np.ndarray:
+        shared = shared_shingles(self._minhash.padded(tile["line"].to_pylist()), self._minhash.shingle_chars)
+        sizes, probes = shared.diagonal(), slice(tile["probes"].true_count)
+        is_similar = shared[probes] / (sizes[probes, None] + sizes - shared[probes]) >= self._threshold
+        pairs = np.argwhere(is_similar)
+        return tile["node"].to_numpy()[pairs[pairs[:, 0] < pairs[:, 1]]]
+
+
+def shared_shingles(lines: Sequence[str], width: int) -> np.ndarray:
+    """Exactly how many distinct shingles each two lines share. The diagonal holds the lines' own numbers."""
     points, offsets = code_points(lines)
+    owners = np.repeat(np.arange(len(lines)), np.diff(offsets))
+    starts = np.flatnonzero(owners[: len(owners) - width + 1] == owners[width - 1 :])
+    names = _shingle_names(points, width)[starts]
+    order = names.argsort()
+    owners, n_uses = owners[starts[order]], np.diff(run_offsets(names[order]))
+
+    is_alone = np.repeat(n_uses == 1, n_uses)
+    shared = np.diag(np.bincount(owners[is_alone], minlength=len(lines))).astype(float)
+    owners, n_uses = owners[~is_alone], n_uses[n_uses > 1]
+    for first in range(0, len(n_uses), _SHINGLES_AT_ONCE):
+        uses = n_uses[first : first + _SHINGLES_AT_ONCE]
+        shingles = np.repeat(np.arange(len(uses)), uses)
+        has = np.zeros((len(lines), len(uses)), np.float32)
+        has[owners[: len(shingles)], shingles] = 1
+        shared += has @ has.T
+        owners = owners[len(shingles) :]
+    return shared
+
+
+def _shingle_names(points: np.ndarray, width: int) -> np.ndarray:
+    """A number for every ``width`` consecutive characters, equal only where they are equal.
+
+    The characters are the digits of the number. Before it would overflow, the prefixes read so far are
+    renumbered by rank.
+    """
     n_shingles, base = len(points) - width + 1, int(points.max()) + 1
     names, n_names = points[:n_shingles].astype(np.uint64), base
     for at in range(1, width):
@@ -188,5 +205,4 @@ def shingle_sets(lines: Sequence[str], width: int) -> list[np.ndarray]:
         names *= base
         names += points[at : at + n_shingles]
         n_names *= base
-    in_order = (np.sort(names[start : stop - width + 1]) for start, stop in zip(offsets, offsets[1:]))
-    return [line[run_offsets(line)[:-1]] for line in in_order]
+    return names

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.documents import WHITE_SPACE, document_key, read_documents
-from tallyhouse.llm.line_dedup import dedupe_lines, shingle_sets
+from tallyhouse.llm.line_dedup import dedupe_lines, shared_shingles
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.union_find import find_roots
 from tests.builders import column
@@ -96,11 +96,11 @@ def test_banding_finds_pairs_at_the_threshold_and_few_others(n_words):
     assert (keys == np.roll(keys, 1, axis=0)).any(axis=1).mean() < 0.002
 
 
-def test_shingle_numbers_are_exact_for_any_alphabet():
+@pytest.mark.parametrize(("alphabet", "length"), [("a\U0010ffff", 200), ("abcd", 30_000), ("ab", 8)])
+def test_shared_shingles_are_counted_exactly(alphabet, length):
     rng = random.Random(4)
-    lines = ["".join(rng.choices("a\U0010ffff", k=200)) for _ in range(2)]
-    (left, right), (ours, theirs) = map(set, shingle_sets(lines, 8)), map(shingles, lines)
-    assert (len(left), len(right), len(left & right)) == (len(ours), len(theirs), len(ours & theirs))
+    lines = ["".join(rng.choices(alphabet, k=length)) for _ in range(3)]
+    assert shared_shingles(lines, 8).tolist() == [[len(shingles(a) & shingles(b)) for a in lines] for b in lines]
 
 
 def test_union_find_joins_chains_hubs_and_cycles_across_tasks(spark, many_tasks):
