@@ -50,7 +50,8 @@ def write_token_store(
 
     Every row is stored, by ascending ``doc_id`` with nulls last; a hash of the text orders rows with
     equal ids. A null or empty text is just the end id. The index holds the first row of each
-    non-null id. There are at most ``n_shards`` shards, by default as many as shuffle partitions.
+    non-null id. There are at most ``n_shards`` shards, by default as many as shuffle partitions, and at
+    least as many index parts, each of about ``keys_per_part`` ids or fewer.
     """
     spark = docs.sparkSession
     if matching_paths(spark, f"{folder}/*"):
@@ -70,7 +71,7 @@ def write_token_store(
     catalog = spark.read.parquet(_catalog_path(folder))
     sizes = catalog.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")).collect()
     n_tokens = {row.shard: row.n_tokens for row in sizes}
-    n_parts = max(math.ceil(sum(row.n_rows for row in sizes) / keys_per_part), 1)
+    n_parts = max(math.ceil(sum(row.n_rows for row in sizes) / keys_per_part), len(sizes), 1)
     _write_index(catalog, folder, n_parts)
 
     starts = tuple(accumulate((n_tokens.get(shard, 0) for shard in range(max(n_tokens, default=-1) + 1)), initial=0))
