@@ -69,6 +69,7 @@ class _Encoder:
         for texts in batches:
             for chunks in map(Chunks.of, text_portions(texts, PORTION_BYTES)):
                 yield chunks.joined(self._memo.results(chunks.distinct))
+            pa.default_memory_pool().release_unused()
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         split = list(map(pieces, chunks))

@@ -45,7 +45,8 @@ def find_roots(links: DataFrame, links_at_once: int = 2**20) -> DataFrame:
 
     ends = [F.col(name).cast("long") for name in links.columns]
     ordered = links.dropna().select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    forest = unite_by_node(ordered.mapInArrow(unite_batches, LINK_SCHEMA))
+    # If the links come from Python, uniting them in the same task would start a second worker for every core.
+    forest = unite_by_node(materialize(ordered, "links").mapInArrow(unite_batches, LINK_SCHEMA))
     while not only_stars(forest):
         parents = forest.groupBy("high").agg(F.min("low")).toDF("low", "onward")
         jumped = join_salted(forest, parents, ["low"], "left")
