@@ -64,14 +64,21 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 
 def order_summary(lines: DataFrame) -> DataFrame:
     """One row per order: its size, value, margin, and the days until its last line shipped."""
-    orders = lines.groupBy("order_id").agg(
-        F.min("order_date").alias("order_date"),
-        F.count("*").alias("n_lines"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("customer_id").alias("n_customers"),
+    first_day = F.min("order_date").alias("order_date")
+    measures = [
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
         *totals("sales", "profit"),
         F.max("ship_date").alias("ship_date"),
+    ]
+    # Two distinct counts in one aggregation would triple the lines, at full width, before the shuffle.
+    products = lines.groupBy("order_id", "product_id").agg(first_day, F.count("*").alias("n_lines"), *measures)
+    both = products.unionByName(lines.select("order_id", "customer_id").distinct(), allowMissingColumns=True)
+    orders = both.groupBy("order_id").agg(
+        first_day,
+        F.sum("n_lines").alias("n_lines"),
+        F.count("product_id").alias("n_products"),
+        F.count("customer_id").alias("n_customers"),
+        *measures,
     )
     return orders.select("*", margin_pct(), F.datediff("ship_date", "order_date").alias("ship_days")).drop("ship_date")
 
