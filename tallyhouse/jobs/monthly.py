@@ -1,25 +1,28 @@
 """Order lines stored by order month, with their totals, growing one delivery at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import line_totals
+from tallyhouse.functions.measures import line_totals, merged_line_totals
 from tallyhouse.operators.cleaning import with_month
 from tallyhouse.schema import FIELDS, TYPES
 from tallyhouse.session import parallelism
-from tallyhouse.sources.warehouse import FolderWarehouse
+from tallyhouse.sources.filesystem import exists, matching_paths, rename_to_new, staging_folder
+from tallyhouse.sources.warehouse import ConflictError, FolderWarehouse
 from tallyhouse.workspace import materialize
 
 OPENING_DELIVERY = "opening"
 
-_SCHEMA = ", ".join(f"{name} {TYPES.get(name, 'string')}" for name in (*FIELDS, "order_month", "delivery"))
+_PLACE = ["order_month", "delivery"]
+_SCHEMA = ", ".join(f"{name} {TYPES.get(name, 'string')}" for name in (*FIELDS, *_PLACE))
 
 
 class MonthlyTable:
     """One folder per month, and within it one per delivery.
 
     A delivery writes only its own folders. Months that it has no lines for are not touched, and
-    sending it again, after a failure or by mistake, adds nothing twice.
+    sending it again, after a failure or by mistake, adds nothing twice. The sums of every folder are
+    kept, so a few late lines update an old month's totals without reading that month.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -28,24 +31,31 @@ class MonthlyTable:
         self.warehouse = FolderWarehouse(spark, folder)
 
     def add(self, delivery: str, lines: DataFrame) -> None:
-        """Store a named delivery and recompute the totals of its months.
+        """Store a named delivery and update the totals of its months. A name stored with other sums is refused.
 
         In the totals, ``n_before`` counts the lines of ``OPENING_DELIVERY`` and ``n_added`` all others.
         """
+        if not delivery:
+            raise ValueError("A delivery needs a name")
+        month = F.col("order_month")
         placed = with_month(lines.select(*FIELDS)).withColumn("delivery", F.lit(delivery))
-        sizes = materialize(placed.groupBy("order_month").count(), "month-sizes")
-        # The list is bounded by the calendar, and as literals it prunes the later scan to these folders.
-        months = [size.order_month for size in sizes.collect()]
+        sums = materialize(_folder_sums(placed), "delivery-sums")
+        # One row for each month, so the calendar bounds both sets.
+        wanted, stored = set(sums.collect()), self._stored_sums(delivery)
+        months = [row.order_month for row in wanted]
         if None in months:
             raise ValueError(f"Delivery {delivery} has lines without an order date")
-        writer = _balanced(placed, sizes).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["order_month", "delivery"])
+        if not stored <= wanted:
+            raise ConflictError(f"Delivery {delivery} is already stored with other lines; give these another name")
+        if missing := [row.order_month for row in wanted - stored]:
+            self._write(_balanced(placed.where(month.isin(missing)), sums))
 
-        is_opening = F.col("delivery") == OPENING_DELIVERY
-        counts = [F.count_if(is_opening).alias("n_before"), F.count_if(~is_opening).alias("n_added")]
-        changed = self.read().where(F.col("order_month").isin(months))
+        n_before = F.sum(F.when(F.col("delivery") == OPENING_DELIVERY, F.col("n_rows")).otherwise(0))
+        counts = [n_before.alias("n_before"), (F.sum("n_rows") - n_before).alias("n_added")]
         with self.warehouse.changes() as changes:
-            changes.merge("totals", changed.groupBy("order_month").agg(*counts, *line_totals()), ["order_month"])
+            changes.merge("deliveries", sums, _PLACE)
+            changed = changes.read("deliveries", month.isin(months))
+            changes.merge("totals", changed.groupBy(month).agg(*counts, *merged_line_totals()), ["order_month"])
 
     def totals(self) -> DataFrame:
         return self.warehouse.read("totals")
@@ -54,11 +64,27 @@ class MonthlyTable:
         """All lines, with ``order_month`` and ``delivery``."""
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
+    def _stored_sums(self, delivery: str) -> set[Row]:
+        if not exists(self.spark, self.path):
+            return set()
+        return set(_folder_sums(self.read().where(F.col("delivery") == delivery)).collect())
+
+    def _write(self, placed: DataFrame) -> None:
+        """Write beside the table, then move each complete folder to its place."""
+        with staging_folder(self.spark, self.warehouse.root) as staging:
+            placed.write.parquet(staging, partitionBy=_PLACE)
+            for folder in matching_paths(self.spark, f"{staging}/order_month=*/delivery=*"):
+                rename_to_new(self.spark, folder, "/".join([self.path, *folder.split("/")[-2:]]))
+
+
+def _folder_sums(placed: DataFrame) -> DataFrame:
+    return placed.groupBy(*_PLACE).agg(*line_totals())
+
 
 def _balanced(lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """Salt each month by its share of the lines, so that a quiet month gets one file and a busy one many tasks."""
     n_tasks = 2 * parallelism(lines.sparkSession)
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    share = F.col("n_rows") / sizes.agg(F.sum("n_rows")).scalar()
     salts = sizes.select("order_month", F.ceil(share * n_tasks).alias("n_salts"))
     salted = lines.join(F.broadcast(salts), "order_month").withColumn("salt", F.spark_partition_id() % F.col("n_salts"))
     return salted.hint("rebalance", "order_month", "salt").select(*lines.columns)

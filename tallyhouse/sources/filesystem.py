@@ -1,6 +1,8 @@
 """File listings and small files through Hadoop, so that any location Spark can read works here too."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,6 +51,17 @@ def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"Could not create {target}")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, unique location below ``parent`` to write to. What is still there when the block ends is removed."""
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield staging
+    finally:
+        filesystem, path = locate(spark, staging)
+        filesystem.delete(path, True)
+
+
 def read_small_file(spark: SparkSession, location: str) -> bytes:
     filesystem, path = locate(spark, location)
     stream = filesystem.open(path)

@@ -207,16 +207,13 @@ class FolderChanges:
 
     def _write_split(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]]) -> dict[str, Part]:
         folders = {table: self._new_folder(table) for table in tables}
-        staging = f"{self._root}/_staging-{uuid.uuid4().hex}"
-        storage, staging_path = filesystem.locate(self._spark, staging)
-        try:
+        with filesystem.staging_folder(self._spark, self._root) as staging:
+            storage, staging_path = filesystem.locate(self._spark, staging)
             with session_settings(rows.sparkSession, _UNSORTED_SPLIT):
                 rows.withColumn("_table", to).write.parquet(staging, partitionBy="_table")
             for table, folder in folders.items():
                 storage.mkdirs(staging_path.suffix(f"/_table={table}"))
                 filesystem.rename_to_new(self._spark, f"{staging}/_table={table}", f"{self._root}/{folder}")
-        finally:
-            storage.delete(staging_path, True)
         schemas = {table: StructType([rows.schema[name] for name in columns]) for table, columns in tables.items()}
         return {table: self._counted(folders[table], schemas[table]) for table in tables}
 

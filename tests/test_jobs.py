@@ -18,6 +18,7 @@ from tallyhouse.jobs.scoring import score_and_publish
 from tallyhouse.operators.validation import REASONS
 from tallyhouse.schema import FIELDS
 from tallyhouse.sources.datasets import read_history
+from tallyhouse.sources.filesystem import rename_to_new
 from tallyhouse.sources.sales_csv import SALES_FILE
 from tallyhouse.sources.tables import (
     COMBINED,
@@ -192,6 +193,35 @@ def test_a_delivery_touches_only_its_months_and_can_be_repeated(spark, tmp_path)
     )
 
 
+def test_a_stopped_delivery_is_completed_and_its_name_cannot_be_reused(spark, tmp_path, monkeypatch):
+    def move_one_folder(*arguments):
+        rename_to_new(*arguments)
+        raise InterruptedError
+
+    table = MonthlyTable(spark, str(tmp_path))
+    delivery = lines(spark, {"order_date": "2025-01-31"}, {"order_date": "2025-03-01"})
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("tallyhouse.jobs.monthly.rename_to_new", move_one_folder)
+        table.add("3/1 18:00", delivery)
+    before = data_files(table.path)
+    table.add("3/1 18:00", delivery)
+    with pytest.raises(RuntimeError, match="already stored with other lines"):
+        table.add("3/1 18:00", lines(spark, {"order_date": "2025-01-31", "sales": None}))
+    assert before and before.items() < data_files(table.path).items()
+    assert table.read().count() == 2
+    assert_same_rows(table.totals().drop("profit"), [("2025-01", 0, 1, 1, 10), ("2025-03", 0, 1, 1, 10)])
+
+
+def test_a_late_line_updates_its_month_without_reading_it(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.add(OPENING_DELIVERY, lines(spark, {"order_date": "2025-01-01"}))
+    for file in (tmp_path / "lines").rglob("*.parquet"):
+        # The damage is made up for the test: any read of the month would now fail.
+        file.write_bytes(b"unreadable")
+    table.add("late", lines(spark, {"order_date": "2025-01-02"}))
+    assert_same_rows(table.totals().drop("profit"), [("2025-01", 1, 1, 2, 20)])
+
+
 def test_combining_sets_invalid_lines_aside_with_their_source(spark, warehouse):
     combine(lines(spark, {"segment": "legacy"}), {"shop": lines(spark, {}, {"order_id": None})}, warehouse)
     assert sorted(column(warehouse.read(COMBINED), "source_name")) == ["history", "shop"]
