@@ -1,15 +1,17 @@
 """Parquet tables that grow in numbered versions, so that a stop or a retry never shows half a write.
 
-Each version is an ordinary Spark write to a folder ``version=N``. It counts once Spark has put its
-``_SUCCESS`` marker there, and is never changed afterwards. One job writes a table at a time.
+Each attempt at a version is an ordinary Spark write to a new folder below ``version=N``. It counts once
+Spark has put its ``_SUCCESS`` marker there. Nothing is changed or removed afterwards, not even what a
+failed attempt left behind. One job writes a table at a time.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import MARK_SUCCESS, exists, matching_paths
+from tallyhouse.sources.filesystem import MARK_SUCCESS, matching_paths
 
 
 class VersionedTable:
@@ -20,34 +22,44 @@ class VersionedTable:
         self.path = path
 
     def folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+        """Where the files of a finished version are."""
+        return self._finished(version)[version]
 
     def has(self, version: int) -> bool:
-        return exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+        return bool(self._finished(version))
 
     def versions(self) -> list[int]:
-        """The numbers of the finished writes, ascending. It lists the folder, so batches use ``has`` instead."""
-        markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        """The numbers of the finished writes, ascending. It lists the whole table, so batches use ``has`` instead."""
+        return sorted(self._finished())
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as a version, by default the next. A finished version stays as it is."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         if not self.has(version):
-            rows.write.options(**MARK_SUCCESS).parquet(self.folder(version), mode="overwrite")
+            rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/version={version}/{uuid.uuid4().hex}")
 
-    def read(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the given versions, with their number in a ``version`` column."""
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, versions))
+    def stored_once(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The first version, which is built and written only if no earlier run has finished it."""
+        if not self.has(0):
+            self.write(build(), 0)
+        return self.read_version(0)
 
     def read_version(self, version: int) -> DataFrame:
-        return self.read([version]).drop("version")
+        return self._read(self._finished(version))
 
     def read_all(self) -> DataFrame:
-        return self.read(self.versions()).drop("version")
+        return self._read(self._finished())
 
     def read_latest(self) -> DataFrame:
-        return self.read(self.versions()[-1:]).drop("version")
+        return self.read_version(max(self.versions(), default=0))
+
+    def _finished(self, version: int | str = "*") -> dict[int, str]:
+        markers = sorted(matching_paths(self.spark, f"{self.path}/version={version}/*/_SUCCESS"))
+        found = (re.fullmatch(r"(.*/version=(\d+)/\w+)/_SUCCESS", marker) for marker in markers)
+        return {int(match[2]): match[1] for match in found}
+
+    def _read(self, folders: Mapping[int, str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"No such version has been written to {self.path} yet")
+        return self.spark.read.parquet(*folders.values())

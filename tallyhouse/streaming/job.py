@@ -102,10 +102,7 @@ class HistoryJob(StreamJob):
 
     def stored_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Rows that are built on the job's first start and only read on later ones."""
-        table = self.table(name)
-        if not table.versions():
-            table.write(build())
-        return table.read_latest()
+        return self.table(name).stored_once(build)
 
     def opening_stream(self, summary: DataFrame) -> DataFrame:
         """A summary of the history as a stream that fills the state in the first batch and is not read again."""

@@ -208,6 +208,16 @@ def test_a_version_counts_only_when_finished_and_then_stays(spark, tmp_path):
     assert_same_rows(table.read_all(), [(0,), (5,)])
 
 
+def test_files_of_an_unfinished_attempt_are_neither_read_nor_removed(spark, tmp_path):
+    left_behind = tmp_path / "version=0" / "stopped"
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(left_behind))
+    files = set(left_behind.iterdir())
+    table = VersionedTable(spark, str(tmp_path))
+    assert_same_rows(table.stored_once(lambda: spark.range(7, 8)), [(7,)])
+    assert_same_rows(table.stored_once(lambda: pytest.fail("built twice")), [(7,)])
+    assert set(left_behind.iterdir()) == files
+
+
 def merge(warehouse, rows, batch_id):
     with warehouse.changes() as changes:
         if changes.claim_batch("table", "stream", batch_id):
