@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 last return the columns that they were given. No stage needs another table from the data folder.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.queries import MULTILINGUAL_RANKS, TRAINING_MIX, round_trip_digests
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.workers import tokenizer_file
+from tallyhouse.session import build_session
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import materialize
 
 
@@ -56,9 +61,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    The results are scratch tables unless ``output_dir`` is given. There they stay, and a later run goes on
+    after the last finished stage, so use a new folder for other documents or settings.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        build = partial(stage, spark, docs, sf_dir)
+        if output_dir is None:
+            docs = materialize(build(), name)
+        else:
+            docs = VersionedTable(spark, f"{output_dir}/{name}").stored_once(build)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where each stage's result is kept; a stopped run resumes there")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    n_rows = run(spark, args.data_dir, args.output_dir).count()
+    result = VersionedTable(spark, f"{args.output_dir}/{STAGES[-1][0]}").folder(0)
+    print(f"{n_rows:,} encoded documents are in {result}")
+
+
+if __name__ == "__main__":
+    main()
