@@ -26,7 +26,10 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character does not start the regular expression engine.
+    for separator in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def document_key() -> Column:

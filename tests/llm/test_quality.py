@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.documents import WORD, read_documents
+from tallyhouse.llm.documents import words as split_words
 from tallyhouse.llm.quality import BASE_COUNTS, Limits, Reference, fit_references, judge_quality
 from tests.builders import column
 from tests.compare import assert_same_rows, physical_plan, tuples
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LANGUAGES = ["en", "fr", "de"] * 20
 
@@ -49,6 +50,25 @@ def test_base_counts(spark, corpus_dir):
     assert not re.search("Exchange|Python|Arrow|Pandas", physical_plan(judged))
 
 
+def test_words_end_at_ascii_white_space_only(spark):
+    texts = [*ODD_TEXTS, " a\tb\nc\x0bd\x0ce\rf  g "]
+    split = documents(spark, texts).select(split_words(F.col("text")).alias("words"))
+    assert column(split, "words") == [None if text is None else re.findall(WORD, text) for text in texts]
+
+
+def test_common_words_count_when_they_adjoin_and_not_inside_each_other(spark):
+    reference = Reference("xx", 100, [1, 0, 0, 0, 0, 0], ["de", "des", "é", "été"], [0.1, 0.2, 0.3, 0.1])
+    judged = judge_quality(documents(spark, ["de de\tde des\nété é é aide de, de"]), [reference])
+    by_word = plain_distance([0.4, 0.1, 0.2, 0.1, 0.2], [0.1, 0.2, 0.3, 0.1, 0.3])
+    assert_same_rows(judged.select("word_distance"), [(by_word,)])
+
+
+def test_word_shares_are_counted_once_and_not_within_each_distance(clean, references):
+    steps = physical_plan(judge_quality(clean.repartition(2), references)).splitlines()
+    counting = [step for step in steps if "map_from_entries" in step]
+    assert counting and not any("LOG2" in step for step in counting)
+
+
 def test_distances_by_hand(spark):
     reference = Reference("xx", 100, [0.5, 0.5, 0, 0, 0, 0], ["the", "of"], [0.2, 0.1])
     judged = judge_quality(documents(spark, ["the Cat, the 7 %"]), [reference])
