@@ -117,6 +117,40 @@ def test_one_junk_document_in_a_language_of_its_own_vouches_for_no_other(spark,
     assert column(judged, "kept") == [True] * 61 + [False]
 
 
+def test_the_smallest_of_hundreds_of_languages_is_judged_by_its_own_reference(spark):
+    labels = ["en"] * 20 + [f"dialect-{number}" for number in range(255)] * 2
+    texts = [prose(108, 100)] * len(labels) + [prose(109, 100, "de").upper()]
+    judged = judge_quality(documents(spark, texts, lang=[*labels, "capitals"]))
+    assert_same_rows(judged.where("lang = 'capitals'").select("nearest_lang", "kept"), [("capitals", True)])
+
+
+def test_references_give_the_same_results_from_tables_as_from_a_list(spark, clean):
+    rare = [prose(110, 300).upper(), prose(111, 300, "fr"), prose(112, 300, "de"), "again " * 300]
+    trusted = clean.union(documents(spark, rare, lang=["rare", None, "", "wordless"]))
+    texts = [*ODD_TEXTS, *rare]
+    docs = trusted.union(clean)
+    for lang in ("en", "rare", None, "", "wordless", "unknown"):
+        docs = docs.union(documents(spark, texts, lang=[lang] * len(texts)))
+    listed, stored = fit_references(trusted), fit_references(trusted, max_languages=1)
+    for limits in (Limits(), Limits(min_reference_docs=100)):
+        assert_same_rows(judge_quality(docs.coalesce(2), stored, limits), judge_quality(docs, listed, limits))
+
+
+def test_the_word_distance_can_have_a_bin_for_every_word(spark):
+    texts = [f"{prose(seed, 300)} " + " ".join(f"term-{seed}-{n}" for n in range(600)) for seed in range(20)]
+    references = fit_references(documents(spark, texts), n_common_words=None)
+    usual = Counter(" ".join(texts).split())
+
+    def distance(text):
+        own = Counter(text.split())
+        n_own, n_usual, bins = own.total(), usual.total(), own | usual
+        return plain_distance([own[word] / n_own for word in bins], [usual[word] / n_usual for word in bins])
+
+    judged = [texts[0], prose(113, 300), prose(114, 300, "fr"), "never seen before"]
+    found = judge_quality(documents(spark, judged), references).select("doc_id", "word_distance")
+    assert_same_rows(found, enumerate(map(distance, judged)))
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     labelled = queries.quality_verdicts(spark, data_dir).join(labels, "doc_id")
