@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_text
 from tallyhouse.functions.measures import line_totals, margin_pct, merged_line_totals, percent, ratio, totals
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, split_by_hot_keys
 from tallyhouse.schema import BRANCH, TOTAL
+from tallyhouse.session import parallelism
 from tallyhouse.workspace import materialize
 
 
@@ -62,25 +63,39 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_summary(lines: DataFrame) -> DataFrame:
-    """One row per order: its size, value, margin, and the days until its last line shipped."""
+def order_summary(lines: DataFrame, lines_per_task: int = 200_000) -> DataFrame:
+    """One row per order: its size, value, margin, and the days until its last line shipped.
+
+    Orders are nearly as many as lines, so a task's memory follows the lines that it gets. They are dealt
+    out by order, about ``lines_per_task`` to a task. Hot orders are first summed where their lines lie.
+    """
+    n_tasks = max(parallelism(lines.sparkSession), lines.count() // lines_per_task + 1)
+    hot, usual = split_by_hot_keys(lines, ["order_id"])
+    orders = _order_totals(usual.repartition(n_tasks, "order_id")).union(_order_totals(hot))
+    return orders.select("*", margin_pct(), F.datediff("ship_date", "order_date").alias("ship_days")).drop("ship_date")
+
+
+def _order_totals(lines: DataFrame) -> DataFrame:
     first_day = F.min("order_date").alias("order_date")
     measures = [
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
         *totals("sales", "profit"),
         F.max("ship_date").alias("ship_date"),
     ]
-    # Two distinct counts in one aggregation would triple the lines, at full width, before the shuffle.
-    products = lines.groupBy("order_id", "product_id").agg(first_day, F.count("*").alias("n_lines"), *measures)
-    both = products.unionByName(lines.select("order_id", "customer_id").distinct(), allowMissingColumns=True)
-    orders = both.groupBy("order_id").agg(
+    # Two distinct counts in one aggregation would triple the lines and shuffle them again. Instead, each line
+    # is listed under its product and under its customer, and only the first listing carries its amounts.
+    amounts, is_product = ("quantity", "sales", "profit"), F.col("role") == 0
+    listings = F.posexplode(F.array(F.col("product_id").cast("string"), F.col("customer_id").cast("string")))
+    listed = lines.select("order_id", "order_date", "ship_date", *amounts, listings.alias("role", "member"))
+    listed = listed.withColumns({name: F.when(is_product, F.col(name)) for name in amounts})
+    members = listed.groupBy("order_id", "role", "member").agg(first_day, F.count_if(is_product).alias("n"), *measures)
+    return members.groupBy("order_id").agg(
         first_day,
-        F.sum("n_lines").alias("n_lines"),
-        F.count("product_id").alias("n_products"),
-        F.count("customer_id").alias("n_customers"),
+        F.sum("n").alias("n_lines"),
+        F.count(F.when(is_product, F.col("member"))).alias("n_products"),
+        F.count(F.when(~is_product, F.col("member"))).alias("n_customers"),
         *measures,
     )
-    return orders.select("*", margin_pct(), F.datediff("ship_date", "order_date").alias("ship_days")).drop("ship_date")
 
 
 def branch_ranking(lines: DataFrame) -> DataFrame:

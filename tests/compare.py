@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import io
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -45,6 +46,12 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Compute ``rows``, and add up the rows of all shuffles, which the plan gives to three digits."""
+    rows.collect()
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", physical_plan(rows))))
+
+
 def data_files(folder: Path | str) -> dict[Path, bytes]:
     """The content of every file that Spark has written below a folder."""
     return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.breakdowns import order_summary
 from tallyhouse.operators.cells import Selections
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.csv_layouts import file_headers, parse_records
@@ -11,7 +13,8 @@ from tallyhouse.operators.validation import accepted_rows, validate
 from tallyhouse.plans import anomalies, dashboard, profit
 from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import read_branch_lines, read_export, read_history
-from tests.compare import physical_plan
+from tests import builders
+from tests.compare import assert_same_rows, physical_plan, shuffled_rows
 
 
 def scanned_columns(rows):
@@ -55,3 +58,23 @@ def test_generated_code_for_a_load_is_small_enough_for_the_jvm_to_compile(spark,
             code = physical_plan(accepted_rows(validate(clean_sales(records))), "codegen")
             sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
             assert sizes and all(0 < size < 8000 for size in sizes)
+
+
+def many_lines(spark, n_lines, **values):
+    """Lines that differ only in ``values``, which are SQL expressions of their number, ``id``."""
+    copies = spark.range(0, n_lines, numPartitions=4).crossJoin(F.broadcast(builders.lines(spark, {})))
+    return copies.withColumns({name: F.expr(value).cast("string") for name, value in values.items()}).drop("id")
+
+
+def test_a_task_sums_a_bounded_number_of_orders_however_few_the_shuffle_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        orders = order_summary(many_lines(spark, 500_000, order_id="id"))
+        per_task = builders.column(orders.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 500_000 and max(per_task) <= 200_000
+
+
+def test_a_hot_order_is_summed_before_it_is_shuffled(spark):
+    sold = many_lines(spark, 30_000, order_id="if(id % 10 = 0, id, NULL)", product_id="id % 7", customer_id="id % 3")
+    orders = order_summary(sold).select("order_id", "n_lines", "n_products", "n_customers", "sales")
+    assert_same_rows(orders, [(None, 27_000, 7, 3, 270_000), *((str(n), 1, 1, 1, 10) for n in range(0, 30_000, 10))])
+    assert 3000 <= shuffled_rows(orders) < 10_000
