@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.jobs.publish import DATE_AS_SENT
 from tallyhouse.operators.cleaning import FORGIVING, clean_feed, cleaned_values
 from tallyhouse.operators.duplicates import latest_versions
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_sparse
 from tallyhouse.operators.validation import accepted_rows, rejected_rows, validate, validate_as_sent
 from tallyhouse.schema import FIELDS, LINE_KEY
 from tallyhouse.sources.tables import REJECTED, SALES, UNUSABLE_FEED, Warehouse
@@ -26,12 +26,13 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     usable = accepted_rows(checked).select("feed_seq", "sent_at", *FIELDS)
     winners = materialize(clean_feed(latest_versions(usable)), "winners")
     # Looking the feed's keys up in the table spares the table, which is far larger, a shuffle.
-    known = join_lookup(stored.select(*LINE_KEY), winners.select(*LINE_KEY), LINE_KEY, "left_semi").distinct()
-    outcomes = winners.join(known.withColumn("outcome", F.lit("updated")), list(LINE_KEY), "left")
+    known = join_sparse(stored.select(*LINE_KEY), winners.select(*LINE_KEY), LINE_KEY, "left_semi").distinct()
+    # With the known keys stored, the outcomes stay the same once the table has changed.
+    updates = materialize(known, "known-lines").withColumn("outcome", F.lit("updated"))
+    outcomes = join_sparse(winners, updates, LINE_KEY, "left")
     merged = outcomes.fillna({"outcome": "inserted"}).select(*FIELDS, "outcome")
     with warehouse.changes() as changes:
         changes.merge(UNUSABLE_FEED, rejected_rows(checked), ["feed_seq"])
-        merged = materialize(merged, "merged")
         changes.merge(SALES, merged if "outcome" in stored.columns else merged.drop("outcome"), LINE_KEY)
     return merged
 

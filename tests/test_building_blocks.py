@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import components, joins
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_lookup, join_on, join_sparse
 from tallyhouse.operators.quantiles import group_percentiles, percentile, smallest_covering
 from tallyhouse.operators.ranking import number_rows, top_rows
 from tallyhouse.session import session_settings
@@ -40,6 +40,17 @@ def test_lookup_is_broadcast_when_small_and_salted_when_not(spark, how):
     assert_same_rows(salted, expected)
 
 
+@pytest.mark.parametrize("max_blocks", [2, 1000], ids=["overfull", "roomy"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_behind_a_bloom_filter_is_exact(spark, monkeypatch, how, max_blocks):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_MAX_BLOCKS", max_blocks)
+    rows = spark.range(0, 9000, numPartitions=9).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 4001))
+    keys = [None, 1, 1, *range(0, 5000, 17)]
+    lookup = frame(spark, key=pa.array(keys, pa.int32()), place=range(len(keys)))
+    assert_same_rows(join_sparse(rows, lookup, ["key"], how), join_on(rows, lookup, ["key"], how).toArrow())
+
+
 def test_a_hot_key_is_joined_in_several_tasks(spark):
     rows = spark.range(0, 9000, numPartitions=9).selectExpr("if(id % 3 = 0, 0, id) AS key")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -15,6 +15,7 @@ from tallyhouse.jobs.publish import DATE_AS_SENT, LoadCounts, check_records, pub
 from tallyhouse.jobs.quarantine import load_with_quarantine, retry_quarantined
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.scoring import score_and_publish
+from tallyhouse.operators import joins
 from tallyhouse.operators.validation import REASONS
 from tallyhouse.schema import FIELDS
 from tallyhouse.sources.datasets import read_history
@@ -32,7 +33,7 @@ from tallyhouse.sources.tables import (
 from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.sources.warehouse import FolderWarehouse
 from tests.builders import column, feed, lines, records, sales_file
-from tests.compare import assert_same_rows, data_files, tuples
+from tests.compare import assert_same_rows, data_files, shuffled_rows, tuples
 
 
 def failing_at(warehouse, broken_table):
@@ -176,6 +177,18 @@ def test_merging_the_same_feed_again_changes_no_line(spark, warehouse):
     assert column(warehouse.read(UNUSABLE_FEED), REASONS) == ["Invalid Segment: x"]
 
 
+def test_a_feed_too_large_to_broadcast_leaves_untouched_lines_unshuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    stored = lines(spark, *({"order_id": f"O{n // 2}"} for n in range(10_000)))
+    warehouse.replace(SALES, stored.withColumn("outcome", F.lit("kept")))
+    merge_feed(warehouse, feed(spark, *({"order_id": f"O{n}", "sales": 2} for n in range(4950, 5150))))
+    merged = warehouse.read(SALES).select("order_id", "sales", "outcome")
+    sent = [(f"O{n}", 2, "updated" if n < 5000 else "inserted") for n in range(4950, 5150)]
+    assert_same_rows(merged, [(f"O{n}", 10, "kept") for n in range(4950)] * 2 + sent)
+    assert 100 <= shuffled_rows(merged) < 2000
+
+
 def test_a_delivery_touches_only_its_months_and_can_be_repeated(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     table.add(OPENING_DELIVERY, lines(spark, {"order_date": "2024-12-31"}, {"order_date": "2025-01-01"}))
